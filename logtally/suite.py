@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.operators.parse import parse_logs
+from logtally.operators.parse import parse_logs, parse_logs_layout
+from logtally.plans import breakdowns, quality, runs, stored, tasks, text
 from logtally.plans import defaults as D
-from logtally.plans import runs, tasks
 from logtally.sources.tables import read_log_lines, read_table
 
 
@@ -140,3 +140,119 @@ def late_arrival_report(spark: SparkSession, folder: str,
 
 def error_spike_detection(spark: SparkSession, folder: str) -> DataFrame:
     return runs.error_spike_detection(logs(spark, folder), _runs(spark, folder))
+
+
+def layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows parsed by layout: the whole message after the dash, thread and logger."""
+    return parse_logs_layout(read_log_lines(spark, folder))
+
+
+def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_malformed_lines(read_log_lines(spark, folder))
+
+
+def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.malformed_line_report(read_log_lines(spark, folder))
+
+
+def unknown_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_level_counts(logs(spark, folder))
+
+
+def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.redelivered_lines(read_log_lines(spark, folder))
+
+
+def shard_listing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.shard_listing_reconcile(read_log_lines(spark, folder),
+                                           read_table(spark, folder, "shard_files"))
+
+
+def task_params_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.task_params_validation(read_table(spark, folder, "task_params"))
+
+
+def level_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.level_counts_by_host(logs(spark, folder))
+
+
+def longest_message_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.longest_message_by_host(logs(spark, folder))
+
+
+def error_share_by_second(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.error_share_by_second(logs(spark, folder))
+
+
+def message_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.message_length_histogram(logs(spark, folder))
+
+
+def level_pivot_by_second(spark: SparkSession, folder: str, bucket_seconds: int = 1) -> DataFrame:
+    return breakdowns.level_pivot_by_second(logs(spark, folder), bucket_seconds)
+
+
+def host_error_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.host_error_ranking(logs(spark, folder))
+
+
+def moving_error_average(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.moving_error_average(logs(spark, folder))
+
+
+def longest_messages_topk(spark: SparkSession, folder: str, k: int = D.TOP_K) -> DataFrame:
+    return breakdowns.longest_messages_topk(logs(spark, folder), k)
+
+
+def busiest_error_intervals_topk(spark: SparkSession, folder: str, start: str = D.START,
+                                 end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
+                                 k: int = D.TOP_K) -> DataFrame:
+    return breakdowns.busiest_error_intervals_topk(logs(spark, folder), start, end, pattern, level, k)
+
+
+def busiest_error_seconds_per_host(spark: SparkSession, folder: str, start: str = D.START,
+                                   end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
+                                   k: int = D.TOP_K_PER_HOST) -> DataFrame:
+    return breakdowns.busiest_error_seconds_per_host(logs(spark, folder), start, end, pattern, level, k)
+
+
+def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.repeated_messages(logs(spark, folder))
+
+
+def smallest_busy_bucket_width(spark: SparkSession, folder: str, start: str = D.START,
+                               end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
+                               threshold: int = D.BUSY_THRESHOLD) -> DataFrame:
+    return breakdowns.smallest_busy_bucket_width(logs(spark, folder), start, end, pattern, level, threshold)
+
+
+def parse_logs_layout_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return layout(spark, folder).drop("host")
+
+
+def thread_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return text.thread_counts(layout(spark, folder))
+
+
+def logger_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return text.logger_counts(layout(spark, folder))
+
+
+def top_message_words(spark: SparkSession, folder: str, k: int = D.TOP_WORDS) -> DataFrame:
+    return text.top_message_words(layout(spark, folder), k)
+
+
+def unicode_message_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return text.unicode_message_lengths(layout(spark, folder))
+
+
+def scan_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.scan_stored_counts(read_table(spark, folder, "count_files"))
+
+
+def resort_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.resort_stored_counts(read_table(spark, folder, "count_files"))
+
+
+def stored_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.stored_counts_merge(read_table(spark, folder, "count_files"))
