@@ -45,3 +45,6 @@ SAMPLE_SEED = 42
 
 # Lines per shard when rewriting a log.
 SHARD_LINES = 1000
+
+# Root folder of the shard files named in the delivered lines' paths.
+LOG_ROOT = "/data/logs/"

@@ -72,7 +72,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole, so use it for reports (bounded results), not logs.
     Only ``\\n`` ends a line; a ``\\r`` stays in the line's text.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     parts = F.split(F.col("value"), "\n", -1)
     body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return (files.select(F.col("_metadata.file_path").alias("file"), F.posexplode(body).alias("pos", "line"))

@@ -31,3 +31,10 @@ def scan_log_lines(lines: DataFrame, root: str) -> DataFrame:
     return (lines.where(F.col("path").startswith(root) & is_data_file(F.col("path")))
             .select("path", "offset", "value")
             .dropDuplicates(["path", "offset"]))
+
+
+# Reference SQL (DuckDB) of scan_log_lines over the whole log root.
+SCAN_LOG_LINES_SQL = """SELECT path, "offset", any_value(value) AS value FROM log_lines
+WHERE starts_with(path, '/data/logs/')
+  AND NOT (starts_with(regexp_extract(path, '[^/]*$'), '_') OR starts_with(regexp_extract(path, '[^/]*$'), '.'))
+GROUP BY path, "offset" ORDER BY path, 2"""

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.parse import parse_logs, parse_logs_layout
-from logtally.plans import breakdowns, quality, runs, stored, tasks, text
+from logtally.plans import breakdowns, jobs, quality, runs, stored, tasks, text
 from logtally.plans import defaults as D
+from logtally.session import new_work_folder
+from logtally.sources import lines as sources_lines
 from logtally.sources.tables import read_log_lines, read_table
 
 
@@ -256,3 +258,50 @@ def resort_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     return stored.stored_counts_merge(read_table(spark, folder, "count_files"))
+
+
+def parse_logs_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed table and the quarantine, then read the typed table back."""
+    out = new_work_folder(spark, "log-tables")
+    jobs.write_log_tables(read_log_lines(spark, folder), out)
+    return jobs.read_typed_logs(spark, out)
+
+
+def scan_log_lines(spark: SparkSession, folder: str, root: str = D.LOG_ROOT) -> DataFrame:
+    return sources_lines.scan_log_lines(read_log_lines(spark, folder), root)
+
+
+def busiest_error_intervals_job(spark: SparkSession, folder: str, start: str = D.START,
+                                end: str = D.END, pattern: str = D.PATTERN,
+                                level: str = D.LEVEL) -> DataFrame:
+    """Task 2 as a two-stage job with a kept per-second count file; returns the ranking."""
+    work = new_work_folder(spark, "busiest-error-intervals")
+    return jobs.report_busiest_error_intervals(logs(spark, folder), f"{work}/timeline", f"{work}/ranking",
+                                               start, end, pattern, level)
+
+
+def level_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "level-report")
+    jobs.report_level_counts(read_log_lines(spark, folder), f"{work}/levels", f"{work}/malformed")
+    return jobs.report_lines(spark, f"{work}/levels")
+
+
+def timeline_tsv_lines(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
+                       pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
+    work = new_work_folder(spark, "timeline")
+    jobs.timeline_tsv(logs(spark, folder), f"{work}/timeline", start, end, pattern, level)
+    return jobs.report_lines(spark, f"{work}/timeline")
+
+
+def export_csv(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
+               pattern: str = D.PATTERN) -> DataFrame:
+    work = new_work_folder(spark, "export-csv")
+    jobs.export_matched_level_counts_csv(logs(spark, folder), f"{work}/csv", start, end, pattern)
+    return jobs.report_lines(spark, f"{work}/csv")
+
+
+def reshard_lines(spark: SparkSession, folder: str, max_lines: int = D.SHARD_LINES,
+                  root: str = D.LOG_ROOT) -> DataFrame:
+    work = new_work_folder(spark, "reshard")
+    lines = sources_lines.scan_log_lines(read_log_lines(spark, folder), root)
+    return jobs.reshard(lines, f"{work}/shards", max_lines)
