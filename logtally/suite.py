@@ -11,9 +11,10 @@ return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.operators.parse import parse_logs, parse_logs_layout
-from logtally.plans import breakdowns, jobs, quality, runs, stored, tasks, text
+from logtally.plans import approx, breakdowns, incremental, jobs, params, quality, runs, stored, tasks, text
 from logtally.plans import defaults as D
 from logtally.session import new_work_folder
 from logtally.sources import lines as sources_lines
@@ -305,3 +306,53 @@ def reshard_lines(spark: SparkSession, folder: str, max_lines: int = D.SHARD_LIN
     work = new_work_folder(spark, "reshard")
     lines = sources_lines.scan_log_lines(read_log_lines(spark, folder), root)
     return jobs.reshard(lines, f"{work}/shards", max_lines)
+
+
+def run_task_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every stored parameter set; results are written per set, rejected sets with their reason."""
+    work = new_work_folder(spark, "task-parameters")
+    params.write_task_parameter_runs(logs(spark, folder), read_table(spark, folder, "task_params"),
+                                     f"{work}/results", f"{work}/rejected")
+    return params.read_task_parameter_runs(spark, f"{work}/results")
+
+
+def approx_distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_messages(logs(spark, folder))
+
+
+def approx_message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_message_length_quantiles(logs(spark, folder))
+
+
+def approx_busiest_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_busiest_seconds(logs(spark, folder))
+
+
+def sampled_level_shares(spark: SparkSession, folder: str, fraction: float = D.SAMPLE_FRACTION,
+                         seed: int = D.SAMPLE_SEED) -> DataFrame:
+    return approx.sampled_level_shares(read_log_lines(spark, folder), fraction, seed)
+
+
+def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    typed = parse_logs(read_log_lines(spark, folder), first_ingested=True)
+    return approx.ingest_lag_quantiles(typed, _runs(spark, folder))
+
+
+def incremental_level_counts(spark: SparkSession, folder: str, runs_count: int = 3) -> DataFrame:
+    """Count the whole table in ``runs_count`` incremental runs over delivery time; returns the totals."""
+    state = new_work_folder(spark, "incremental-level-counts")
+    lines = read_log_lines(spark, folder)
+    for cutoff in incremental.ingest_cutoffs(lines, runs_count):
+        incremental.incremental_level_counts_run(lines, state, cutoff)
+    return incremental.incremental_level_totals(spark, state)
+
+
+def level_summary_upsert(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Merge the table in ``batches`` hash-split batches (the first one twice); returns the summary."""
+    state = new_work_folder(spark, "level-summary")
+    lines = read_log_lines(spark, folder)
+    part = F.pmod(F.xxhash64("path", "offset", "ingested_at"), F.lit(batches))
+    order = [0] + list(range(batches))
+    for i in order:
+        incremental.level_summary_upsert_batch(lines.where(part == F.lit(i)), state)
+    return incremental.level_summary(spark, state)
