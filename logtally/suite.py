@@ -17,6 +17,7 @@ from logtally.operators.parse import parse_logs, parse_logs_layout
 from logtally.plans import approx, breakdowns, incremental, jobs, params, quality, runs, stored, tasks, text
 from logtally.plans import defaults as D
 from logtally.session import new_work_folder
+from logtally.streaming import queries as streaming
 from logtally.sources import lines as sources_lines
 from logtally.sources.tables import read_log_lines, read_table
 
@@ -356,3 +357,85 @@ def level_summary_upsert(spark: SparkSession, folder: str, batches: int = 3) ->
     for i in order:
         incremental.level_summary_upsert_batch(lines.where(part == F.lit(i)), state)
     return incremental.level_summary(spark, state)
+
+
+def _stream_run(spark: SparkSession, label: str, start) -> tuple[str, str]:
+    work = new_work_folder(spark, label)
+    query = start(f"{work}/checkpoint", f"{work}/output")
+    query.awaitTermination()
+    return work, f"{work}/output"
+
+
+def streaming_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    _, out = _stream_run(spark, "stream-level-counts",
+                         lambda ck, out: streaming.start_level_counts(lines, ck, out))
+    return streaming.level_counts_result(spark, out)
+
+
+def streaming_error_timeline(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
+                             pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    _, out = _stream_run(spark, "stream-error-timeline", lambda ck, out: streaming.start_error_timeline(
+        lines, ck, out, start, end, pattern, level))
+    return streaming.error_timeline_result(spark, out)
+
+
+def streaming_busiest_error_intervals(spark: SparkSession, folder: str, start: str = D.START,
+                                      end: str = D.END, pattern: str = D.PATTERN,
+                                      level: str = D.LEVEL) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    _, out = _stream_run(spark, "stream-busiest", lambda ck, out: streaming.start_busiest_error_intervals(
+        lines, ck, out, start, end, pattern, level))
+    return streaming.busiest_error_intervals_result(spark, out)
+
+
+def streaming_typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    _, out = _stream_run(spark, "stream-typed", lambda ck, out: streaming.start_typed_ingest(lines, ck, out))
+    return streaming.typed_ingest_result(spark, out)
+
+
+def streaming_shard_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    listing = streaming.stream_table(spark, folder, "shard_files")
+    lines = read_log_lines(spark, folder)
+    _, out = _stream_run(spark, "stream-shards", lambda ck, out: streaming.start_shard_file_ingest(
+        listing, lines, ck, out))
+    return streaming.shard_file_ingest_result(spark, out)
+
+
+def streaming_dedup_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    _, out = _stream_run(spark, "stream-dedup", lambda ck, out: streaming.start_dedup_deliveries(lines, ck, out))
+    return streaming.dedup_deliveries_result(spark, out)
+
+
+def streaming_ingest_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    _, out = _stream_run(spark, "stream-minutes", lambda ck, out: streaming.start_ingest_minute_counts(
+        lines, ck, out))
+    return streaming.ingest_minute_counts_result(spark, out)
+
+
+def streaming_error_alerts(spark: SparkSession, folder: str, threshold: int = D.ALERT_THRESHOLD) -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    runs_table = _runs(spark, folder)
+    _, out = _stream_run(spark, "stream-alerts", lambda ck, out: streaming.start_error_alerts(
+        lines, runs_table, ck, out, threshold))
+    return streaming.error_alerts_result(spark, out)
+
+
+def streaming_late_drop_counts(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    runs_table = _runs(spark, folder)
+    _, out = _stream_run(spark, "stream-late", lambda ck, out: streaming.start_late_drop_counts(
+        lines, runs_table, ck, out, lateness))
+    return streaming.late_drop_counts_result(spark, out)
+
+
+def streaming_error_sessions(spark: SparkSession, folder: str, gap: str = "5 seconds") -> DataFrame:
+    lines = streaming.stream_table(spark, folder, "log_lines")
+    runs_table = _runs(spark, folder)
+    _, out = _stream_run(spark, "stream-sessions", lambda ck, out: streaming.start_error_sessions(
+        lines, runs_table, ck, out, gap))
+    return streaming.error_sessions_result(spark, out)
