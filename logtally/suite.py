@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.parse import parse_logs, parse_logs_layout
-from logtally.plans import approx, breakdowns, incremental, jobs, params, quality, runs, stored, tasks, text
+from logtally.plans import (
+    approx,
+    breakdowns,
+    classify,
+    incremental,
+    jobs,
+    params,
+    quality,
+    runs,
+    stored,
+    tasks,
+    text,
+)
 from logtally.plans import defaults as D
 from logtally.session import new_work_folder
 from logtally.streaming import queries as streaming
@@ -439,3 +451,7 @@ def streaming_error_sessions(spark: SparkSession, folder: str, gap: str = "5 sec
     _, out = _stream_run(spark, "stream-sessions", lambda ck, out: streaming.start_error_sessions(
         lines, runs_table, ck, out, gap))
     return streaming.error_sessions_result(spark, out)
+
+
+def injected_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return classify.injected_line_classifier(logs(spark, folder), _runs(spark, folder))
