@@ -17,9 +17,12 @@ from logtally.operators.filters import interval_condition, pattern_condition
 from logtally.operators.ordering import count_order, rank_by_count
 from logtally.functions.columns import code_points, time_to_ms
 from logtally.operators.parse import (
+    LAYOUT_COLUMNS,
     QUARANTINE_COLUMNS,
     TYPED_COLUMNS,
+    layout_quarantine,
     malformed_reason,
+    parse_logs_layout,
     token_level,
     token_message,
     token_time,
@@ -53,7 +56,7 @@ def write_log_tables(lines: DataFrame, folder: str) -> None:
                          F.when(ok, token_level(value)).alias("level"),
                          F.when(ok, token_message(value)).alias("message"),
                          F.when(~ok, value).alias("value"))
-            .dropDuplicates(["path", "offset"]))
+            .distinct())
     out = rows.select("path", "offset", "host", "time", time_to_ms(F.col("time")).alias("time_ms"),
                       "level", "message", code_points(F.col("message")).alias("message_length"),
                       "value", "reason",
@@ -82,7 +85,7 @@ def _summary(lines: DataFrame, hit=None, measure: bool = False) -> DataFrame:
                          F.when(reason.isNull(), token_time(value)).alias("time"),
                          F.when(reason.isNull(), token_level(value)).alias("level"),
                          F.when(reason.isNull(), token_message(value)).alias("message"))
-            .dropDuplicates(["path", "offset"])
+            .distinct()
             .withColumn("time_ms", time_to_ms(F.col("time")))
             .withColumn("message_length", code_points(F.col("message"))))
     ok = F.col("reason").isNull()
@@ -101,32 +104,38 @@ def _malformed(summary: DataFrame) -> DataFrame:
             .groupBy("host", "reason").agg(F.sum("n").cast("long").alias("n")))
 
 
-def report_level_counts(lines: DataFrame, output: str, malformed_output: str) -> None:
-    """Task 3: ``level, n`` lines by level as one file, plus a side report of malformed lines."""
+def report_level_counts(lines: DataFrame, output: str, malformed_output: str) -> DataFrame:
+    """Task 3: ``level, n`` lines by level as one file, plus a side report of malformed lines.
+
+    Returns the reported rows ``(level, n)``.
+    """
     summary = _summary(lines)
     result = summary.where(F.col("reason").isNull()).select("level", "n")
     write_report(result, output, order_by=["level"])
     write_report(_malformed(summary), malformed_output, order_by=["host", "reason"])
+    return result.orderBy("level")
 
 
 def report_matched_level_counts(lines: DataFrame, output: str, malformed_output: str,
-                                start: str, end: str, pattern: str) -> None:
-    """Task 1: matching lines per level inside the interval as one report file."""
+                                start: str, end: str, pattern: str) -> DataFrame:
+    """Task 1: matching lines per level inside the interval as one report file; returns its rows."""
     hit = interval_condition(start, end) & pattern_condition(pattern)
     summary = _summary(lines, hit)
     result = summary.where(F.col("reason").isNull() & F.col("level").isNotNull()).select("level", "n")
     write_report(result, output, order_by=["level"])
     write_report(_malformed(summary), malformed_output, order_by=["host", "reason"])
+    return result.orderBy("level")
 
 
 def report_longest_matched_message(lines: DataFrame, output: str, malformed_output: str,
-                                   pattern: str) -> None:
-    """Task 4: longest matching message per level as one report file."""
+                                   pattern: str) -> DataFrame:
+    """Task 4: longest matching message per level as one report file; returns its rows."""
     summary = _summary(lines, pattern_condition(pattern), measure=True)
     result = (summary.where(F.col("reason").isNull() & F.col("level").isNotNull())
               .select("level", "max_length"))
     write_report(result, output, order_by=["level"])
     write_report(_malformed(summary), malformed_output, order_by=["host", "reason"])
+    return result.orderBy("level")
 
 
 def report_busiest_error_intervals(logs: DataFrame, timeline_output: str, output: str,
@@ -146,10 +155,34 @@ def report_busiest_error_intervals(logs: DataFrame, timeline_output: str, output
 
 
 def timeline_tsv(logs: DataFrame, output: str, start: str, end: str, pattern: str,
-                 level: str = "ERROR") -> None:
-    """Store the per-second matching counts as ``bucket<TAB>n`` lines, in time order."""
+                 level: str = "ERROR") -> DataFrame:
+    """Store the per-second matching counts as ``bucket<TAB>n`` lines, in time order.
+
+    Returns the counts read back from the kept file.
+    """
     timeline = tasks.error_timeline(logs, start, end, pattern, level)
     write_report(timeline, output, sep="\t", order_by=["bucket"])
+    return read_counts(logs.sparkSession, output, "bucket").orderBy("bucket")
+
+
+def write_layout_tables(lines: DataFrame, folder: str) -> None:
+    """Parse lines by layout and write the rows and, as ``kind=quarantine``, the lines that do not fit."""
+    typed = parse_logs_layout(lines).withColumn("value", F.lit(None).cast("string"))
+    misfits = layout_quarantine(lines)
+    rows = typed.withColumn("kind", F.lit("typed")).unionByName(
+        misfits.withColumn("kind", F.lit("quarantine")), allowMissingColumns=True)
+    rows.write.mode("errorifexists").partitionBy("kind").parquet(folder)
+
+
+def read_layout_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The layout rows written by :func:`write_layout_tables`."""
+    return spark.read.parquet(folder).where(F.col("kind") == "typed").select(*LAYOUT_COLUMNS)
+
+
+def write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write a result as a Parquet table (refusing an existing path) and return the table read back."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def export_matched_level_counts_csv(logs: DataFrame, output: str, start: str, end: str,

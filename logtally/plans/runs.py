@@ -75,7 +75,7 @@ def run_catalog(lines: DataFrame, logs: DataFrame, runs: DataFrame, level: str =
     and ``last_time`` are the times of the first and last well-formed line in
     file order.
     """
-    delivered = (_known(lines.select("path", "offset").dropDuplicates(["path", "offset"]))
+    delivered = (_known(lines.select("path", "offset").distinct())
                  .groupBy("run_id").agg(count_rows().alias("lines")))
     pos = F.struct("path", "offset")
     typed = _known(logs).groupBy("run_id").agg(

@@ -17,7 +17,7 @@ SECOND_KEY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _lines(stored: DataFrame) -> DataFrame:
-    return stored.dropDuplicates(["path", "line_no"])
+    return stored.distinct()
 
 
 def scan_stored_counts(stored: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def scan_log_lines(lines: DataFrame, root: str) -> DataFrame:
         raise ValueError(f"root must end with '/', got {root!r}")
     return (lines.where(F.col("path").startswith(root) & is_data_file(F.col("path")))
             .select("path", "offset", "value")
-            .dropDuplicates(["path", "offset"]))
+            .distinct())
 
 
 # Reference SQL (DuckDB) of scan_log_lines over the whole log root.

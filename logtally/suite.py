@@ -40,21 +40,29 @@ def logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def level_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return tasks.level_counts(logs(spark, folder))
+    """Task 3 as a job: one ordered report file and a malformed-line side report; returns the rows."""
+    work = new_work_folder(spark, "level-counts")
+    return jobs.report_level_counts(read_log_lines(spark, folder), f"{work}/report", f"{work}/malformed")
 
 
 def matched_level_counts(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                          pattern: str = D.PATTERN) -> DataFrame:
-    return tasks.matched_level_counts(logs(spark, folder), start, end, pattern)
+    """Task 1 as a job: one ordered report file and a malformed-line side report; returns the rows."""
+    work = new_work_folder(spark, "matched-level-counts")
+    return jobs.report_matched_level_counts(read_log_lines(spark, folder), f"{work}/report",
+                                            f"{work}/malformed", start, end, pattern)
 
 
 def error_timeline(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                    pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
-    return tasks.error_timeline(logs(spark, folder), start, end, pattern, level)
+    """Task 2's first stage: the per-second counts kept as tab-separated text, read back."""
+    work = new_work_folder(spark, "error-timeline")
+    return jobs.timeline_tsv(logs(spark, folder), f"{work}/timeline", start, end, pattern, level)
 
 
 def busiest_error_intervals(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                             pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
+    """Task 2's ranking computed directly, without the kept intermediate file."""
     return tasks.busiest_error_intervals(logs(spark, folder), start, end, pattern, level)
 
 
@@ -66,7 +74,10 @@ def error_intervals_by_width(spark: SparkSession, folder: str, start: str = D.ST
 
 def longest_matched_message(spark: SparkSession, folder: str,
                             pattern: str = D.LENGTH_PATTERN) -> DataFrame:
-    return tasks.longest_matched_message(logs(spark, folder), pattern)
+    """Task 4 as a job: one ordered report file and a malformed-line side report; returns the rows."""
+    work = new_work_folder(spark, "longest-matched-message")
+    return jobs.report_longest_matched_message(read_log_lines(spark, folder), f"{work}/report",
+                                               f"{work}/malformed", pattern)
 
 
 def level_counts_by_interval(spark: SparkSession, folder: str, start: str = D.START,
@@ -111,8 +122,10 @@ def first_error_per_run(spark: SparkSession, folder: str, level: str = D.LEVEL)
 
 
 def run_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The run catalog, written as a table and read back."""
     lines = read_log_lines(spark, folder)
-    return runs.run_catalog(lines, parse_logs(lines), _runs(spark, folder))
+    catalog = runs.run_catalog(lines, parse_logs(lines), _runs(spark, folder))
+    return jobs.write_table(catalog, new_work_folder(spark, "run-catalog")).orderBy("run_id")
 
 
 def cumulative_errors_by_run(spark: SparkSession, folder: str, level: str = D.LEVEL) -> DataFrame:
@@ -164,7 +177,9 @@ def layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_malformed_lines(read_log_lines(spark, folder))
+    """The quarantine, written as its own table and read back."""
+    quarantine = quality.quarantine_malformed_lines(read_log_lines(spark, folder))
+    return jobs.write_table(quarantine, new_work_folder(spark, "quarantine"))
 
 
 def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +258,10 @@ def smallest_busy_bucket_width(spark: SparkSession, folder: str, start: str = D.
 
 
 def parse_logs_layout_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return layout(spark, folder).drop("host")
+    """Rows parsed by layout, written with a quarantine of the lines that do not fit, read back."""
+    out = new_work_folder(spark, "layout-tables")
+    jobs.write_layout_tables(read_log_lines(spark, folder), out)
+    return jobs.read_layout_rows(spark, out)
 
 
 def thread_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +281,10 @@ def unicode_message_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stored.scan_stored_counts(read_table(spark, folder, "count_files"))
+    """Stored counts that parse; the lines that do not are written aside with their place and text."""
+    files = read_table(spark, folder, "count_files")
+    jobs.write_table(stored.rejected_stored_counts(files), new_work_folder(spark, "rejected-counts"))
+    return stored.scan_stored_counts(files)
 
 
 def resort_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
