@@ -77,23 +77,21 @@ def _present(df: DataFrame, names: Sequence[str]) -> list[str]:
 def _dedup(df: DataFrame, key: Sequence[str] | None, earliest: str | None = None) -> DataFrame:
     """Keep one row per line. With ``earliest``, that column becomes its least value.
 
-    Every delivery of a line carries the same text, so every other column is
-    a function of the key and grouping on all of them keeps one row per key.
-    Grouping only on columns (no string aggregation buffer) lets Spark use a
-    hash aggregate with a map-side partial step, instead of sorting every row
-    on both sides of the exchange. A stream deduplicates on the key alone, so
-    that its state holds only the key.
+    Deduplication is on the key alone, so a query that reads few parsed
+    columns still has the others pruned below the exchange. Keys are nearly
+    unique (redeliveries are rare and land in other files), so Spark's
+    sort-based aggregation of the key is the right strategy: it spills
+    gracefully where a hash table of every line would not fit.
     """
     if not key:
         return df
-    if df.isStreaming:
-        if earliest is not None:
-            raise ValueError("the earliest delivery of a line is not defined on a stream")
-        return df.dropDuplicates(list(key))
     if earliest is None:
-        return df.distinct()
-    others = [c for c in df.columns if c != earliest]
-    return df.groupBy(*others).agg(F.min(earliest).alias(earliest))
+        return df.dropDuplicates(list(key))
+    if df.isStreaming:
+        raise ValueError("the earliest delivery of a line is not defined on a stream")
+    others = [c for c in df.columns if c not in key and c != earliest]
+    return df.groupBy(*key).agg(*[F.any_value(c).alias(c) for c in others],
+                                F.min(earliest).alias(earliest))
 
 
 def parse_logs(lines: DataFrame, on_malformed: str = "drop",

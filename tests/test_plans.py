@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from conftest import data_dir
 from logtally import suite
+from logtally.plans import tasks
+
+START, END = "06:00:00.000", "18:00:00.000"
 
 
 def plan(df):
@@ -12,14 +15,17 @@ def plan(df):
 
 def test_no_python_in_task_plans(spark):
     folder = data_dir("sf0.001")
-    for run in (suite.level_counts, suite.matched_level_counts, suite.busiest_error_intervals,
-                suite.longest_matched_message, suite.level_transitions, suite.error_bursts):
-        text = plan(run(spark, folder))
-        assert "Python" not in text and "ArrowEval" not in text, run.__name__
+    logs = suite.logs(spark, folder)
+    for df in (tasks.level_counts(logs), tasks.matched_level_counts(logs, START, END, "[a-c]"),
+               tasks.busiest_error_intervals(logs, START, END, "[a-c]"), tasks.longest_matched_message(logs, "i"),
+               suite.level_transitions(spark, folder), suite.error_bursts(spark, folder),
+               suite.top_message_words(spark, folder), suite.run_symbol_range_check(spark, folder)):
+        text = plan(df)
+        assert "Python" not in text and "ArrowEval" not in text
 
 
 def test_scan_reads_only_needed_columns(spark):
-    text = plan(suite.level_counts(spark, data_dir("sf0.001")))
+    text = plan(tasks.level_counts(suite.logs(spark, data_dir("sf0.001"))))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "ingested_at" not in scan
     assert "ReadSchema: struct<path:string,offset:bigint,value:string>" in scan
@@ -28,7 +34,7 @@ def test_scan_reads_only_needed_columns(spark):
 def test_aggregation_is_partial_before_the_exchange(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan(suite.level_counts(spark, data_dir("sf0.001")))
+        text = plan(tasks.level_counts(suite.logs(spark, data_dir("sf0.001"))))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_count" in text
@@ -41,3 +47,8 @@ def test_topk_per_group_limits_before_the_exchange(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+def test_layout_words_compute_only_the_message(spark):
+    text = plan(suite.top_message_words(spark, data_dir("sf0.001")))
+    assert text.count("regexp_extract") <= 2
