@@ -58,6 +58,27 @@ def run_time_span(logs: DataFrame, runs: DataFrame) -> DataFrame:
             .orderBy("run_id"))
 
 
+def run_duration_check(logs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run with lines: the configured duration and line limit against what the lines show.
+
+    ``span_ms`` is the time from the run's first to its last line (across
+    midnight); ``over_duration`` flags a span beyond ``duration_minutes``;
+    ``over_count`` flags more lines than a positive ``max_count``.
+    """
+    rows = attach_runs(logs.select("path", "time_ms"), runs).select(
+        "run_id", run_ms(F.col("time_ms"), F.col("started_at")).alias("run_ms"))
+    agg = rows.groupBy("run_id").agg(count_rows().alias("lines"),
+                                     (F.max("run_ms") - F.min("run_ms")).alias("span_ms"))
+    settings = runs.select("run_id", (F.col("duration_minutes").cast("long") * 60_000).alias("configured_ms"),
+                           "max_count")
+    return (agg.join(settings, "run_id")
+            .select("run_id", "lines", "span_ms", "configured_ms", "max_count",
+                    (F.col("span_ms") > F.col("configured_ms")).alias("over_duration"),
+                    F.coalesce((F.col("max_count") > 0) & (F.col("lines") > F.col("max_count")),
+                               F.lit(False)).alias("over_count"))
+            .orderBy("run_id"))
+
+
 def first_error_per_run(logs: DataFrame, runs: DataFrame, level: str = D.LEVEL) -> DataFrame:
     """The first line of ``level`` of each run in file order: ``(run_id, path, offset, time, message)``."""
     errors = _known(logs.where(F.col("level") == F.lit(level)))
@@ -251,6 +272,13 @@ SELECT run_id, lines, first_ms, last_ms, last_ms - first_ms AS span_ms,
   CASE WHEN last_ms > first_ms THEN lines * 1000.0 / (last_ms - first_ms) END AS lines_per_second
 FROM s ORDER BY run_id"""
 
+RUN_DURATION_CHECK_SQL = _RUNS_WITH + f""", s AS (
+  SELECT run_id, count(*) AS lines, max({_RUN_MS}) - min({_RUN_MS}) AS span_ms FROM runlogs GROUP BY run_id)
+SELECT s.run_id, s.lines, s.span_ms, CAST(r.duration_minutes AS BIGINT) * 60000 AS configured_ms, r.max_count,
+  s.span_ms > CAST(r.duration_minutes AS BIGINT) * 60000 AS over_duration,
+  coalesce(r.max_count > 0 AND s.lines > r.max_count, false) AS over_count
+FROM s JOIN generator_runs r USING (run_id) ORDER BY s.run_id"""
+
 FIRST_ERROR_PER_RUN_SQL = _RUNS_WITH + f"""SELECT run_id, path, "offset", time, message FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY path, "offset") AS rn
   FROM runlogs WHERE level = {sql_str(D.LEVEL)}) WHERE rn = 1 ORDER BY run_id"""

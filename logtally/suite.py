@@ -117,6 +117,10 @@ def run_time_span(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_time_span(logs(spark, folder), _runs(spark, folder))
 
 
+def run_duration_check(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_duration_check(logs(spark, folder), _runs(spark, folder))
+
+
 def first_error_per_run(spark: SparkSession, folder: str, level: str = D.LEVEL) -> DataFrame:
     return runs.first_error_per_run(logs(spark, folder), _runs(spark, folder), level)
 

@@ -28,6 +28,7 @@ CASES = {
     "daily_level_counts": (suite.daily_level_counts, runs.DAILY_LEVEL_COUNTS_SQL),
     "run_time_span": (suite.run_time_span, runs.RUN_TIME_SPAN_SQL),
     "first_error_per_run": (suite.first_error_per_run, runs.FIRST_ERROR_PER_RUN_SQL),
+    "run_duration_check": (suite.run_duration_check, runs.RUN_DURATION_CHECK_SQL),
     "run_catalog": (suite.run_catalog, runs.RUN_CATALOG_SQL),
     "cumulative_errors_by_run": (suite.cumulative_errors_by_run, runs.CUMULATIVE_ERRORS_BY_RUN_SQL),
     "injected_pattern_share": (suite.injected_pattern_share, runs.INJECTED_PATTERN_SHARE_SQL),

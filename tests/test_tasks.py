@@ -94,3 +94,14 @@ def test_matched_share(small_logs):
     got = {r["level"]: (r["total"], r["matched"]) for r in
            tasks.matched_share_by_level(small_logs, START, END, "[a-c]").collect()}
     assert got["ERROR"] == (6, 4) and got["INFO"] == (2, 1)
+
+
+def test_bucket_and_length_columns(small_logs):
+    from logtally.operators.aggregates import with_bucket, with_message_length
+    buckets = {r["time"]: r["bucket"] for r in with_bucket(small_logs, 2).collect()}
+    assert buckets["09:00:01.600"] == "09:00:00" and buckets["09:00:03.000"] == "09:00:02"
+    assert {r["bucket"] for r in with_bucket(small_logs).collect()} == {
+        "09:00:00", "09:00:01", "09:00:02", "09:00:03"}
+    longest = small_logs.agg({"message_length": "max"}).first()[0]
+    assert longest == len("ABCI-XYZ-0123456789")
+    assert with_message_length(small_logs, "utf16").agg({"message_length": "max"}).first()[0] == longest
