@@ -1,6 +1,6 @@
 """Run one analysis of :mod:`logtally.suite` over a data set folder.
 
-    python -m logtally NAME FOLDER [--output PATH] [--master URL]
+    python -m logtally NAME FOLDER [--output PATH] [--master URL] [--checkpoint-dir PATH]
     python -m logtally --list
 """
 
@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--output", help="write the result here as Parquet (refuses an existing path)")
     parser.add_argument("--master", help="Spark master URL (default: from spark-submit or local)")
+    parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job files "
+                                                 "(default: spark.checkpoint.dir of the session)")
     parser.add_argument("--list", action="store_true", help="list the analyses")
     args = parser.parse_args(argv)
     known = analyses()
@@ -34,7 +36,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in known or not args.folder:
         parser.error(f"give an analysis name ({', '.join(sorted(known))}) and a folder")
-    spark = build_session(f"logtally-{args.name}", master=args.master)
+    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
+    spark = build_session(f"logtally-{args.name}", master=args.master, conf=conf)
     result = known[args.name](spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

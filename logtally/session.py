@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 # Settings suited to the analyses: adaptive execution coalesces small shuffle
 # partitions and splits skewed ones at run time; time zone pinned to UTC so
-# that timestamps without a zone render the same everywhere.
+# that timestamps without a zone convert the same everywhere; streaming state
+# (one entry per deduplicated line) kept in RocksDB on local disk rather than
+# in the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
