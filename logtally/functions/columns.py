@@ -117,3 +117,8 @@ def time_of_day_ms(ts: Column) -> Column:
     return (F.hour(ts).cast("long") * 3_600_000
             + F.minute(ts).cast("long") * 60_000
             + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000).cast("long"))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal of a Python datetime, independent of any time zone setting."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from logtally.functions.columns import ntz_literal
 from logtally.operators.aggregates import count_rows
 from logtally.operators.parse import parse_logs
 from logtally.plans.sql import LOGS_WITH
@@ -70,9 +71,9 @@ def incremental_level_counts_run(lines: DataFrame, state: str, cutoff) -> None:
     """
     spark = lines.sparkSession
     version, attempt, previous = _next(spark, state)
-    new = lines.where(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    new = lines.where(F.col("ingested_at") <= ntz_literal(cutoff))
     if previous is not None:
-        new = new.where(F.col("ingested_at") > F.lit(previous).cast("timestamp_ntz"))
+        new = new.where(F.col("ingested_at") > ntz_literal(previous))
     fresh = parse_logs(new).select("path", "offset", "level")
     counted = committed(spark, state, "lines")
     if counted is not None:

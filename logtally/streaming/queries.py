@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.functions.columns import code_points, is_data_file, second_label, time_to_ms
+from logtally.functions.columns import code_points, is_data_file, ntz_literal, second_label, time_to_ms
 from logtally.operators.aggregates import count_rows
 from logtally.operators.filters import interval_matches
 from logtally.operators.ordering import rank_by_count
@@ -212,7 +212,7 @@ def start_dedup_deliveries(lines: DataFrame, checkpoint: str, state: str,
             newest = done["cutoff"] if newest is None else max(newest, done["cutoff"])
         if newest is not None:
             horizon = newest - datetime.timedelta(seconds=DEDUP_WINDOW_SECONDS)
-            latest = latest.where(F.col("last") >= F.lit(horizon).cast("timestamp_ntz"))
+            latest = latest.where(F.col("last") >= ntz_literal(horizon))
         latest.write.mode("errorifexists").parquet(f"{state}/last/{where}")
         commit(spark, state, version, attempt, newest)
     return _start(rows, "append", merge, checkpoint, trigger)
