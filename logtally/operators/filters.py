@@ -56,13 +56,18 @@ def with_level(logs: DataFrame, level: str = "ERROR") -> DataFrame:
     return logs.where(F.col("level") == F.lit(level))
 
 
-def interval_matches(logs: DataFrame, start: str, end: str, pattern: str,
-                     level: str | None = None) -> DataFrame:
-    """Rows inside the interval, of ``level`` when given, whose message matches ``pattern``."""
+def interval_match_condition(start: str, end: str, pattern: str, level: str | None = None) -> Column:
+    """Inside the interval, of ``level`` when given, and matching ``pattern`` (cheap tests first)."""
     cond = interval_condition(start, end)
     if level is not None:
         cond = cond & (F.col("level") == F.lit(level))
-    return logs.where(cond & pattern_condition(pattern))
+    return cond & pattern_condition(pattern)
+
+
+def interval_matches(logs: DataFrame, start: str, end: str, pattern: str,
+                     level: str | None = None) -> DataFrame:
+    """Rows inside the interval, of ``level`` when given, whose message matches ``pattern``."""
+    return logs.where(interval_match_condition(start, end, pattern, level))
 
 
 def regex_is_valid(pattern: Column) -> Column:

@@ -96,7 +96,7 @@ def _dedup(df: DataFrame, key: Sequence[str] | None, earliest: str | None = None
 
 def parse_logs(lines: DataFrame, on_malformed: str = "drop",
                dedup_key: Sequence[str] | None = LINE_KEY,
-               first_ingested: bool = False) -> DataFrame:
+               first_ingested: bool = False, where: Column | None = None) -> DataFrame:
     """Typed log rows ``(path, offset, host, time, time_ms, level, message, message_length)``.
 
     ``on_malformed`` is ``"drop"`` (malformed lines are left out; see
@@ -106,6 +106,9 @@ def parse_logs(lines: DataFrame, on_malformed: str = "drop",
     row (for plain text files, where each line is read once).
     With ``first_ingested`` the result also carries ``ingested_at``, the
     earliest delivery time of the line.
+    ``where`` is a condition on the typed columns applied before the
+    deduplicating exchange, so that only the lines a query keeps are shuffled
+    (Catalyst cannot push such a filter below the deduplication itself).
     """
     if on_malformed not in ("drop", "keep", "fail"):
         raise ValueError(f"on_malformed must be drop, keep or fail, got {on_malformed!r}")
@@ -132,15 +135,18 @@ def parse_logs(lines: DataFrame, on_malformed: str = "drop",
         rows = (lines.where(reason.isNull())
                 .select(*passthrough, token_time(value).alias("time"),
                         token_level(value).alias("level"), token_message(value).alias("message")))
+    rows = rows.select("*", time_to_ms(F.col("time")).alias("time_ms"),
+                       code_points(F.col("message")).alias("message_length"))
+    if where is not None:
+        rows = rows.where(where)
     rows = _dedup(rows, dedup_key if dedup_key and set(dedup_key) <= set(rows.columns) else None,
                   "ingested_at" if first_ingested else None)
     out = [c for c in passthrough if c != "ingested_at"]
-    out += [F.col("time"), time_to_ms(F.col("time")).alias("time_ms"), F.col("level"),
-            F.col("message"), code_points(F.col("message")).alias("message_length")]
+    out += ["time", "time_ms", "level", "message", "message_length"]
     if on_malformed == "keep":
-        out.append(F.col("reason"))
+        out.append("reason")
     if first_ingested:
-        out.append(F.col("ingested_at"))
+        out.append("ingested_at")
     return rows.select(*out)
 
 

@@ -292,7 +292,8 @@ def start_error_alerts(lines: DataFrame, runs: DataFrame, checkpoint: str, outpu
     Counts are kept in streaming state; each micro-batch compares the updated
     counts with the alerts of earlier epochs, so an alert is never repeated.
     """
-    rows = attach_runs(parse_logs(lines).where(F.col("level") == F.lit(level)).select("path", "time_ms"), runs)
+    errors = parse_logs(lines, where=F.col("level") == F.lit(level))
+    rows = attach_runs(errors.select("path", "time_ms"), runs)
     second = F.floor(run_ms(F.col("time_ms"), F.col("started_at")) / 1000).cast("long").alias("second")
     counts = rows.groupBy("run_id", second).agg(count_rows().alias("n"))
 

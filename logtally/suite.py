@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.operators.filters import interval_match_condition, outside_condition, pattern_condition
 from logtally.operators.parse import parse_logs, parse_logs_layout
 from logtally.plans import (
     approx,
@@ -39,6 +40,19 @@ def logs(spark: SparkSession, folder: str) -> DataFrame:
     return parse_logs(read_log_lines(spark, folder))
 
 
+def logs_where(spark: SparkSession, folder: str, where) -> DataFrame:
+    """Typed rows meeting ``where``, filtered before the deduplicating exchange."""
+    return parse_logs(read_log_lines(spark, folder), where=where)
+
+
+def _hits(start: str, end: str, pattern: str, level: str | None = None):
+    return interval_match_condition(start, end, pattern, level)
+
+
+def _level_is(level: str):
+    return F.col("level") == F.lit(level)
+
+
 def level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Task 3 as a job: one ordered report file and a malformed-line side report; returns the rows."""
     work = new_work_folder(spark, "level-counts")
@@ -57,19 +71,22 @@ def error_timeline(spark: SparkSession, folder: str, start: str = D.START, end:
                    pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
     """Task 2's first stage: the per-second counts kept as tab-separated text, read back."""
     work = new_work_folder(spark, "error-timeline")
-    return jobs.timeline_tsv(logs(spark, folder), f"{work}/timeline", start, end, pattern, level)
+    return jobs.timeline_tsv(logs_where(spark, folder, _hits(start, end, pattern, level)), f"{work}/timeline",
+                             start, end, pattern, level)
 
 
 def busiest_error_intervals(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                             pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
     """Task 2's ranking computed directly, without the kept intermediate file."""
-    return tasks.busiest_error_intervals(logs(spark, folder), start, end, pattern, level)
+    return tasks.busiest_error_intervals(logs_where(spark, folder, _hits(start, end, pattern, level)),
+                                         start, end, pattern, level)
 
 
 def error_intervals_by_width(spark: SparkSession, folder: str, start: str = D.START,
                              end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
                              bucket_seconds: int = D.BUCKET_SECONDS) -> DataFrame:
-    return tasks.error_intervals_by_width(logs(spark, folder), start, end, pattern, bucket_seconds, level)
+    return tasks.error_intervals_by_width(logs_where(spark, folder, _hits(start, end, pattern, level)),
+                                          start, end, pattern, bucket_seconds, level)
 
 
 def longest_matched_message(spark: SparkSession, folder: str,
@@ -83,17 +100,18 @@ def longest_matched_message(spark: SparkSession, folder: str,
 def level_counts_by_interval(spark: SparkSession, folder: str, start: str = D.START,
                              end: str = D.END, pattern: str = D.PATTERN,
                              bucket_seconds: int = D.BUCKET_SECONDS) -> DataFrame:
-    return tasks.level_counts_by_interval(logs(spark, folder), start, end, pattern, bucket_seconds)
+    return tasks.level_counts_by_interval(logs_where(spark, folder, _hits(start, end, pattern)),
+                                          start, end, pattern, bucket_seconds)
 
 
 def longest_pattern_instance(spark: SparkSession, folder: str,
                              pattern: str = D.INSTANCE_PATTERN) -> DataFrame:
-    return tasks.longest_pattern_instance(logs(spark, folder), pattern)
+    return tasks.longest_pattern_instance(logs_where(spark, folder, pattern_condition(pattern)), pattern)
 
 
 def out_of_interval_counts(spark: SparkSession, folder: str, start: str = D.START,
                            end: str = D.END) -> DataFrame:
-    return tasks.out_of_interval_counts(logs(spark, folder), start, end)
+    return tasks.out_of_interval_counts(logs_where(spark, folder, outside_condition(start, end)), start, end)
 
 
 def matched_share_by_level(spark: SparkSession, folder: str, start: str = D.START,
@@ -122,7 +140,7 @@ def run_duration_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_error_per_run(spark: SparkSession, folder: str, level: str = D.LEVEL) -> DataFrame:
-    return runs.first_error_per_run(logs(spark, folder), _runs(spark, folder), level)
+    return runs.first_error_per_run(logs_where(spark, folder, _level_is(level)), _runs(spark, folder), level)
 
 
 def run_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +151,8 @@ def run_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_errors_by_run(spark: SparkSession, folder: str, level: str = D.LEVEL) -> DataFrame:
-    return runs.cumulative_errors_by_run(logs(spark, folder), _runs(spark, folder), level)
+    return runs.cumulative_errors_by_run(logs_where(spark, folder, _level_is(level)), _runs(spark, folder),
+                                         level)
 
 
 def injected_pattern_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +177,8 @@ def line_gaps(spark: SparkSession, folder: str, gap_ms: int = D.GAP_MS) -> DataF
 
 def error_bursts(spark: SparkSession, folder: str, gap_ms: int = D.GAP_MS,
                  min_size: int = D.MIN_BURST) -> DataFrame:
-    return runs.error_bursts(logs(spark, folder), _runs(spark, folder), gap_ms, min_size)
+    return runs.error_bursts(logs_where(spark, folder, _level_is(D.LEVEL)), _runs(spark, folder), gap_ms,
+                             min_size)
 
 
 def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +252,7 @@ def host_error_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moving_error_average(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.moving_error_average(logs(spark, folder))
+    return breakdowns.moving_error_average(logs_where(spark, folder, _level_is(D.LEVEL)))
 
 
 def longest_messages_topk(spark: SparkSession, folder: str, k: int = D.TOP_K) -> DataFrame:
@@ -242,13 +262,15 @@ def longest_messages_topk(spark: SparkSession, folder: str, k: int = D.TOP_K) ->
 def busiest_error_intervals_topk(spark: SparkSession, folder: str, start: str = D.START,
                                  end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
                                  k: int = D.TOP_K) -> DataFrame:
-    return breakdowns.busiest_error_intervals_topk(logs(spark, folder), start, end, pattern, level, k)
+    return breakdowns.busiest_error_intervals_topk(logs_where(spark, folder, _hits(start, end, pattern, level)),
+                                                   start, end, pattern, level, k)
 
 
 def busiest_error_seconds_per_host(spark: SparkSession, folder: str, start: str = D.START,
                                    end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
                                    k: int = D.TOP_K_PER_HOST) -> DataFrame:
-    return breakdowns.busiest_error_seconds_per_host(logs(spark, folder), start, end, pattern, level, k)
+    return breakdowns.busiest_error_seconds_per_host(
+        logs_where(spark, folder, _hits(start, end, pattern, level)), start, end, pattern, level, k)
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +280,8 @@ def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
 def smallest_busy_bucket_width(spark: SparkSession, folder: str, start: str = D.START,
                                end: str = D.END, pattern: str = D.PATTERN, level: str = D.LEVEL,
                                threshold: int = D.BUSY_THRESHOLD) -> DataFrame:
-    return breakdowns.smallest_busy_bucket_width(logs(spark, folder), start, end, pattern, level, threshold)
+    return breakdowns.smallest_busy_bucket_width(logs_where(spark, folder, _hits(start, end, pattern, level)),
+                                                 start, end, pattern, level, threshold)
 
 
 def parse_logs_layout_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,8 +338,8 @@ def busiest_error_intervals_job(spark: SparkSession, folder: str, start: str = D
                                 level: str = D.LEVEL) -> DataFrame:
     """Task 2 as a two-stage job with a kept per-second count file; returns the ranking."""
     work = new_work_folder(spark, "busiest-error-intervals")
-    return jobs.report_busiest_error_intervals(logs(spark, folder), f"{work}/timeline", f"{work}/ranking",
-                                               start, end, pattern, level)
+    return jobs.report_busiest_error_intervals(logs_where(spark, folder, _hits(start, end, pattern, level)),
+                                               f"{work}/timeline", f"{work}/ranking", start, end, pattern, level)
 
 
 def level_report_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,14 +351,16 @@ def level_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 def timeline_tsv_lines(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                        pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
     work = new_work_folder(spark, "timeline")
-    jobs.timeline_tsv(logs(spark, folder), f"{work}/timeline", start, end, pattern, level)
+    jobs.timeline_tsv(logs_where(spark, folder, _hits(start, end, pattern, level)), f"{work}/timeline",
+                      start, end, pattern, level)
     return jobs.report_lines(spark, f"{work}/timeline")
 
 
 def export_csv(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                pattern: str = D.PATTERN) -> DataFrame:
     work = new_work_folder(spark, "export-csv")
-    jobs.export_matched_level_counts_csv(logs(spark, folder), f"{work}/csv", start, end, pattern)
+    jobs.export_matched_level_counts_csv(logs_where(spark, folder, _hits(start, end, pattern)), f"{work}/csv",
+                                         start, end, pattern)
     return jobs.report_lines(spark, f"{work}/csv")
 
 
@@ -363,7 +388,7 @@ def approx_message_length_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_busiest_seconds(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_busiest_seconds(logs(spark, folder))
+    return approx.approx_busiest_seconds(logs_where(spark, folder, _level_is(D.LEVEL)))
 
 
 def sampled_level_shares(spark: SparkSession, folder: str, fraction: float = D.SAMPLE_FRACTION,
