@@ -52,3 +52,13 @@ def test_topk_per_group_limits_before_the_exchange(spark):
 def test_layout_words_compute_only_the_message(spark):
     text = plan(suite.top_message_words(spark, data_dir("sf0.001")))
     assert text.count("regexp_extract") <= 2
+
+
+def test_filters_run_before_the_dedup_exchange(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = plan(suite.busiest_error_intervals(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    dedup = min(i for i, line in enumerate(lines) if "Exchange hashpartitioning(path" in line)
+    assert any("Filter" in line and "[a-c]" in line for line in lines[dedup:])
