@@ -166,10 +166,9 @@ def run_message_length_check(logs: DataFrame, runs: DataFrame) -> DataFrame:
 def run_symbol_range_check(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: lines, and lines whose message holds a character outside the configured code range."""
     rows = attach_runs(logs.select("path", "message"), runs, ["min_symbol", "max_symbol"])
-    # A character class of everything outside [min_symbol, max_symbol], by code point.
-    outside_class = F.format_string("[^\\x{%x}-\\x{%x}]", F.col("min_symbol"), F.col("max_symbol"))
-    outside = F.when(F.col("min_symbol") > F.col("max_symbol"), F.lit(True)).otherwise(
-        F.regexp_like(F.col("message"), outside_class))
+    # Code points of the message (one literal pattern, compiled once per task), then their range.
+    points = F.transform(F.regexp_extract_all(F.col("message"), F.lit("(?s)."), 0), lambda c: F.ascii(c))
+    outside = (F.array_min(points) < F.col("min_symbol")) | (F.array_max(points) > F.col("max_symbol"))
     return (rows.groupBy("run_id").agg(count_rows().alias("lines"), count_if(outside).alias("outside"))
             .orderBy("run_id"))
 
