@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import texts
+from logtally.llm.storage import keep
 from logtally.llm.texts import Texts, Words
 
 SHORTEST = 8
@@ -109,7 +110,8 @@ def marks_of(windows: DataFrame, last: bool) -> DataFrame:
     """For each document its windows that another document has too; at the last level, an earlier one."""
     owners = windows.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     shared = windows.join(owners.select("hash", "low"), "hash")
-    return (shared.where("low < key") if last else shared).groupBy("key").agg(F.collect_set("hash").alias("marks"))
+    marks = (shared.where("low < key") if last else shared).groupBy("key").agg(F.collect_set("hash").alias("marks"))
+    return keep(marks, "repeated-windows")
 
 
 def remove_repeated(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -135,7 +137,7 @@ def cleaned(docs: DataFrame, window: int) -> DataFrame:
         found = candidates.mapInArrow(longer_windows(short, long, level == 0), "hash long, key long")
     repeated = rows.join(marks_of(found, last=True), "key", "left")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.slices(batch.column("text")):
                 size = len(part.offsets) - 1
@@ -158,5 +160,5 @@ def cleaned(docs: DataFrame, window: int) -> DataFrame:
                      pa.array(texts.count_marked(gone, words.first)), pa.array(kept, pa.string())],
                     ["key", "n_words", "n_removed", "kept"])
 
-    done = repeated.mapInArrow(keep, "key long, n_words long, n_removed long, kept string")
+    done = repeated.mapInArrow(clean, "key long, n_words long, n_removed long, kept string")
     return done.select(F.nullif("key", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept")

@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 
 from logtally.session import new_work_folder
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def keep(frame: DataFrame, label: str) -> DataFrame:
-    """Write a table to a fresh folder below ``spark.checkpoint.dir`` and read it back."""
-    path = new_work_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write a table to a fresh folder below ``spark.checkpoint.dir`` and read it back.
+
+    The shuffle files that led to the table are removed once it is written, so
+    that a job of several steps needs no more disk than its largest step.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, label)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
