@@ -26,16 +26,16 @@ SEQUENCE, RUN = 60, 20
 
 def features(part: texts.Texts, words: texts.Words, lexicon: np.ndarray) -> np.ndarray:
     """For each word the buckets of its affixes, letter triples and lexicon entry (bucket 0 for none)."""
-    start, end = words.start, words.end
+    start, end, hash_spans = words.start, words.end, texts.span_hasher(part.data, fold_case=True)
     affixes = [(start, np.minimum(start + n, end)) for n in (1, 2, 3)]
     affixes += [(np.maximum(end - n, start), end) for n in (1, 2, 3)]
     triples = [(np.minimum(start + i, end), np.minimum(start + i + 3, end)) for i in (1, 2, 3, 4)]
     found = np.empty((len(start), len(affixes) + len(triples) + 1), np.int32)
     for column, (first, last) in enumerate(affixes + triples):
         kind = np.uint64(min(column, len(affixes)) + 1)
-        hashes = texts.mix(texts.hash_spans(part.data, first, last, fold_case=True) + kind)
+        hashes = texts.mix(hash_spans(first, last) + kind)
         found[:, column] = np.where(last > first, hashes % np.uint64(BUCKETS - 1) + np.uint64(1), 0)
-    own = texts.hash_spans(part.data, start, end, fold_case=True)
+    own = hash_spans(start, end)
     found[:, -1] = np.where(np.isin(own, lexicon), own % np.uint64(BUCKETS - 1) + np.uint64(1), 0)
     return found
 
@@ -111,7 +111,7 @@ def train(sample: list[str], labels: list[str], rounds: int = 40) -> Field:
     languages = sorted(set(labels))
     part = next(texts.slices(pa.array(sample), 1 << 40))
     words = texts.split_words(part)
-    own, number = np.unique(texts.hash_spans(part.data, words.start, words.end, fold_case=True), return_counts=True)
+    own, number = np.unique(texts.hash_words(part, words, fold_case=True), return_counts=True)
     lexicon = own[number >= 5]
     found = features(part, words, lexicon)
     truth = np.searchsorted(languages, labels)[words.rows()]

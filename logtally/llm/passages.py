@@ -53,7 +53,7 @@ def per_slice(find: Callable[[Texts, Words, np.ndarray, list], tuple[np.ndarray,
             keys = batch.column("key").to_numpy()
             for part in texts.slices(batch.column("text")):
                 words = texts.split_words(part)
-                hashes = texts.hash_spans(part.data, words.start, words.end)
+                hashes = texts.hash_words(part, words)
                 size = len(part.offsets) - 1
                 marks = batch.column("marks").slice(part.first_row, size) if marked else None
                 rows, found = find(part, words, hashes, marks)
@@ -142,7 +142,7 @@ def cleaned(docs: DataFrame, window: int) -> DataFrame:
             for part in texts.slices(batch.column("text")):
                 size = len(part.offsets) - 1
                 words = texts.split_words(part)
-                hashes = texts.hash_spans(part.data, words.start, words.end)
+                hashes = texts.hash_words(part, words)
                 starts = np.flatnonzero(texts.within_rows(words, window))
                 known = marked_keys(batch.column("marks").slice(part.first_row, size))
                 starts = starts[is_in(keyed(words.rows()[starts], texts.hash_windows(hashes, window)[starts]), known)]

@@ -157,7 +157,8 @@ def measure(part: texts.Texts, scores: list[np.ndarray]) -> dict[str, np.ndarray
     letters = ~texts.SPACE[data] & ((data & 0xC0) != 0x80)
 
     rows = words.rows().astype(np.uint64)
-    hashes = texts.hash_spans(data, words.start, words.end)
+    hash_spans = texts.span_hasher(data)
+    hashes = hash_spans(words.start, words.end)
     begins = np.flatnonzero(texts.within_rows(words, 3))
     windows = texts.hash_windows(hashes, 3)[begins] if len(begins) else np.zeros(0, np.uint64)
     again = begins[texts.repeats(texts.mix(windows + rows[begins]))[0]]
@@ -171,7 +172,7 @@ def measure(part: texts.Texts, scores: list[np.ndarray]) -> dict[str, np.ndarray
     start, end = start[filled], end[filled]
     line_row = np.searchsorted(offsets, start, "right") - 1
     end = end - (data[end - 1] == 0x0A)
-    line_keys = texts.hash_spans(data, start, end) + texts.mix(line_row.astype(np.uint64))
+    line_keys = hash_spans(start, end) + texts.mix(line_row.astype(np.uint64))
     dup_lines = np.bincount(line_row[texts.repeats(line_keys)[1]], minlength=len(n_words))
 
     n_repeat = texts.count_marked(repeated, words.first)

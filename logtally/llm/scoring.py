@@ -66,25 +66,24 @@ def counts_of(steps: np.ndarray) -> np.ndarray:
 def tokens(part: texts.Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and its end, and where each text begins."""
     words = texts.split_words(part)
-    hashes = texts.hash_spans(part.data, words.start, words.end, fold_case=True)
+    hashes = texts.hash_words(part, words, fold_case=True)
     return np.insert(hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
 def pairs(found: np.ndarray) -> np.ndarray:
     """The hash of each token with the one before it; a text begins after the end of another."""
-    before = np.concatenate([[END], found[:-1]])
+    before = np.concatenate([[END], found])[:-1] if len(found) else found
     return texts.mix(before * np.uint64(3) + found)
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, pair, n) of single words and word pairs, combined over a few million at a time."""
+    """(gram, pair, n) of single words and word pairs, combined over a batch."""
     for batch in batches:
-        for part in texts.slices(batch.column("text"), 1 << 23):
-            words, _ = tokens(part)
-            for is_pair, grams in ((False, words), (True, pairs(words))):
-                own, number = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.full(len(own), is_pair)),
-                                                  pa.array(number)], ["gram", "pair", "n"])
+        found = np.concatenate([np.zeros(0, np.uint64), *(tokens(part)[0] for part in texts.slices(batch.column("text")))])
+        for is_pair, grams in ((False, found), (True, pairs(found))):
+            own, number = np.unique(grams, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.full(len(own), is_pair)),
+                                              pa.array(number)], ["gram", "pair", "n"])
 
 
 def build_filter(counts: DataFrame, size: int) -> Filter:

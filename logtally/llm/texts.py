@@ -8,7 +8,7 @@ arrays small; a longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -77,13 +77,18 @@ def _powers(factor: int, size: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each span's bytes; ``fold_case`` reads A-Z as a-z."""
+def span_hasher(data: np.ndarray, fold_case: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a 64-bit hash of the bytes from each start to its end; ``fold_case`` reads A-Z as a-z."""
     size = SLICE_BYTES if len(data) < SLICE_BYTES else len(data) + 1
     powers = _powers if size == SLICE_BYTES else _powers.__wrapped__
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values(fold_case)[data] * powers(_FACTOR, size)[:len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * powers(pow(_FACTOR, -1, 1 << 64), size)[start])
+    inverse = powers(pow(_FACTOR, -1, 1 << 64), size)
+    return lambda start, end: mix((total[end] - total[start]) * inverse[start])
+
+
+def hash_words(part: Texts, words: Words, fold_case: bool = False) -> np.ndarray:
+    return span_hasher(part.data, fold_case)(words.start, words.end)
 
 
 def count_marked(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
