@@ -33,19 +33,23 @@ def summarise(counts: Counter, counters: int) -> Counter:
 
 
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
-    """At most ``counters`` digests, among them all that more than one row in ``counters`` has."""
+    """At most ``2 * counters`` digests, among them all that more than one row in ``counters`` has.
+
+    The summaries take less than one in ``2 * counters`` rows off a digest's count.
+    """
+    kept = 2 * counters
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             counts.update(batch.column("digest").to_pylist())
-            counts = summarise(counts, counters)
+            counts = summarise(counts, kept)
         yield pa.RecordBatch.from_pydict({"digest": pa.array(list(counts), pa.binary()),
                                           "n": pa.array(list(counts.values()), pa.int64())})
 
     merged = digests.select("digest").mapInArrow(summaries, "digest binary, n long").groupBy("digest").agg(
         F.sum("n").alias("n"))
-    return merged.orderBy(F.desc("n"), "digest").limit(counters).select("digest")
+    return merged.where(F.col("n") * kept >= digests.count()).select("digest")
 
 
 def winners(rows: DataFrame, counters: int) -> DataFrame:

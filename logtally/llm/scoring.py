@@ -130,7 +130,7 @@ class Model(NamedTuple):
         return np.log10(np.where(before > 0, self.weight * follows + (1 - self.weight) * single, single))
 
 
-def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 18, filter_bits: int = 1 << 28) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filter_bits: int = 1 << 28) -> DataFrame:
     """One row per document with the model's score and that of single-word counts plus one.
 
     ``held_out`` is an SQL condition; the model learns from all other documents.
@@ -145,7 +145,7 @@ def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 18, filte
     counts = keep(learnt.groupBy("gram", "pair").agg(F.sum("n").alias("n")).where("n > 1 OR NOT pair"), "ngram-counts")
     words = counts.where("NOT pair").select("gram", "n")
     total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    frequent = words.orderBy(F.desc("n"), "gram").limit(common).toPandas().astype({"gram": "int64"}).sort_values("gram")
+    frequent = words.where(F.col("n") * common > total).toPandas().astype("int64").sort_values("gram")
     known = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), frequent["n"].to_numpy()))
     model = spark.sparkContext.broadcast(Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits),
                                                max(total, 1), max(once, 1) / (total + 1)))
