@@ -24,7 +24,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # White space with the signs after it; the split never looks beyond such a piece.
 PIECE = regex.compile(r"\s*\S+|\s+")
 # So many pieces are remembered before a process starts anew, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def byte_signs() -> dict[str, int]:
@@ -120,8 +120,10 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encoded(text: pa.Array) -> pa.Array:
-        encode = coder(definition.value).encode
-        return pa.array([encode(t or "") for t in text.to_pylist()], pa.list_(pa.int32()))
+        encode, parts = coder(definition.value).encode, [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(text), 64):
+            parts.append(pa.array([encode(t or "") for t in text[start:start + 64].to_pylist()], parts[0].type))
+        return pa.concat_arrays(parts)
 
     return docs.withColumn("ids", encoded("text"))
 
@@ -138,8 +140,8 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     def digests(text: pa.Array) -> pa.Array:
         bpe = coder(definition.value)
         rows = []
-        for start in range(0, len(text), 256):
-            for t in text[start:start + 256].to_pylist():
+        for start in range(0, len(text), 64):
+            for t in text[start:start + 64].to_pylist():
                 ids = bpe.encode(t or "")
                 rows.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
                              sha256(bpe.decode(ids).encode()).hexdigest()))
