@@ -9,6 +9,9 @@ a cut, so each process remembers the ids of pieces that it has encoded.
 from __future__ import annotations
 
 import json
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -22,9 +25,11 @@ from pyspark.sql import functions as F
 # signs with at most one space before them, then white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space with the signs after it; the split never looks beyond such a piece.
-PIECE = regex.compile(r"\s*\S+|\s+")
-# So many pieces are remembered before a process starts anew, which bounds its memory.
-REMEMBERED = 150_000
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# A process remembers so many pieces of late and as many from before, which bounds its memory.
+REMEMBERED = 200_000
+# Above any position in a word.
+SPREAD = 1 << 40
 
 
 def byte_signs() -> dict[str, int]:
@@ -47,60 +52,76 @@ class BytePairCoder:
         self.vocabulary |= {i: content.encode() for content, i in special.items()}
         ids = settings["model"]["vocab"]
         self.single = {bytes_of[token]: i for token, i in ids.items() if len(token) == 1 and token in bytes_of}
-        self.merges = {}
+        self.ranks, self.merged = {}, []
         for rank, merge in enumerate(settings["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges[ids[left], ids[right]] = rank, ids[left + right]
+            self.ranks[ids[left], ids[right]] = rank
+            self.merged.append(ids[left + right])
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
-        """Apply the merges to one word, lowest rank first, leftmost first among equals."""
+        """Apply the merges to one word, lowest rank first, leftmost first among equals.
+
+        The queue holds rank * SPREAD + position; a popped entry is stale if the
+        pair that now begins at its position has another rank.
+        """
         symbols = [self.single[byte] for byte in data]
-        size = len(symbols)
-        after, before = [*range(1, size), -1], [*range(-1, size - 1)]
-        queue = []
-        for i in range(size - 1):
-            if found := self.merges.get((symbols[i], symbols[i + 1])):
-                queue.append((found[0], i, found[1], symbols[i], symbols[i + 1]))
+        ranks = self.ranks
+        queue = [rank * SPREAD + i for i, pair in enumerate(zip(symbols, symbols[1:]))
+                 if (rank := ranks.get(pair)) is not None]
+        if not queue:
+            return symbols
         heapify(queue)
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         while queue:
-            _, i, merged, left, right = heappop(queue)
+            rank, i = divmod(heappop(queue), SPREAD)
             j = after[i]
-            if symbols[i] != left or j < 0 or symbols[j] != right:
+            if j == size or symbols[i] < 0 or ranks.get((symbols[i], symbols[j])) != rank:
                 continue
+            merged = self.merged[rank]
             symbols[i], symbols[j] = merged, -1
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for at in (before[i], i):
-                if at >= 0 and after[at] >= 0:
-                    pair = symbols[at], symbols[after[at]]
-                    if found := self.merges.get(pair):
-                        heappush(queue, (found[0], at, found[1], *pair))
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+                if (rank := ranks.get((merged, symbols[k]))) is not None:
+                    heappush(queue, rank * SPREAD + i)
+            h = before[i]
+            if h >= 0 and (rank := ranks.get((symbols[h], merged))) is not None:
+                heappush(queue, rank * SPREAD + h)
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def piece(self, text: str) -> tuple[int, ...]:
-        if (ids := self.known.get(text)) is None:
-            ids = tuple(i for word in SPLIT.findall(text) for i in self.merge(word.encode()))
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[text] = ids
+    def remember(self, text: str, ids: bytes) -> bytes:
+        if len(self.known) >= REMEMBERED:
+            self.older, self.known = self.known, {}
+        self.known[text] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        parts = self.special_split.split(text) if self.special_split else [text]
-        ids: list[int] = []
+    def word(self, text: str) -> bytes:
+        ids = self.known.get(text) or self.older.get(text)
+        return ids or self.remember(text, array("i", self.merge(text.encode())).tobytes())
+
+    def piece(self, text: str) -> bytes:
+        """The ids of a piece that is not among the latest, as 32-bit integers; those used again stay longer."""
+        if ids := self.older.get(text):
+            return self.remember(text, ids)
+        words = SPLIT.findall(text)
+        return self.word(text) if len(words) == 1 else b"".join(map(self.word, words))
+
+    def encode(self, document: str) -> array:
+        parts = self.special_split.split(document) if self.special_split else [document]
+        ids, piece = array("i"), self.piece
         for part in parts:
             if part in self.special:
                 ids.append(self.special[part])
             else:
-                for found in map(self.piece, PIECE.findall(part)):
-                    ids += found
+                ids.frombytes(b"".join([self.known.get(text) or piece(text) for text in PIECE.findall(part)]))
         return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.vocabulary.__getitem__, ids)).decode(errors="replace")
 
 
@@ -118,14 +139,16 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
 
-    @F.arrow_udf("array<int>")
-    def encoded(text: pa.Array) -> pa.Array:
-        encode, parts = coder(definition.value).encode, [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(text), 64):
-            parts.append(pa.array([encode(t or "") for t in text[start:start + 64].to_pylist()], parts[0].type))
-        return pa.concat_arrays(parts)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = coder(definition.value).encode
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                rows = batch.slice(start, 64)
+                ids = [encode(text or "") for text in rows.column("text").to_pylist()]
+                yield rows.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    return docs.withColumn("ids", encoded("text"))
+    others = docs.select(*[docs[c] for c in docs.columns if c != "ids"])
+    return others.mapInArrow(encoded, others.schema.add("ids", "array<int>"))
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -11,6 +11,7 @@ which Spark commits as a whole.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -18,7 +19,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 500_000
 REMEMBERED = 250_000
-PIECE = regex.compile(r"\s*\S+|\s+")
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 BLOCKS = ("part int, block int, start long, n long, doc_ids array<long>, lengths array<long>, "
           "ranked binary, control binary, data binary")
 
