@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 # The split of byte-level tokenizers: contractions, then runs of letters, digits or other
 # signs with at most one space before them, then white space.
@@ -148,7 +149,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 yield rows.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     others = docs.select(*[docs[c] for c in docs.columns if c != "ids"])
-    return others.mapInArrow(encoded, others.schema.add("ids", "array<int>"))
+    return others.mapInArrow(encoded, StructType([*others.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -71,7 +71,7 @@ class KneserNey:
         lower = np.full(len(singles), 1 / CLASSES)
         for order, (keys, number) in enumerate(((singles, single_counts), (pairs, pair_counts), (grams, counts)), 1):
             if order > 1:
-                lower = np.exp2(self.lookup(keys, order - 1))
+                lower = np.exp2(self.lookup(keys % CLASSES**(order - 1), order - 1))
             contexts, where = np.unique(keys // CLASSES, return_inverse=True)
             cut = self.discounts(number)[np.minimum(number, 3)]
             total = np.bincount(where, number)
