@@ -1,6 +1,7 @@
 """Run one analysis of :mod:`logtally.suite` over a data set folder.
 
     python -m logtally NAME FOLDER [--output PATH] [--master URL] [--checkpoint-dir PATH]
+    python -m logtally text_folder_task_reports TEXT_FOLDER --output PATH
     python -m logtally --list
 """
 
@@ -17,14 +18,14 @@ from logtally.session import build_session
 def analyses() -> dict:
     return {name: fn for name, fn in inspect.getmembers(suite, inspect.isfunction)
             if not name.startswith("_") and fn.__module__ == suite.__name__
-            and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]}
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"] and name != "logs_where"}
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m logtally", description=__doc__)
     parser.add_argument("name", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--output", help="write the result here as Parquet (refuses an existing path)")
+    parser.add_argument("--output", help="new path for the result as Parquet, or for the reports as text")
     parser.add_argument("--master", help="Spark master URL (default: from spark-submit or local)")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job files "
                                                  "(default: spark.checkpoint.dir of the session)")
@@ -34,15 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(known)))
         return 0
-    if args.name not in known or not args.folder:
-        parser.error(f"give an analysis name ({', '.join(sorted(known))}) and a folder")
+    if args.name not in known or not args.folder or not args.output:
+        parser.error(f"give an analysis name ({', '.join(sorted(known))}), a folder and --output")
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(f"logtally-{args.name}", master=args.master, conf=conf)
-    result = known[args.name](spark, args.folder)
-    if args.output:
-        result.write.mode("errorifexists").parquet(args.output)
+    if args.name == "text_folder_task_reports":
+        known[args.name](spark, args.folder, args.output)
     else:
-        result.show(50, truncate=False)
+        known[args.name](spark, args.folder).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -1,45 +0,0 @@
-"""Column expressions: time parsing, bucket labels, string lengths, path parts."""
-
-from logtally.functions.columns import (
-    DOTALL,
-    LAYOUT_PATTERN,
-    MS_PER_DAY,
-    MS_PER_SECOND,
-    STANDARD_LEVELS,
-    TIME_PATTERN,
-    bucket_label,
-    bucket_start_seconds,
-    code_points,
-    file_name,
-    is_data_file,
-    parse_time_param,
-    run_id_from_path,
-    second_label,
-    seconds_label,
-    time_of_day_ms,
-    time_to_ms,
-    utf8_bytes,
-    utf16_units,
-)
-
-__all__ = [
-    "DOTALL",
-    "LAYOUT_PATTERN",
-    "MS_PER_DAY",
-    "MS_PER_SECOND",
-    "STANDARD_LEVELS",
-    "TIME_PATTERN",
-    "bucket_label",
-    "bucket_start_seconds",
-    "code_points",
-    "file_name",
-    "is_data_file",
-    "parse_time_param",
-    "run_id_from_path",
-    "second_label",
-    "seconds_label",
-    "time_of_day_ms",
-    "time_to_ms",
-    "utf8_bytes",
-    "utf16_units",
-]

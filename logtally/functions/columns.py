@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed time of day: HH:mm:ss.SSS with hours 00-23 and exactly
-# three fraction digits.
-TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}$"
+# three fraction digits. Unlike "$", "\z" never matches before a final line break.
+TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
 
 # The logback layout of a line: time, [thread], level (padded with spaces),
 # an optional logger, a dash and the message. Groups: time, thread, level,
@@ -30,7 +30,7 @@ MS_PER_DAY = 86_400_000
 # The four levels that the log generator writes.
 STANDARD_LEVELS = ("DEBUG", "ERROR", "INFO", "WARN")
 
-_TIME_RE = re.compile(TIME_PATTERN, re.ASCII)
+_TIME_RE = re.compile(TIME_PATTERN.removesuffix(r"\z"), re.ASCII)
 
 
 def parse_time_param(text: str, name: str = "time") -> int:
@@ -119,6 +119,16 @@ def time_of_day_ms(ts: Column) -> Column:
             + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000).cast("long"))
 
 
+def pattern_found(text: Column, pattern: Column) -> Column:
+    """Does the row's own pattern occur in the text? Unlike ``regexp_like``, it keeps the last pattern compiled."""
+    return F.regexp_instr(text, pattern) > 0
+
+
+def start_of_minute(ts: Column) -> Column:
+    """A timestamp without zone cut to its minute, without passing through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts), F.lit(0))
+
+
 def ntz_literal(value) -> Column:
     """A timestamp-without-zone literal of a Python datetime, independent of any time zone setting."""
     return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))

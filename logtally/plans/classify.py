@@ -17,6 +17,7 @@ from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import pattern_found
 from logtally.operators.aggregates import count_if, count_rows
 from logtally.operators.runs import attach_runs
 
@@ -32,7 +33,7 @@ def labelled_messages(logs: DataFrame, runs: DataFrame) -> DataFrame:
         "path", "offset",
         F.regexp_extract_all(F.col("message"), F.lit("(?s)."), 0).alias("chars"),
         F.col("message_length").cast("double").alias("length"),
-        F.regexp_like(F.col("message"), F.col("pattern")).cast("double").alias("label"),
+        pattern_found(F.col("message"), F.col("pattern")).cast("double").alias("label"),
         (draw < 2).alias("held_out"))
 
 

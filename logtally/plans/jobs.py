@@ -9,6 +9,8 @@ of the lines. Every writer refuses an existing path.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from logtally.operators.parse import (
     TYPED_COLUMNS,
     layout_quarantine,
     malformed_reason,
+    parse_logs,
     parse_logs_layout,
     token_level,
     token_message,
@@ -32,12 +35,17 @@ from logtally.functions.columns import parse_time_param
 from logtally.plans import defaults as D
 from logtally.plans import tasks
 from logtally.plans.sql import LOGS_WITH, sql_str
-from logtally.sinks.text import read_text_lines, write_csv, write_report
+from logtally.sinks.text import read_text_lines, refuse_existing, write_csv, write_report
 from logtally.sources.counts import read_counts
 
 # Lines of a source file are numbered in chunks of this many offset bytes.
 OFFSET_CHUNK_BITS = 20
 
+LOG_TABLE_SCHEMA = ("path string, offset long, host string, time string, time_ms long, level string, message string, "
+                    "message_length long, value string, reason string, kind string")
+LAYOUT_SCHEMA = ("path string, offset long, host string, time string, time_ms long, thread string, level string, "
+                 "logger string, message string, message_length long, kind string")
+
 
 # --- typed table and quarantine -------------------------------------------------
 
@@ -56,7 +64,7 @@ def write_log_tables(lines: DataFrame, folder: str) -> None:
                          F.when(ok, token_level(value)).alias("level"),
                          F.when(ok, token_message(value)).alias("message"),
                          F.when(~ok, value).alias("value"))
-            .distinct())
+            .dropDuplicates(["path", "offset"]))
     out = rows.select("path", "offset", "host", "time", time_to_ms(F.col("time")).alias("time_ms"),
                       "level", "message", code_points(F.col("message")).alias("message_length"),
                       "value", "reason",
@@ -65,38 +73,48 @@ def write_log_tables(lines: DataFrame, folder: str) -> None:
     out.write.mode("errorifexists").partitionBy("kind").parquet(folder)
 
 
+def _read_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return spark.read.schema(LOG_TABLE_SCHEMA).parquet(folder).where(F.col("kind") == kind)
+
+
 def read_typed_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The typed table written by :func:`write_log_tables`."""
-    return spark.read.parquet(folder).where(F.col("kind") == "typed").select(*TYPED_COLUMNS)
+    return _read_kind(spark, folder, "typed").select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine written by :func:`write_log_tables`."""
-    return spark.read.parquet(folder).where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return _read_kind(spark, folder, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 # --- task reports ------------------------------------------------------------------
 
-def _summary(lines: DataFrame, hit=None, measure: bool = False) -> DataFrame:
-    """Per (reason, host-if-malformed, level-if-hit): line count and longest message; checkpointed."""
+def summary_rows(lines: DataFrame, hit=None, measure: bool = False) -> DataFrame:
+    """One short row per malformed line and per hit: reason, host if malformed, level and message length if a hit.
+
+    Only malformed lines and hits reach the exchange that removes repeated
+    deliveries, with no more than the few short fields that are counted. Lines
+    of text files have no offset: each is read once, so all count.
+    """
     value = F.col("value")
-    reason = malformed_reason(value)
-    rows = (lines.select("path", "offset", "host", reason.alias("reason"),
-                         F.when(reason.isNull(), token_time(value)).alias("time"),
-                         F.when(reason.isNull(), token_level(value)).alias("level"),
-                         F.when(reason.isNull(), token_message(value)).alias("message"))
-            .distinct()
-            .withColumn("time_ms", time_to_ms(F.col("time")))
-            .withColumn("message_length", code_points(F.col("message"))))
+    host = F.col("host") if "host" in lines.columns else F.lit(None).cast("string")
+    key = [c for c in ("path", "offset") if "offset" in lines.columns]
+    rows = lines.select(*key, host.alias("host"), malformed_reason(value).alias("reason"), token_time(value).alias("time"),
+                        token_level(value).alias("level"), token_message(value).alias("message"))
     ok = F.col("reason").isNull()
-    hit_col = ok & hit if hit is not None else ok
-    grouped = rows.groupBy(
-        "reason", F.when(~ok, F.col("host")).alias("host"),
-        F.when(hit_col, F.col("level")).alias("level"))
-    aggs = [count_rows().alias("n")]
-    if measure:
-        aggs.append(F.max(F.when(hit_col, F.col("message_length"))).cast("long").alias("max_length"))
-    return grouped.agg(*aggs).checkpoint()
+    rows = rows.withColumn("time_ms", F.when(ok, time_to_ms(F.col("time"))))
+    hit = ok if hit is None else ok & hit
+    length = F.when(ok, code_points(F.col("message"))) if measure else F.lit(None)
+    rows = rows.where(~ok | hit).select(*key, "reason", F.when(~ok, F.col("host")).alias("host"),
+                                        F.when(ok, F.col("level")).alias("level"),
+                                        length.cast("long").alias("message_length"))
+    return rows.dropDuplicates(key) if key else rows
+
+
+def _summary(lines: DataFrame, hit=None, measure: bool = False) -> DataFrame:
+    """Per (reason, host-if-malformed, level-if-hit): line count and longest message; checkpointed."""
+    return summary_rows(lines, hit, measure).groupBy("reason", "host", "level").agg(
+        count_rows().alias("n"), F.max("message_length").alias("max_length")).checkpoint()
 
 
 def _malformed(summary: DataFrame) -> DataFrame:
@@ -116,6 +134,15 @@ def report_level_counts(lines: DataFrame, output: str, malformed_output: str) ->
     return result.orderBy("level")
 
 
+def malformed_beside_level_counts(lines: DataFrame, output: str, malformed_output: str) -> DataFrame:
+    """Write task 3's report with its side report and return the latter's rows ``(host, reason, n)``."""
+    summary = _summary(lines)
+    write_report(summary.where(F.col("reason").isNull()).select("level", "n"), output, order_by=["level"])
+    malformed = _malformed(summary)
+    write_report(malformed, malformed_output, order_by=["host", "reason"])
+    return malformed
+
+
 def report_matched_level_counts(lines: DataFrame, output: str, malformed_output: str,
                                 start: str, end: str, pattern: str) -> DataFrame:
     """Task 1: matching lines per level inside the interval as one report file; returns its rows."""
@@ -154,6 +181,27 @@ def report_busiest_error_intervals(logs: DataFrame, timeline_output: str, output
     return rank_by_count(stored, "bucket").orderBy("position")
 
 
+def write_task_reports(lines: DataFrame, output: str, start: str, end: str, pattern: str,
+                       length_pattern: str) -> DataFrame:
+    """Run all four tasks on raw lines, for instance those of a text folder, and write their reports.
+
+    Below ``output``, which must not exist, each report is one text file in the
+    folder task1 to task4; task2-timeline keeps the counts per second, and
+    malformed the malformed lines per reason. Returns ``(task, line_no, line)``.
+    """
+    spark = lines.sparkSession
+    refuse_existing(spark, output)
+    report_matched_level_counts(lines, f"{output}/task1", f"{output}/malformed-task1", start, end, pattern)
+    hits = interval_condition(start, end) & pattern_condition(pattern)
+    logs = parse_logs(lines, dedup_key=["path", "offset"] if "offset" in lines.columns else None, where=hits)
+    report_busiest_error_intervals(logs, f"{output}/task2-timeline", f"{output}/task2", start, end, pattern)
+    report_level_counts(lines, f"{output}/task3", f"{output}/malformed")
+    report_longest_matched_message(lines, f"{output}/task4", f"{output}/malformed-task4", length_pattern)
+    reports = [report_lines(spark, f"{output}/{task}").select(F.lit(task).alias("task"), "line_no", "line")
+               for task in ("task1", "task2", "task3", "task4")]
+    return reduce(DataFrame.unionByName, reports).orderBy("task", "line_no")
+
+
 def timeline_tsv(logs: DataFrame, output: str, start: str, end: str, pattern: str,
                  level: str = "ERROR") -> DataFrame:
     """Store the per-second matching counts as ``bucket<TAB>n`` lines, in time order.
@@ -176,7 +224,7 @@ def write_layout_tables(lines: DataFrame, folder: str) -> None:
 
 def read_layout_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The layout rows written by :func:`write_layout_tables`."""
-    return spark.read.parquet(folder).where(F.col("kind") == "typed").select(*LAYOUT_COLUMNS)
+    return spark.read.schema(LAYOUT_SCHEMA).parquet(folder).where(F.col("kind") == "typed").select(*LAYOUT_COLUMNS)
 
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
@@ -211,7 +259,8 @@ def reshard(lines: DataFrame, output: str, max_lines: int = 1000) -> DataFrame:
         raise ValueError(f"max_lines must be at least 1, got {max_lines}")
     numbered = running_count(lines.select("path", "offset", "value"), ["path"], ["offset"],
                              [F.shiftright(F.col("offset"), OFFSET_CHUNK_BITS)], F.lit(True), "line_no")
-    shard = F.concat(F.col("path"), F.lit("#"), F.floor((F.col("line_no") - 1) / max_lines).cast("string"))
+    # A digest of the path: the path itself may be too long for a folder name.
+    shard = F.concat(F.md5("path"), F.lit("-"), F.floor((F.col("line_no") - 1) / max_lines).cast("string"))
     keyed = numbered.withColumn("shard", shard)
     (keyed.select("value", "shard").repartition("shard")
      .write.mode("errorifexists").partitionBy("shard").text(output))

@@ -18,11 +18,7 @@ from logtally.operators.aggregates import count_rows
 from logtally.operators.filters import interval_condition, pattern_condition
 from logtally.plans.quality import task_params_validation
 
-# Parameter sets tested against each line in one pass; larger tables are
-# processed in several passes of this many sets.
-SETS_PER_PASS = 256
-
-RESULT_COLUMNS = ("param_id", "task", "result_key", "result_value")
+RESULT_SCHEMA = "param_id long, task string, result_key string, result_value long"
 
 
 def _contribution(row) -> tuple[Column, Column, bool]:
@@ -63,12 +59,15 @@ def run_task_parameters(logs: DataFrame, params: DataFrame) -> DataFrame:
     sets = valid_parameter_sets(params)
     if not sets:
         return logs.sparkSession.createDataFrame(
-            [], "param_id long, task string, result_key string, result_value long")
-    parts = [_results_for(logs, sets[i:i + SETS_PER_PASS]) for i in range(0, len(sets), SETS_PER_PASS)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            [], RESULT_SCHEMA)
+    return _results_for(logs, sets)
+
+
+def rejected_parameter_sets(params: DataFrame) -> DataFrame:
+    """The parameter sets that are not run, as stored, each with the first reason that applies."""
+    checked = task_params_validation(params).where(~F.col("valid")).select("param_id", "reason")
+    return params.join(checked, "param_id").select("param_id", "task", "reason", "start_time", "end_time", "pattern",
+                                                   "level", "bucket_seconds")
 
 
 def write_task_parameter_runs(logs: DataFrame, params: DataFrame, results_folder: str,
@@ -82,4 +81,5 @@ def write_task_parameter_runs(logs: DataFrame, params: DataFrame, results_folder
 
 def read_task_parameter_runs(spark, results_folder: str) -> DataFrame:
     """Results written by :func:`write_task_parameter_runs`."""
-    return spark.read.parquet(results_folder).select(*RESULT_COLUMNS).orderBy("param_id", "result_key")
+    return spark.read.schema(RESULT_SCHEMA).parquet(results_folder).select(
+        "param_id", "task", "result_key", "result_value").orderBy("param_id", "result_key")

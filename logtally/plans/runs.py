@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import MS_PER_DAY
+from logtally.functions.columns import MS_PER_DAY, pattern_found, start_of_minute
 from logtally.operators.aggregates import count_if, count_rows
+from logtally.operators.parse import parse_logs
 from logtally.operators.runs import attach_runs, event_time, line_day, run_ms, seconds_between, with_run_id
 from logtally.operators.sequences import consecutive_pairs, running_count, with_previous
 from logtally.plans import defaults as D
@@ -88,7 +89,7 @@ def first_error_per_run(logs: DataFrame, runs: DataFrame, level: str = D.LEVEL)
             .select("run_id", "f.path", "f.offset", "f.time", "f.message").orderBy("run_id"))
 
 
-def run_catalog(lines: DataFrame, logs: DataFrame, runs: DataFrame, level: str = D.LEVEL) -> DataFrame:
+def run_catalog(lines: DataFrame, runs: DataFrame, level: str = D.LEVEL) -> DataFrame:
     """One summary row per run, including runs without lines.
 
     ``lines`` counts every distinct delivered line of the run, malformed ones
@@ -96,15 +97,15 @@ def run_catalog(lines: DataFrame, logs: DataFrame, runs: DataFrame, level: str =
     and ``last_time`` are the times of the first and last well-formed line in
     file order.
     """
-    delivered = (_known(lines.select("path", "offset").distinct())
-                 .groupBy("run_id").agg(count_rows().alias("lines")))
-    pos = F.struct("path", "offset")
-    typed = _known(logs).groupBy("run_id").agg(
-        count_rows().alias("wellformed"), count_if(F.col("level") == F.lit(level)).alias("errors"),
+    wellformed = F.col("time").isNotNull()
+    pos = F.when(wellformed, F.struct("path", "offset"))
+    counted = _known(parse_logs(lines, on_malformed="keep")).groupBy("run_id").agg(
+        count_rows().alias("lines"), count_if(wellformed).alias("wellformed"),
+        count_if(F.col("level") == F.lit(level)).alias("errors"),
         F.min_by("time", pos).alias("first_time"), F.max_by("time", pos).alias("last_time"))
     zero = F.lit(0).cast("long")
     return (runs.select("run_id", "host", "started_at")
-            .join(delivered, "run_id", "left").join(typed, "run_id", "left")
+            .join(counted, "run_id", "left")
             .select("run_id", "host", "started_at", F.coalesce("lines", zero).alias("lines"),
                     F.coalesce("wellformed", zero).alias("wellformed"),
                     F.coalesce("errors", zero).alias("errors"), "first_time", "last_time")
@@ -132,7 +133,7 @@ def injected_pattern_share(logs: DataFrame, runs: DataFrame) -> DataFrame:
     rows = attach_runs(logs.select("path", "message"), settings, ["pattern"])
     agg = rows.groupBy("run_id").agg(
         count_rows().alias("lines"),
-        count_if(F.regexp_like(F.col("message"), F.col("pattern"))).alias("matched"))
+        count_if(pattern_found(F.col("message"), F.col("pattern"))).alias("matched"))
     return (agg.join(settings, "run_id")
             .select("run_id", "pattern", "frequency", "lines", "matched",
                     (F.col("matched") / F.col("lines")).alias("share"))
@@ -156,7 +157,7 @@ def run_message_length_check(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: messages without an injected instance, and those outside the configured length range."""
     rows = attach_runs(logs.select("path", "message", "message_length"), runs,
                        ["pattern", "min_string", "max_string"])
-    checked = F.col("pattern").isNull() | ~F.regexp_like(F.col("message"), F.col("pattern"))
+    checked = F.col("pattern").isNull() | ~pattern_found(F.col("message"), F.col("pattern"))
     outside = (F.col("message_length") < F.col("min_string")) | (F.col("message_length") > F.col("max_string"))
     return (rows.groupBy("run_id").agg(count_if(checked).alias("checked"),
                                        count_if(checked & outside).alias("out_of_range"))
@@ -243,7 +244,7 @@ def error_spike_detection(logs: DataFrame, runs: DataFrame, level: str = D.LEVEL
     standard deviation are taken over them (minutes without errors count 0).
     """
     rows = attach_runs(logs.select("path", "host", "time_ms", "level"), runs)
-    minute = F.date_trunc("minute", event_time(F.col("time_ms"), F.col("started_at"))).alias("minute")
+    minute = start_of_minute(event_time(F.col("time_ms"), F.col("started_at"))).alias("minute")
     per_minute = rows.groupBy("host", minute).agg(count_if(F.col("level") == F.lit(level)).alias("errors"))
     stats = per_minute.groupBy("host").agg(F.avg("errors").alias("mean"),
                                            F.stddev_pop("errors").alias("sd"))

@@ -16,12 +16,14 @@ from pyspark.sql import SparkSession
 # partitions and splits skewed ones at run time; time zone pinned to UTC so
 # that timestamps without a zone convert the same everywhere; streaming state
 # (one entry per deduplicated line) kept in RocksDB on local disk rather than
-# in the executor heap.
+# in the executor heap; session windows merged before the shuffle, so that a
+# host with very many lines costs its task few rows.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",

@@ -18,6 +18,13 @@ def _as_text(df: DataFrame, sep: str) -> Column:
     return F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if the path exists, on whatever storage it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        raise FileExistsError(path)
+
+
 def write_report(df: DataFrame, path: str, sep: str = ", ", single_file: bool = True,
                  order_by: Sequence[str | Column] | None = None) -> None:
     """Write rows as ``key<sep>value`` lines: no header, no quoting, no escaping.

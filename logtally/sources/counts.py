@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SPLIT = r"^([^ \t,]*)[ \t,]+(.*)$"
+_SPLIT = r"(?s)^([^ \t,]*)[ \t,]+(.*)\z"
 
 
 def _trimmed(value: Column) -> Column:
-    return F.regexp_replace(value, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(value, r"^[ \t]+|[ \t]+\z", "")
 
 
 def count_key(value: Column) -> Column:
@@ -26,7 +26,7 @@ def count_key(value: Column) -> Column:
 def count_value(value: Column) -> Column:
     """The count of a stored line, NULL when it does not parse."""
     text = F.regexp_extract(_trimmed(value), _SPLIT, 2)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
 
 
 def _parsed(value: Column) -> Column:

@@ -13,10 +13,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's text source splits large files, packs small ones into one task and
     skips files whose names start with ``_`` or a dot (markers, checksums).
-    Lines keep trailing spaces, tabs and carriage returns except a final
-    ``\\r\\n`` or ``\\n``.
+    Only a line feed ends a line, so trailing spaces, tabs and carriage returns
+    stay. Folders are read with all folders below them.
     """
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
 
 
@@ -30,7 +30,7 @@ def scan_log_lines(lines: DataFrame, root: str) -> DataFrame:
         raise ValueError(f"root must end with '/', got {root!r}")
     return (lines.where(F.col("path").startswith(root) & is_data_file(F.col("path")))
             .select("path", "offset", "value")
-            .distinct())
+            .dropDuplicates(["path", "offset"]))
 
 
 # Reference SQL (DuckDB) of scan_log_lines over the whole log root.

@@ -1,25 +1,27 @@
 """Exactly-once file output for streaming queries.
 
 ``foreachBatch`` may run a micro-batch again after a failure. Each run of
-epoch ``e`` writes under ``epoch=<e>/attempt=<id>`` of a fresh attempt id, and
-a folder only shows data files once Spark's job commit has moved them there,
-so every visible attempt is complete. Readers take one attempt per epoch
-(the least id): a replayed epoch is never read twice.
+epoch ``e`` writes its rows under ``rows/epoch=<e>/attempt=<id>`` and, as its
+last step, one commit row. Readers take the rows of one committed attempt per
+epoch (the least id): an unfinished attempt is never read, a replayed epoch
+never twice.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as a new attempt of ``epoch_id``."""
-    df.write.mode("errorifexists").parquet(f"{folder}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}")
+    attempt = f"epoch={epoch_id}/attempt=a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/rows/{attempt}")
+    df.sparkSession.range(1).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/commits/{attempt}")
 
 
 def epoch_writer(folder: str) -> Callable[[DataFrame, int], None]:
@@ -31,10 +33,11 @@ def epoch_writer(folder: str) -> Callable[[DataFrame, int], None]:
 
 def _attempts(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        data = spark.read.parquet(folder)
+        commits = spark.read.parquet(f"{folder}/commits")
     except AnalysisException:
         return None
-    first = data.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(f"{folder}/rows")
+    first = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     return data.join(first, ["epoch", "attempt"], "left_semi")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.functions.columns import code_points, is_data_file, ntz_literal, second_label, time_to_ms
+from logtally.functions.columns import code_points, is_data_file, ntz_literal, second_label, start_of_minute, time_to_ms
 from logtally.operators.aggregates import count_rows
 from logtally.operators.filters import interval_matches
 from logtally.operators.ordering import rank_by_count
@@ -125,8 +125,7 @@ def start_typed_ingest(lines: DataFrame, checkpoint: str, output: str,
                     F.when(F.col("reason").isNull(), "typed").otherwise("quarantine").alias("kind")))
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        (batch.write.mode("errorifexists").partitionBy("kind")
-         .parquet(f"{output}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}"))
+        write_epoch(batch, output, epoch_id, partition_by=["kind"])
     return _start(rows, "append", append, checkpoint, trigger)
 
 
@@ -142,23 +141,22 @@ def quarantine_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- shard files as they are listed --------------------------------------------------------
 
-def start_shard_file_ingest(listing: DataFrame, lines: DataFrame, checkpoint: str, output: str,
+def start_shard_file_ingest(listing: DataFrame, lines: Callable[[], DataFrame], checkpoint: str, output: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Load every newly listed data file once: its lines, parsed, and a record of the file.
 
-    ``listing`` is the folder listing as a stream; ``lines`` the delivered
-    lines (a static table). A file listed again is not reloaded.
+    ``listing`` is the folder listing as a stream; ``lines`` opens the table of
+    delivered lines, afresh for each micro-batch, so that lines delivered since
+    the start are seen. A file listed again is not reloaded.
     """
     files = (listing.where(is_data_file(F.col("path"))).select("path", "modified_at")
              .dropDuplicates(["path"]))
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        attempt = f"a{uuid.uuid4().hex}"
         batch.persist()
         try:
-            batch.write.mode("errorifexists").parquet(f"{output}/loaded/epoch={epoch_id}/attempt={attempt}")
-            typed = parse_logs(lines.join(batch.select("path"), "path", "left_semi"))
-            typed.write.mode("errorifexists").parquet(f"{output}/typed/epoch={epoch_id}/attempt={attempt}")
+            write_epoch(batch, f"{output}/loaded", epoch_id)
+            write_epoch(parse_logs(lines().join(batch.select("path"), "path", "left_semi")), f"{output}/typed", epoch_id)
         finally:
             batch.unpersist()
     return _start(files, "append", load, checkpoint, trigger)
@@ -261,9 +259,9 @@ def start_ingest_minute_counts(lines: DataFrame, checkpoint: str, state: str,
             f"{state}/firsts/{where}")
         moved = spark.read.parquet(f"{state}/firsts/{where}").join(
             changed.select("path", "offset", "pt", "plevel"), ["path", "offset"])
-        plus = moved.select(F.date_trunc("minute", "t").alias("window_start"), "level", F.lit(1).alias("n"))
+        plus = moved.select(start_of_minute(F.col("t")).alias("window_start"), "level", F.lit(1).alias("n"))
         minus = (moved.where(F.col("pt").isNotNull())
-                 .select(F.date_trunc("minute", "pt").alias("window_start"), F.col("plevel").alias("level"),
+                 .select(start_of_minute(F.col("pt")).alias("window_start"), F.col("plevel").alias("level"),
                          F.lit(-1).alias("n")))
         counts = committed(spark, state, "counts", latest_only=True)
         parts = plus.unionByName(minus)

@@ -32,6 +32,7 @@ from logtally.plans import defaults as D
 from logtally.session import new_work_folder
 from logtally.streaming import queries as streaming
 from logtally.sources import lines as sources_lines
+from logtally.sources.lines import read_lines
 from logtally.sources.tables import read_log_lines, read_table
 
 
@@ -59,6 +60,23 @@ def level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.report_level_counts(read_log_lines(spark, folder), f"{work}/report", f"{work}/malformed")
 
 
+def text_folder_task_reports(spark: SparkSession, folder: str, output: str, start: str = "00:00:00.000",
+                             end: str = "23:59:59.999", pattern: str = ".*[a-c].*",
+                             length_pattern: str = ".*[i].*") -> DataFrame:
+    """All four tasks over a folder of text logs, their reports written below ``output``; returns the report lines."""
+    return jobs.write_task_reports(read_lines(spark, folder), output, start, end, pattern, length_pattern)
+
+
+def level_counts_side_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines per host and reason, read back from the report beside the level counts."""
+    work = new_work_folder(spark, "level-counts")
+    return jobs.malformed_beside_level_counts(read_log_lines(spark, folder), f"{work}/report", f"{work}/malformed")
+
+
+def run_task_parameters_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return params.rejected_parameter_sets(read_table(spark, folder, "task_params"))
+
+
 def matched_level_counts(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
                          pattern: str = D.PATTERN) -> DataFrame:
     """Task 1 as a job: one ordered report file and a malformed-line side report; returns the rows."""
@@ -145,8 +163,7 @@ def first_error_per_run(spark: SparkSession, folder: str, level: str = D.LEVEL)
 
 def run_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The run catalog, written as a table and read back."""
-    lines = read_log_lines(spark, folder)
-    catalog = runs.run_catalog(lines, parse_logs(lines), _runs(spark, folder))
+    catalog = runs.run_catalog(read_log_lines(spark, folder), _runs(spark, folder))
     return jobs.write_table(catalog, new_work_folder(spark, "run-catalog")).orderBy("run_id")
 
 
@@ -460,9 +477,8 @@ def streaming_typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_shard_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     listing = streaming.stream_table(spark, folder, "shard_files")
-    lines = read_log_lines(spark, folder)
     _, out = _stream_run(spark, "stream-shards", lambda ck, out: streaming.start_shard_file_ingest(
-        listing, lines, ck, out))
+        listing, lambda: read_log_lines(spark, folder), ck, out))
     return streaming.shard_file_ingest_result(spark, out)
 
 

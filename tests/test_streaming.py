@@ -111,7 +111,7 @@ def test_shard_file_ingest_loads_listed_files_once(spark, scratch, small_lines):
         spark.createDataFrame([row], "path string, host string, run_id long, modified_at timestamp_ntz").write.mode(
             "append").parquet(table)
     stream = sq.stream_table(spark, f"{scratch}/data", "shard_files", max_files_per_trigger=1)
-    run(sq.start_shard_file_ingest(stream, small_lines, f"{scratch}/ck", f"{scratch}/out"))
+    run(sq.start_shard_file_ingest(stream, lambda: small_lines, f"{scratch}/ck", f"{scratch}/out"))
     got = sq.shard_file_ingest_result(spark, f"{scratch}/out")
     assert got.count() == 6
     assert got.where(F.col("path").endswith("/xab")).count() == 0
