@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 500_000
-REMEMBERED = 250_000
+REMEMBERED = 800_000
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 BLOCKS = ("part int, block int, start long, n long, doc_ids array<long>, lengths array<long>, "
           "ranked binary, control binary, data binary")
