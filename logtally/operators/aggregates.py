@@ -28,31 +28,26 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(count_rows().alias(name))
 
 
-def count_by_level(logs: DataFrame) -> DataFrame:
-    """Lines per level: ``(level, n)``."""
-    return count_by(logs, "level")
-
-
-def count_by_bucket(logs: DataFrame) -> DataFrame:
-    """Lines per bucket label: ``(bucket, n)``."""
-    return count_by(logs, "bucket")
-
-
 def max_length_by_level(logs: DataFrame, length: str = "message_length") -> DataFrame:
     """Greatest message length per level: ``(level, max_length)``."""
     return logs.groupBy("level").agg(F.max(length).cast("long").alias("max_length"))
 
 
-def with_bucket(logs: DataFrame, bucket_seconds: int = 1) -> DataFrame:
-    """Adds ``bucket``, the ``HH:mm:ss`` start of the line's bucket of ``bucket_seconds``.
+def bucket_start(bucket_seconds: int = 1) -> Column:
+    """The ``HH:mm:ss`` start of the line's bucket of ``bucket_seconds``.
 
     With one-second buckets this is the time with its milliseconds cut off.
     """
     if bucket_seconds < 1:
         raise ValueError(f"bucket_seconds must be at least 1, got {bucket_seconds}")
     if bucket_seconds == 1:
-        return logs.withColumn("bucket", second_label(F.col("time")))
-    return logs.withColumn("bucket", bucket_label(F.col("time_ms"), bucket_seconds))
+        return second_label(F.col("time"))
+    return bucket_label(F.col("time_ms"), bucket_seconds)
+
+
+def with_bucket(logs: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Adds ``bucket``, the start of the line's bucket."""
+    return logs.withColumn("bucket", bucket_start(bucket_seconds))
 
 
 def with_message_length(logs: DataFrame, units: str = "code_points") -> DataFrame:

@@ -36,11 +36,6 @@ def pattern_condition(pattern: str, column: str = "message") -> Column:
     return F.col(column).rlike(pattern)
 
 
-def within_interval(logs: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows whose time of day lies strictly between ``start`` and ``end``."""
-    return logs.where(interval_condition(start, end))
-
-
 def outside_interval(logs: DataFrame, start: str, end: str) -> DataFrame:
     """Rows whose time of day lies before ``start`` or after ``end``."""
     return logs.where(outside_condition(start, end))
@@ -51,11 +46,6 @@ def matching(logs: DataFrame, pattern: str, column: str = "message") -> DataFram
     return logs.where(pattern_condition(pattern, column))
 
 
-def with_level(logs: DataFrame, level: str = "ERROR") -> DataFrame:
-    """Rows of one level, compared exactly (``error`` is not ``ERROR``)."""
-    return logs.where(F.col("level") == F.lit(level))
-
-
 def interval_match_condition(start: str, end: str, pattern: str, level: str | None = None) -> Column:
     """Inside the interval, of ``level`` when given, and matching ``pattern`` (cheap tests first)."""
     cond = interval_condition(start, end)

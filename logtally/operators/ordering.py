@@ -23,11 +23,6 @@ def count_order(key: str | Sequence[str], count: str = "n") -> list[Column]:
     return [F.col(count).desc(), *[F.col(k).asc() for k in keys]]
 
 
-def sort_by_count(df: DataFrame, key: str | Sequence[str], count: str = "n") -> DataFrame:
-    """All rows, busiest first; tied rows are all kept, in key order."""
-    return df.orderBy(*count_order(key, count))
-
-
 def rank_by_count(df: DataFrame, key: str | Sequence[str], count: str = "n",
                   name: str = "position", by: Sequence[str] = ()) -> DataFrame:
     """Adds the 1-based place of each row in the busiest-first order, per ``by`` group.

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import bucket_label, parse_time_param, second_label, seconds_label
-from logtally.operators.aggregates import count_if, count_rows
+from logtally.functions.columns import parse_time_param, second_label, seconds_label
+from logtally.operators.aggregates import bucket_start, count_if, count_rows
 from logtally.operators.filters import interval_matches
 from logtally.operators.ordering import count_order, top_k, top_k_per_group
 from logtally.plans import defaults as D
@@ -48,8 +48,7 @@ def message_length_histogram(logs: DataFrame, bin_width: int = 10) -> DataFrame:
 
 def level_pivot_by_second(logs: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     """One row per bucket with a count column per standard level and ``other`` for the rest."""
-    bucket = (second_label(F.col("time")) if bucket_seconds == 1
-              else bucket_label(F.col("time_ms"), bucket_seconds)).alias("bucket")
+    bucket = bucket_start(bucket_seconds).alias("bucket")
     lvl = F.col("level")
     return (logs.groupBy(bucket).agg(
         count_if(lvl == "DEBUG").alias("debug"), count_if(lvl == "ERROR").alias("error"),

@@ -270,12 +270,6 @@ def reshard(lines: DataFrame, output: str, max_lines: int = 1000) -> DataFrame:
     return keyed.join(files, "shard").select("path", "offset", "value", "file")
 
 
-def shard_sizes(resharded: DataFrame) -> DataFrame:
-    """Lines per written shard file: ``(file, n)``."""
-    return resharded.groupBy("file").agg(count_rows().alias("n"))
-
-
-
 # Reference SQL (DuckDB) of the delivered files, as numbered lines.
 _LO = parse_time_param(D.START)
 _HI = parse_time_param(D.END)

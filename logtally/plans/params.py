@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import bucket_label, second_label
-from logtally.operators.aggregates import count_rows
+from logtally.operators.aggregates import bucket_start, count_rows
 from logtally.operators.filters import interval_condition, pattern_condition
 from logtally.plans.quality import task_params_validation
 
@@ -31,9 +30,7 @@ def _contribution(row) -> tuple[Column, Column, bool]:
     cond = interval_condition(row["start_time"], row["end_time"]) & pattern_condition(row["pattern"])
     if task == "task1":
         return cond, F.col("level"), False
-    width = int(row["bucket_seconds"])
-    key = second_label(F.col("time")) if width == 1 else bucket_label(F.col("time_ms"), width)
-    return cond & (F.col("level") == F.lit(row["level"])), key, False
+    return cond & (F.col("level") == F.lit(row["level"])), bucket_start(int(row["bucket_seconds"])), False
 
 
 def _results_for(logs: DataFrame, sets: list) -> DataFrame:

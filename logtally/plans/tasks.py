@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import bucket_label, parse_time_param, second_label
-from logtally.operators.aggregates import count_by, count_if, count_rows, max_length_by_level
+from logtally.functions.columns import parse_time_param
+from logtally.operators.aggregates import bucket_start, count_by, count_if, count_rows, max_length_by_level
 from logtally.operators.filters import (
     interval_condition,
     interval_matches,
@@ -28,14 +28,6 @@ from logtally.plans import defaults as D
 from logtally.plans.sql import LOGS_WITH, bucket_sql, sql_str
 
 
-def _bucket(bucket_seconds: int):
-    if bucket_seconds < 1:
-        raise ValueError(f"bucket_seconds must be at least 1, got {bucket_seconds}")
-    if bucket_seconds == 1:
-        return second_label(F.col("time"))
-    return bucket_label(F.col("time_ms"), bucket_seconds)
-
-
 def level_counts(logs: DataFrame) -> DataFrame:
     """Lines per level over the whole log, by level: ``(level, n)``."""
     return sort_by_key(count_by(logs, "level"), "level")
@@ -49,7 +41,7 @@ def matched_level_counts(logs: DataFrame, start: str, end: str, pattern: str) ->
 def error_timeline(logs: DataFrame, start: str, end: str, pattern: str, level: str = "ERROR",
                    bucket_seconds: int = 1) -> DataFrame:
     """Matching lines of ``level`` per time bucket inside the interval, in time order: ``(bucket, n)``."""
-    rows = interval_matches(logs, start, end, pattern, level).select(_bucket(bucket_seconds).alias("bucket"))
+    rows = interval_matches(logs, start, end, pattern, level).select(bucket_start(bucket_seconds).alias("bucket"))
     return sort_by_key(count_by(rows, "bucket"), "bucket")
 
 
@@ -75,7 +67,7 @@ def level_counts_by_interval(logs: DataFrame, start: str, end: str, pattern: str
                              bucket_seconds: int) -> DataFrame:
     """The filtered per-level counts broken down by time bucket: ``(bucket, level, n)``."""
     rows = interval_matches(logs, start, end, pattern).select(
-        _bucket(bucket_seconds).alias("bucket"), "level")
+        bucket_start(bucket_seconds).alias("bucket"), "level")
     return sort_by_key(count_by(rows, "bucket", "level"), "bucket", "level")
 
 

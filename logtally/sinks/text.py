@@ -65,14 +65,6 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] | None
      .write.mode("errorifexists").text(path))
 
 
-def write_shards(lines: DataFrame, path: str, max_lines: int = 1000) -> None:
-    """Write lines as text files of at most ``max_lines`` lines each."""
-    if max_lines < 1:
-        raise ValueError(f"max_lines must be at least 1, got {max_lines}")
-    (lines.select("value").write.mode("errorifexists")
-     .option("maxRecordsPerFile", max_lines).text(path))
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of small text files with their place: ``(file, line_no, line)``.
 
