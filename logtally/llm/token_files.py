@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 500_000
 REMEMBERED = 800_000
+# Pieces encoded in one call, which bounds what the call holds.
+JOINED = 10_000
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 BLOCKS = ("part int, block int, start long, n long, doc_ids array<long>, lengths array<long>, "
           "ranked binary, control binary, data binary")
@@ -57,21 +59,40 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer that remembers pieces (white space and the signs after it), across which nothing merges."""
+    """A byte-level tokenizer that remembers pieces (white space and the signs after it), across which nothing merges."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = {i: token.content.encode() for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        #: How many bytes of text each id stands for; a byte-level vocabulary has one sign a byte.
+        self.sizes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+        for token, i in [*vocabulary.items(), *((content, i) for i, content in added.items())]:
+            self.sizes[i] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces that begin with a blank and end with a sign as one text, and cut its ids at their borders."""
+        found = self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        cuts = [0, *((np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * ids.itemsize).tolist()]
+        data = ids.tobytes()
+        self.known.update(zip(pieces, [data[start:end] for start, end in pairwise(cuts)], strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        joined, single = [], []
+        for piece in set(chain.from_iterable(pieces)).difference(self.known):
+            (joined if piece[0] == " " and not piece[-1].isspace() else single).append(piece)
+        for start in range(0, len(joined), JOINED):
+            self.learn(joined[start:start + JOINED])
+        for piece, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in pieces]
 
