@@ -48,28 +48,18 @@ def consecutive_pairs(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return inner.unionByName(border)
 
 
-def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                  chunk: Sequence[Column], cols: Sequence[str]) -> DataFrame:
-    """Every row plus ``prev_<c>``: the values of the previous row in ``order`` within its group.
+def join_close_spans(spans: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
+    """Merges the spans ``(start, end, n)`` of a group that begin at most ``gap`` after the one before ends.
 
-    The first row of a group gets NULLs. Only the first row of each chunk is
-    joined with the chunk summaries, so the join is as small as the chunks.
+    The spans of a group must not overlap. Applied per chunk first and per
+    group afterwards, the second pass sees only the merged spans.
     """
-    d, kcols = _chunked(df, chunk)
-    w = Window.partitionBy(*by, *kcols).orderBy(*order)
-    ranked = d.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
-                      F.row_number().over(w).alias("_rn"))
-    key = F.struct(*[F.col(o) for o in order])
-    vals = F.struct(*[F.col(c) for c in cols])
-    wc = Window.partitionBy(*by).orderBy(*kcols)
-    prev_last = (d.groupBy(*by, *kcols).agg(F.max_by(vals, key).alias("_last"))
-                 .select(*by, *kcols, F.lag("_last").over(wc).alias("_prev")))
-    rest = ranked.where(F.col("_rn") > 1)
-    firsts = (ranked.where(F.col("_rn") == 1).drop(*[f"prev_{c}" for c in cols])
-              .join(prev_last, [*by, *kcols], "left")
-              .select("*", *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols])
-              .drop("_prev"))
-    return rest.unionByName(firsts).drop("_rn", *kcols)
+    w = Window.partitionBy(*by).orderBy("start", "end")
+    apart = F.when(F.col("start") - F.lag("end").over(w) > F.lit(gap), 1).otherwise(0)
+    numbered = spans.withColumn("_apart", apart).withColumn(
+        "_span", F.sum("_apart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy(*by, "_span").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                               F.sum("n").alias("n")).drop("_span"))
 
 
 def running_count(df: DataFrame, by: Sequence[str], order: Sequence[str],

@@ -7,21 +7,29 @@ Readers take only committed attempts, so a run that stops midway leaves
 files nobody reads, and the next run redoes its work from the last commit:
 nothing is lost or counted twice. Without a table format offering MERGE,
 the merge is an anti-join plus union written as the next version.
+
+The keys of counted lines are stored in one folder per generator run, and a
+batch reads only the folders of the runs it has lines of.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from logtally.functions.columns import ntz_literal
+from logtally.functions.columns import ntz_literal, run_id_from_path
 from logtally.operators.aggregates import count_rows
 from logtally.operators.parse import parse_logs
 from logtally.plans.sql import LOGS_WITH
 
+# Stands for the run of lines whose path names none.
+NO_RUN = -1
+# At 8 bytes each, so many run ids fit any executor.
+BROADCAST_RUNS = 1_000_000
+
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -62,6 +70,33 @@ def _next(spark: SparkSession, state: str) -> tuple[int, str, object]:
     return version, f"a{uuid.uuid4().hex}", None if last is None else last["cutoff"]
 
 
+def of_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of ``stored``, a table with one folder per ``run``, that belong to the given runs.
+
+    Only those runs' folders are read, unless the runs are too many to broadcast.
+    """
+    # Spark prunes folders at run time only by a side that has a comparison; this one holds for every run.
+    wanted = runs.where(F.col("run") >= NO_RUN).distinct()
+    if wanted.count() <= BROADCAST_RUNS:
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, "run", "left_semi")
+
+
+def _run() -> Column:
+    return F.coalesce(run_id_from_path(F.col("path")), F.lit(NO_RUN)).alias("run")
+
+
+def _write_lines(lines: DataFrame, path: str) -> None:
+    """Store line keys by run; the files of a large run are split."""
+    lines.select("*", _run()).hint("rebalance", "run").write.mode("errorifexists").partitionBy("run").parquet(path)
+
+
+def counted_lines(spark: SparkSession, state: str, batch: DataFrame) -> DataFrame | None:
+    """Lines counted earlier of the runs that ``batch`` has lines of; other runs' folders aren't read."""
+    known = committed(spark, state, "lines")
+    return None if known is None else of_runs(known, batch.select(_run())).drop("run")
+
+
 def incremental_level_counts_run(lines: DataFrame, state: str, cutoff) -> None:
     """Count the well-formed lines delivered after the last committed cut-off and up to ``cutoff``.
 
@@ -75,12 +110,12 @@ def incremental_level_counts_run(lines: DataFrame, state: str, cutoff) -> None:
     if previous is not None:
         new = new.where(F.col("ingested_at") > ntz_literal(previous))
     fresh = parse_logs(new).select("path", "offset", "level")
-    counted = committed(spark, state, "lines")
+    counted = counted_lines(spark, state, new)
     if counted is not None:
         fresh = fresh.join(counted.select("path", "offset"), ["path", "offset"], "left_anti")
     where = f"version={version}/attempt={attempt}"
-    fresh.write.mode("errorifexists").parquet(f"{state}/lines/{where}")
-    added = (spark.read.parquet(f"{state}/lines/{where}").groupBy("level")
+    _write_lines(fresh, f"{state}/lines/{where}")
+    added = (spark.read.schema(fresh.schema).parquet(f"{state}/lines/{where}").groupBy("level")
              .agg(count_rows().alias("n")))
     totals = committed(spark, state, "totals", latest_only=True)
     merged = added if totals is None else totals.unionByName(added)
@@ -108,12 +143,12 @@ def level_summary_upsert_batch(batch: DataFrame, state: str) -> None:
     version, attempt, _ = _next(spark, state)
     where = f"version={version}/attempt={attempt}"
     parsed = parse_logs(batch).select("path", "offset", "host", "level")
-    known = committed(spark, state, "lines")
+    known = counted_lines(spark, state, batch)
     fresh = parsed if known is None else parsed.join(known.select("path", "offset"), ["path", "offset"],
                                                      "left_anti")
-    fresh.write.mode("errorifexists").parquet(f"{state}/lines/{where}")
+    _write_lines(fresh, f"{state}/lines/{where}")
     touched = parsed.select("path").distinct()
-    lines_now = spark.read.parquet(f"{state}/lines/{where}")
+    lines_now = spark.read.schema(parsed.schema).parquet(f"{state}/lines/{where}").drop("run")
     if known is not None:
         lines_now = lines_now.unionByName(known.join(touched, "path", "left_semi"))
     recomputed = (lines_now.join(touched, "path", "left_semi")

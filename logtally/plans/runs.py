@@ -21,7 +21,7 @@ from logtally.functions.columns import MS_PER_DAY, pattern_found, start_of_minut
 from logtally.operators.aggregates import count_if, count_rows
 from logtally.operators.parse import parse_logs
 from logtally.operators.runs import attach_runs, event_time, line_day, run_ms, seconds_between, with_run_id
-from logtally.operators.sequences import consecutive_pairs, running_count, with_previous
+from logtally.operators.sequences import consecutive_pairs, join_close_spans
 from logtally.plans import defaults as D
 from logtally.plans.sql import LOGS_WITH, RUNS_CTE, sql_str
 
@@ -198,17 +198,12 @@ def error_bursts(logs: DataFrame, runs: DataFrame, gap_ms: int = D.GAP_MS,
     One row per burst of at least ``min_size`` lines: ``(run_id, start_ms, end_ms, n)``.
     """
     rows = _run_clock(logs.where(F.col("level") == F.lit(level)), runs, ())
-    order = ["run_ms", "path", "offset"]
-    chunk = [F.floor(F.col("run_ms") / 1000)]
-    flagged = with_previous(rows, ["run_id"], order, chunk, ["run_ms"])
-    starts = F.col("prev_run_ms").isNull() | (F.col("run_ms") - F.col("prev_run_ms") > F.lit(gap_ms))
-    numbered = running_count(flagged, ["run_id"], order, chunk, starts, "burst")
-    bursts = numbered.groupBy("run_id", "burst").agg(F.min("run_ms").alias("start_ms"),
-                                                     F.max("run_ms").alias("end_ms"),
-                                                     count_rows().alias("n"))
+    lines = rows.select("run_id", F.floor(F.col("run_ms") / 1000).alias("second"), F.col("run_ms").alias("start"),
+                        F.col("run_ms").alias("end"), F.lit(1).alias("n"))
+    bursts = join_close_spans(join_close_spans(lines, ["run_id", "second"], gap_ms), ["run_id"], gap_ms)
     return (bursts.where(F.col("n") >= F.lit(min_size))
-            .select("run_id", F.col("start_ms").cast("long").alias("start_ms"),
-                    F.col("end_ms").cast("long").alias("end_ms"), "n")
+            .select("run_id", F.col("start").cast("long").alias("start_ms"),
+                    F.col("end").cast("long").alias("end_ms"), "n")
             .orderBy("run_id", "start_ms"))
 
 

@@ -27,8 +27,8 @@ from logtally.operators.aggregates import count_rows
 from logtally.operators.filters import interval_matches
 from logtally.operators.ordering import rank_by_count
 from logtally.operators.parse import LINE_KEY, malformed_reason, parse_logs, token_level, token_message, token_time
-from logtally.operators.runs import attach_runs, event_time, run_ms
-from logtally.plans.incremental import commit, committed, last_commit
+from logtally.operators.runs import attach_runs, event_time, run_ms, with_run_id
+from logtally.plans.incremental import commit, committed, last_commit, of_runs
 from logtally.plans import defaults as D
 from logtally.plans.sql import LOGS_WITH, RUNS_CTE
 from logtally.sources.tables import table_path
@@ -282,31 +282,49 @@ def ingest_minute_counts_result(spark: SparkSession, state: str) -> DataFrame:
 
 # --- alerts once per run second ----------------------------------------------------------------
 
-def start_error_alerts(lines: DataFrame, runs: DataFrame, checkpoint: str, output: str,
+ALERT_SCHEMA = "kind string, run long, run_id long, time_ms long, second long, n long"
+
+
+def start_error_alerts(lines: DataFrame, runs: Callable[[], DataFrame], checkpoint: str, output: str,
                        threshold: int = 100, level: str = "ERROR",
                        trigger: dict | None = None) -> StreamingQuery:
     """One alert per (run, second since run start) whose ``level`` lines reach ``threshold``.
 
-    Counts are kept in streaming state; each micro-batch compares the updated
-    counts with the alerts of earlier epochs, so an alert is never repeated.
+    ``runs`` opens the table of run settings, afresh for each micro-batch. An
+    epoch stores, in one commit, its counts per run and millisecond, the runs
+    first listed since the epoch before, and its new alerts. Counts are kept in
+    one folder per run, and only those of runs with new lines or new settings
+    are read again; so lines that arrive before their run is listed count too.
     """
-    errors = parse_logs(lines, where=F.col("level") == F.lit(level))
-    rows = attach_runs(errors.select("path", "time_ms"), runs)
-    second = F.floor(run_ms(F.col("time_ms"), F.col("started_at")) / 1000).cast("long").alias("second")
-    counts = rows.groupBy("run_id", second).agg(count_rows().alias("n"))
+    errors = with_run_id(parse_logs(lines, where=F.col("level") == F.lit(level)).select("path", "offset", "time_ms"))
 
     def alert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        hot = batch.where(F.col("n") >= F.lit(threshold)).select("run_id", "second")
-        earlier = read_epochs(spark, output, "run_id long, second long", with_epoch=True)
-        earlier = earlier.where(F.col("epoch") < F.lit(epoch_id))
-        write_epoch(hot.join(earlier.select("run_id", "second"), ["run_id", "second"], "left_anti"),
-                    output, epoch_id)
-    return _start(counts, "update", alert, checkpoint, trigger)
+        earlier = read_epochs(spark, output, ALERT_SCHEMA, with_epoch=True).where(F.col("epoch") < F.lit(epoch_id))
+        settings = runs().select("run_id", "started_at")
+        listed = settings.select("run_id").join(earlier.where("kind = 'run'"), "run_id", "left_anti")
+        batch.persist()
+        try:
+            counts = batch.groupBy("run_id", "time_ms").agg(count_rows().alias("n"))
+            touched = batch.select("run_id").union(listed).withColumnRenamed("run_id", "run")
+            past = of_runs(earlier.where("kind = 'count'"), touched).select("run_id", "time_ms", "n")
+            second = F.floor(run_ms(F.col("time_ms"), F.col("started_at")) / 1000).cast("long").alias("second")
+            hot = (counts.unionByName(past).join(settings, "run_id").groupBy("run_id", second)
+                   .agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(threshold)))
+            alerts = hot.join(earlier.where("kind = 'alert'"), ["run_id", "second"], "left_anti")
+            parts = [counts.select(F.lit("count").alias("kind"), F.col("run_id").alias("run"), "*"),
+                     listed.select(F.lit("run").alias("kind"), "run_id"),
+                     alerts.select(F.lit("alert").alias("kind"), "run_id", "second", "n")]
+            rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+            write_epoch(rows.hint("rebalance", "kind", "run"), output, epoch_id, partition_by=["kind", "run"])
+        finally:
+            batch.unpersist()
+    return _start(errors.where(F.col("run_id").isNotNull()), "append", alert, checkpoint, trigger)
 
 
 def error_alerts_result(spark: SparkSession, output: str) -> DataFrame:
-    return read_epochs(spark, output, "run_id long, second long").orderBy("run_id", "second")
+    rows = read_epochs(spark, output, ALERT_SCHEMA)
+    return rows.where("kind = 'alert'").select("run_id", "second").orderBy("run_id", "second")
 
 
 # --- event-time windows with a watermark -------------------------------------------------------

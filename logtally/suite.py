@@ -497,9 +497,8 @@ def streaming_ingest_minute_counts(spark: SparkSession, folder: str) -> DataFram
 
 def streaming_error_alerts(spark: SparkSession, folder: str, threshold: int = D.ALERT_THRESHOLD) -> DataFrame:
     lines = streaming.stream_table(spark, folder, "log_lines")
-    runs_table = _runs(spark, folder)
     _, out = _stream_run(spark, "stream-alerts", lambda ck, out: streaming.start_error_alerts(
-        lines, runs_table, ck, out, threshold))
+        lines, lambda: _runs(spark, folder), ck, out, threshold))
     return streaming.error_alerts_result(spark, out)
 
 

@@ -45,3 +45,13 @@ def test_summary_upsert_is_idempotent(spark, scratch, lines):
         incremental.level_summary_upsert_batch(batch, scratch)
     want = rows(parse_logs(lines).groupBy("path", "host", "level").count())
     assert rows(incremental.level_summary(spark, scratch)) == want
+
+
+def test_a_batch_reads_only_the_state_of_its_own_runs(spark, scratch):
+    # Invented lines of three runs; the second batch has lines of run 2 only.
+    batches = [spark.createDataFrame([line for run in runs for line in delivered(SMALL_LOG, run=f"run-{run}")],
+                                     LINES_SCHEMA) for runs in ((1, 2, 3), (2,))]
+    incremental.level_summary_upsert_batch(batches[0], scratch)
+    known = incremental.counted_lines(spark, scratch, batches[1])
+    assert {"run-2"} == {row["path"].split("/")[-2] for row in known.select("path").distinct().collect()}
+    assert "dynamicpruning" in known._jdf.queryExecution().executedPlan().toString()

@@ -62,3 +62,13 @@ def test_filters_run_before_the_dedup_exchange(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     dedup = min(i for i, line in enumerate(lines) if "Exchange hashpartitioning(path" in line)
     assert any("Filter" in line and "[a-c]" in line for line in lines[dedup:])
+
+
+def test_bursts_take_few_exchanges(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(suite.error_bursts(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange hashpartitioning") <= 4
+    assert text.count("FileScan parquet") == 2

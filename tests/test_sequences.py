@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logtally.operators.sequences import consecutive_pairs, running_count, with_previous
+from logtally.operators.sequences import consecutive_pairs, join_close_spans, running_count
 
 
 def data(spark):
@@ -27,12 +27,20 @@ def test_pairs_match_lag(spark):
     assert sorted(tuple(r) for r in got.select("g", "prev_t", "prev_k", "t", "k").collect()) == want
 
 
-def test_previous_matches_lag(spark):
+def test_close_spans_match_a_plain_scan(spark):
     df = data(spark)
-    w = Window.partitionBy("g").orderBy("t", "k")
-    want = sorted(tuple(r) for r in df.select("k", F.lag("k").over(w).alias("pk")).collect())
-    got = with_previous(df, ["g"], ["t", "k"], [F.floor(F.col("t") / 100)], ["k"])
-    assert sorted(tuple(r) for r in got.select("k", "prev_k").collect()) == want
+    want = []
+    for g, times in df.groupBy("g").agg(F.sort_array(F.collect_list("t"))).collect():
+        spans = [[times[0], times[0], 0]]
+        for t in times:
+            if t - spans[-1][1] > 7:
+                spans.append([t, t, 0])
+            spans[-1][1:] = [t, spans[-1][2] + 1]
+        want += [(g, *span) for span in spans]
+    points = df.select("g", F.floor(F.col("t") / 100).alias("c"), F.col("t").alias("start"), F.col("t").alias("end"),
+                       F.lit(1).alias("n"))
+    got = join_close_spans(join_close_spans(points, ["g", "c"], 7), ["g"], 7)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
 def test_running_count_matches_window(spark):

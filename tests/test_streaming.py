@@ -98,10 +98,30 @@ def test_alerts_are_emitted_once(spark, scratch):
     runs_table = spark.createDataFrame([(7, "h1", datetime.datetime(2024, 3, 1, 9, 0, 0))],
                                        "run_id long, host string, started_at timestamp_ntz")
     stream = sq.stream_table(spark, f"{scratch}/data", "log_lines", max_files_per_trigger=1)
-    run(sq.start_error_alerts(stream, runs_table, f"{scratch}/ck", f"{scratch}/out", threshold=2))
+    run(sq.start_error_alerts(stream, lambda: runs_table, f"{scratch}/ck", f"{scratch}/out", threshold=2))
     assert [tuple(r) for r in sq.error_alerts_result(spark, f"{scratch}/out").collect()] == [(7, 0)]
 
 
+def test_alerts_come_when_a_run_is_listed_after_its_lines(spark, scratch):
+    # Invented runs: run 7 is listed from the start, run 8 only once its errors have been read.
+    table, schema = f"{scratch}/data/log_lines.parquet", "run_id long, host string, started_at timestamp_ntz"
+    start = datetime.datetime(2024, 3, 1, 9, 0, 0, 500_000)
+    known = [(7, "h1", start)]
+    for restart, part in enumerate((["09:00:00.600", "09:00:01.400"], ["09:00:05.000"], ["09:00:01.450"])):
+        for name in ("run-7", "run-8"):
+            lines = delivered([f"{time} [w] ERROR a.b - {restart}" for time in part], run=name)
+            lines = [(h, p.replace("xaa", f"xa{restart}"), o, v, t) for h, p, o, v, t in lines]
+            if name == "run-7" or restart == 0:
+                spark.createDataFrame(lines, LINES_SCHEMA).write.mode("append").parquet(table)
+        if restart == 1:
+            known.append((8, "h1", start))
+        stream = sq.stream_table(spark, f"{scratch}/data", "log_lines", max_files_per_trigger=1)
+        run(sq.start_error_alerts(stream, lambda: spark.createDataFrame(known, schema), f"{scratch}/ck",
+                                  f"{scratch}/out", threshold=2))
+        got = [tuple(r) for r in sq.error_alerts_result(spark, f"{scratch}/out").collect()]
+        assert got == ([(7, 0)] if restart == 0 else [(7, 0), (8, 0)])
+
+
 def test_shard_file_ingest_loads_listed_files_once(spark, scratch, small_lines):
     listing = [("/data/logs/h1/run-1/xaa", "h1", 1, datetime.datetime(2024, 3, 1, 9, 10)),
                ("/data/logs/h1/run-1/_SUCCESS", "h1", 1, datetime.datetime(2024, 3, 1, 9, 11)),
