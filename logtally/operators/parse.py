@@ -175,22 +175,23 @@ def layout_fits(value: Column) -> Column:
     return value.rlike(DOTALL + LAYOUT_PATTERN) & _layout(value, 1).rlike(TIME_PATTERN)
 
 
+def layout_fields(value: Column) -> dict[str, Column]:
+    """The text fields of a line that follows the layout; ``logger`` is NULL for lines written without one."""
+    return {"time": _layout(value, 1), "thread": _layout(value, 2), "level": _layout(value, 3),
+            "logger": F.nullif(_layout(value, 4), F.lit("")), "message": _layout(value, 5)}
+
+
 def parse_logs_layout(lines: DataFrame, dedup_key: Sequence[str] | None = LINE_KEY) -> DataFrame:
     """Parse lines by their layout; the message is the whole text after the dash.
 
     Columns ``(path, offset, [host,] time, time_ms, thread, level, logger, message,
     message_length)``; ``logger`` is NULL for lines written without one. Lines that
-    do not fit the layout are left out (see :func:`layout_quarantine`).
+    do not fit the layout are left out.
     """
     value = F.col("value")
     passthrough = _present(lines, ["path", "offset", "host"])
     rows = (lines.where(layout_fits(value))
-            .select(*passthrough,
-                    _layout(value, 1).alias("time"),
-                    _layout(value, 2).alias("thread"),
-                    _layout(value, 3).alias("level"),
-                    F.nullif(_layout(value, 4), F.lit("")).alias("logger"),
-                    _layout(value, 5).alias("message")))
+            .select(*passthrough, *[field.alias(name) for name, field in layout_fields(value).items()]))
     key = dedup_key if dedup_key and set(dedup_key) <= set(rows.columns) else None
     rows = _dedup(rows, key)
     return rows.select(*passthrough, "time", time_to_ms(F.col("time")).alias("time_ms"),
@@ -198,14 +199,6 @@ def parse_logs_layout(lines: DataFrame, dedup_key: Sequence[str] | None = LINE_K
                        code_points(F.col("message")).alias("message_length"))
 
 
-def layout_quarantine(lines: DataFrame, dedup_key: Sequence[str] | None = LINE_KEY) -> DataFrame:
-    """Lines that do not fit the layout: ``(path, offset, [host,] value)``."""
-    rows = (lines.where(~layout_fits(F.col("value")))
-            .select(*_present(lines, ["path", "offset", "host"]), "value"))
-    key = dedup_key if dedup_key and set(dedup_key) <= set(rows.columns) else None
-    return _dedup(rows, key)
-
-
 def distinct_lines(lines: DataFrame, dedup_key: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per delivered line, whatever its content: ``(path, offset, host, value)``."""
     return _dedup(lines.select(*_present(lines, [*dedup_key, "host"]), "value"), dedup_key)

@@ -22,10 +22,11 @@ from logtally.operators.parse import (
     LAYOUT_COLUMNS,
     QUARANTINE_COLUMNS,
     TYPED_COLUMNS,
-    layout_quarantine,
+    distinct_lines,
+    layout_fields,
+    layout_fits,
     malformed_reason,
     parse_logs,
-    parse_logs_layout,
     token_level,
     token_message,
     token_time,
@@ -215,10 +216,12 @@ def timeline_tsv(logs: DataFrame, output: str, start: str, end: str, pattern: st
 
 def write_layout_tables(lines: DataFrame, folder: str) -> None:
     """Parse lines by layout and write the rows and, as ``kind=quarantine``, the lines that do not fit."""
-    typed = parse_logs_layout(lines).withColumn("value", F.lit(None).cast("string"))
-    misfits = layout_quarantine(lines)
-    rows = typed.withColumn("kind", F.lit("typed")).unionByName(
-        misfits.withColumn("kind", F.lit("quarantine")), allowMissingColumns=True)
+    value, typed = F.col("value"), F.col("kind") == F.lit("typed")
+    kind = F.when(layout_fits(value), F.lit("typed")).otherwise(F.lit("quarantine"))
+    fields = [F.when(typed, field).alias(name) for name, field in layout_fields(value).items()]
+    rows = (distinct_lines(lines).withColumn("kind", kind)
+            .select("path", "offset", "host", *fields, F.when(~typed, value).alias("value"), "kind")
+            .withColumns({"time_ms": time_to_ms(F.col("time")), "message_length": code_points(F.col("message"))}))
     rows.write.mode("errorifexists").partitionBy("kind").parquet(folder)
 
 
@@ -261,7 +264,7 @@ def reshard(lines: DataFrame, output: str, max_lines: int = 1000) -> DataFrame:
                              [F.shiftright(F.col("offset"), OFFSET_CHUNK_BITS)], F.lit(True), "line_no")
     # A digest of the path: the path itself may be too long for a folder name.
     shard = F.concat(F.md5("path"), F.lit("-"), F.floor((F.col("line_no") - 1) / max_lines).cast("string"))
-    keyed = numbered.withColumn("shard", shard)
+    keyed = numbered.withColumn("shard", shard).checkpoint()
     (keyed.select("value", "shard").repartition("shard")
      .write.mode("errorifexists").partitionBy("shard").text(output))
     # The listing is read without file contents: the binary source skips them when unselected.
