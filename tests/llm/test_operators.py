@@ -241,3 +241,14 @@ def test_pipeline_stages(spark, odd_docs):
         assert corpus_pipeline.STAGES[-1][1](spark, left, "").columns == ["doc_id", "ids"]
         ids = {r.doc_id for r in left.collect()}
     assert ids == {None, 2, 3, 4, 9} or ids == {None, 2, 3, 4, 9, 10}
+
+
+def test_remembered_pieces_give_the_librarys_ids():
+    # Made-up texts with white space of all kinds, a special token inside words, and signs of several bytes.
+    texts = ["", "   ", "a<|endoftext|>b  <|endoftext|> c", " x\u3000y \u00e9 \u00fc\U0001f600 z", "a\tb\r\n c\x85d \x85 e",
+             "d\x1c e \x1cf   g\n\n  h", "don't  stop don't", "word " * 3000, "a\x00b \x00 c "]
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == want
