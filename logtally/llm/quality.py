@@ -1,83 +1,71 @@
 """Quality rules: text statistics and the perplexity of an n-gram model per language.
 
-The model is a modified Kneser-Ney trigram model over classes of bytes (26
-letters, digits, spaces, punctuation, and 32 classes for the bytes of other
-letters). Spark counts the trigrams of all documents. Each language's model is
-a pair of sorted arrays of n-gram hashes with their log probabilities, at most
-64**3 trigrams (4 MB) however much text there is. A document is rejected if its
-bits per byte lie outside its language's band, which follows from the quartiles
-over all documents that pass the base rules.
+The model is a modified Kneser-Ney trigram model over the bytes of the text, so
+that every sign counts as itself. Spark counts the trigrams of all documents;
+UTF-8 bounds how many different ones there are, however much text is counted. A
+document is rejected if its bits per byte lie outside its language's band, which
+follows from the quartiles over all different documents that pass the base rules.
+
+Documents are scored in parts of one language each. The trigram counts of the
+language come first in each part, so a task holds one model at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import texts
-
-CLASSES = 64
-MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "base_failed boolean, bits_per_byte double")
+from logtally.llm.storage import keep
+
+CLASSES = 256
+#: Stands before a text; no UTF-8 text holds this byte.
+START = 0xFF
+PART_BYTES = 1 << 23
+GRAMS = "array<struct<gram: int, n: bigint>>"
+MEASURES = ("n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint, "
+            "base_failed: boolean, bits_per_byte: double")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-class Band(NamedTuple):
-    low: float
-    high: float
-
-
-@cache
-def byte_classes() -> np.ndarray:
-    """Class 0 stands for the start of a text."""
-    classes = np.full(256, 30, np.int64)
-    for byte in range(128):
-        letter = chr(byte).lower()
-        if letter.isalpha():
-            classes[byte] = ord(letter) - ord("a") + 1
-        elif letter.isdigit():
-            classes[byte] = 29
-    classes[texts.SPACE] = 27
-    classes[SYMBOLS] = 28
-    classes[128:] = 32 + np.arange(128) % 32
-    return classes
-
-
-def trigrams(slice_: texts.Texts) -> np.ndarray:
-    """The class of each byte with the two before it, as one number."""
-    now = byte_classes()[slice_.data]
-    before, earlier = np.zeros_like(now), np.zeros_like(now)
+def trigrams(part: texts.Texts, ranks: np.ndarray = np.arange(CLASSES), base: int = CLASSES) -> np.ndarray:
+    """The rank of each byte with those of the two before it, as one number."""
+    now = ranks[part.data]
+    before, earlier = np.full_like(now, ranks[START]), np.full_like(now, ranks[START])
     before[1:], earlier[2:] = now[:-1], now[:-2]
-    starts = slice_.offsets[:-1][np.diff(slice_.offsets) > 0]
-    before[starts] = earlier[starts] = 0
+    starts = part.offsets[:-1][np.diff(part.offsets) > 0]
+    before[starts] = earlier[starts] = ranks[START]
     second = starts[starts + 1 < len(now)] + 1
-    earlier[second] = 0
-    return (earlier * CLASSES + before) * CLASSES + now
+    earlier[second] = ranks[START]
+    return (earlier * base + before) * base + now
 
 
 class KneserNey:
-    """Interpolated modified Kneser-Ney trigrams in sorted hash arrays."""
+    """Interpolated modified Kneser-Ney trigrams: a table over the bytes that the counted texts hold."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        pairs, pair_counts = np.unique(grams % CLASSES**2, return_counts=True)
-        singles, single_counts = np.unique(pairs % CLASSES, return_counts=True)
-        self.levels = []
-        lower = np.full(len(singles), 1 / CLASSES)
-        for order, (keys, number) in enumerate(((singles, single_counts), (pairs, pair_counts), (grams, counts)), 1):
-            if order > 1:
-                lower = np.exp2(self.lookup(keys % CLASSES**(order - 1), order - 1))
-            contexts, where = np.unique(keys // CLASSES, return_inverse=True)
+        signs = np.stack([grams // CLASSES**2, grams // CLASSES % CLASSES, grams % CLASSES])
+        own = np.unique(np.append(signs, START))
+        self.base = base = len(own)
+        self.ranks = np.zeros(CLASSES, np.int64)
+        self.ranks[own] = np.arange(base)
+        keys = self.ranks[signs[0]] * base**2 + self.ranks[signs[1]] * base + self.ranks[signs[2]]
+        pairs, pair_counts = np.unique(keys % base**2, return_counts=True)
+        singles, single_counts = np.unique(pairs % base, return_counts=True)
+        table = np.full((1, base), 1 / base, np.float32)
+        for order, (found, number) in enumerate(((singles, single_counts), (pairs, pair_counts), (keys, counts))):
             cut = self.discounts(number)[np.minimum(number, 3)]
-            total = np.bincount(where, number)
-            left = np.bincount(where, cut) / total
-            scores = np.log2((number - cut) / total[where] + left[where] * lower)
-            self.levels.append((*self.sort(keys, order, scores), *self.sort(contexts, -order, np.log2(left))))
+            total = np.bincount(found // base, number, base**order)
+            left = np.where(total > 0, np.bincount(found // base, cut, base**order) / np.maximum(total, 1), 1)
+            table = (left.astype(np.float32).reshape(-1, len(table), 1) * table).reshape(-1, base)
+            table.reshape(-1)[found] += (number - cut) / total[found // base]
+        self.scores = np.log2(table, out=table).reshape(-1)
 
     @staticmethod
     def discounts(counts: np.ndarray) -> np.ndarray:
@@ -87,70 +75,37 @@ class KneserNey:
         cuts = [i - (i + 1) * share * n[i] / n[i - 1] for i in (1, 2, 3)]
         return np.array([0, *(np.clip(cut, 0.1 * i, 0.9 * i) for i, cut in enumerate(cuts, 1))])
 
-    @staticmethod
-    def hash(keys: np.ndarray, order: int) -> np.ndarray:
-        return texts.mix(keys.astype(np.uint64) + np.uint64((order + 8) << 32))
-
-    def sort(self, keys: np.ndarray, order: int, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = self.hash(keys, order)
-        by_hash = np.argsort(hashes)
-        return hashes[by_hash], scores[by_hash].astype(np.float32)
-
-    def find(self, level: int, at: int, keys: np.ndarray, order: int, default: np.ndarray | float) -> np.ndarray:
-        hashes, scores = self.levels[level - 1][at:at + 2]
-        wanted = self.hash(keys, order)
-        place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-        return np.where(hashes[place] == wanted, scores[place], default)
-
-    def lookup(self, keys: np.ndarray, order: int = 3) -> np.ndarray:
-        """log2 of each n-gram's probability; unseen ones back off to a shorter context."""
-        if order == 0:
-            return np.full(len(keys), -np.log2(CLASSES))
-        shorter = self.lookup(keys % CLASSES**(order - 1), order - 1)
-        return self.find(order, 0, keys, order, shorter + self.find(order, 2, keys // CLASSES, -order, 0.0))
-
     def all_scores(self) -> np.ndarray:
-        return self.lookup(np.arange(CLASSES**3)).astype(np.float32)
-
+        """log2 of each byte's probability after each two others."""
+        return self.scores
 
-def language_group(language: Column, groups: list[str]) -> Column:
-    """A language with a model of its own, else '' (null and rare labels share one model)."""
-    return F.when(language.isin(groups), language).otherwise("") if groups else F.lit("")
+    def score(self, part: texts.Texts) -> np.ndarray:
+        return self.scores[trigrams(part, self.ranks, self.base)]
 
 
 def common_languages(docs: DataFrame, limit: int = 32) -> list[str]:
-    """The labels with most documents; further ones share a model, which bounds what is broadcast."""
+    """The labels with most documents; further ones share a model."""
     ranked = docs.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(limit)
     return [row.lang for row in ranked.collect()]
 
 
 def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    """(language, gram, n), combined over a batch."""
     for batch in batches:
-        languages = np.array(batch.column("language").to_pylist(), object)
-        for part in texts.slices(batch.column("text")):
-            grams, sizes = trigrams(part), np.diff(part.offsets)
-            own = languages[part.first_row:part.first_row + len(sizes)]
-            for language in set(own):
-                found = np.bincount(grams[np.repeat(own == language, sizes)], minlength=CLASSES**3)
-                counts[language] = counts.get(language, 0) + found
-    for language, number in counts.items():
-        grams = np.flatnonzero(number)
-        yield pa.RecordBatch.from_pydict({"language": pa.array([language] * len(grams), pa.string()),
-                                          "gram": grams.astype(np.int32), "n": number[grams]})
-
-
-def fit_models(docs: DataFrame, groups: list[str]) -> dict[str, KneserNey]:
-    """A model per language group from the trigrams of all documents."""
-    rows = docs.select(language_group(F.col("lang"), groups).alias("language"), "text")
-    counts = (rows.mapInArrow(count_trigrams, "language string, gram int, n long")
-              .groupBy("language", "gram").agg(F.sum("n").alias("n")).orderBy("language", "gram").toPandas())
-    return {language: KneserNey(own["gram"].to_numpy(np.int64), own["n"].to_numpy())
-            for language, own in counts.groupby("language")}
-
-
-def measure(part: texts.Texts, scores: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """The statistics of each text; ``scores`` holds each text's table of trigram scores."""
+        languages = batch.column("language").dictionary_encode()
+        codes = languages.indices.to_numpy().astype(np.int64)
+        found = [np.unique((np.repeat(codes[part.first_row:part.first_row + len(part.offsets) - 1], np.diff(part.offsets))
+                            << 24) + trigrams(part), return_counts=True) for part in texts.slices(batch.column("text"))]
+        if found:
+            keys, where = np.unique(np.concatenate([own for own, _ in found]), return_inverse=True)
+            number = np.bincount(where, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([languages.dictionary.take(pa.array(keys >> 24)),
+                                              pa.array((keys & 0xFFFFFF).astype(np.int32)), pa.array(number)],
+                                             ["language", "gram", "n"])
+
+
+def measure(part: texts.Texts, model: KneserNey) -> dict[str, np.ndarray]:
+    """The statistics of each text, all in the model's language."""
     data, offsets = part.data, part.offsets
     words = texts.split_words(part)
     n_words = np.diff(words.first)
@@ -176,71 +131,80 @@ def measure(part: texts.Texts, scores: list[np.ndarray]) -> dict[str, np.ndarray
     dup_lines = np.bincount(line_row[texts.repeats(line_keys)[1]], minlength=len(n_words))
 
     n_repeat = texts.count_marked(repeated, words.first)
-    grams, sizes = trigrams(part), np.diff(offsets)
-    total = np.array([table[grams[offsets[i]:offsets[i + 1]]].sum(dtype=np.float64) for i, table in enumerate(scores)])
+    scores, sizes = model.score(part), np.diff(offsets)
+    total = np.array([scores[start:end].sum(dtype=np.float64) for start, end in pairwise(offsets)])
     return {"n_words": n_words, "word_chars": texts.count_marked(letters, offsets),
             "n_symbols": texts.count_marked(SYMBOLS[data], offsets), "n_dup_lines": dup_lines,
             "n_repeat_words": n_repeat, "base_failed": (n_words < 50) | (100 * n_repeat > 50 * n_words),
             "bits_per_byte": -total / np.maximum(sizes, 1)}
 
 
-class Rules:
-    """Fitted quality rules: models and perplexity bands of the language groups."""
-
-    def __init__(self, docs: DataFrame, spread: float = 6.0, least: float = 0.6):
-        """A band reaches ``spread`` times the distance between the quartiles beyond them, ``least`` bits at least."""
-        self.groups = common_languages(docs)
-        self.models = docs.sparkSession.sparkContext.broadcast(fit_models(docs, self.groups))
-        measured = docs.select(language_group(F.col("lang"), self.groups).alias("language"),
-                               self.measures().alias("m")).where(~F.col("m.base_failed"))
-        quartiles = measured.groupBy("language").agg(
-            F.percentile_approx("m.bits_per_byte", [0.25, 0.75], 10_000).alias("q")).collect()
-        self.bands = {}
-        for row in quartiles:
-            low, high = row.q
-            margin = max(least, spread * (high - low))
-            self.bands[row.language] = Band(low - margin, high + margin)
-
-    def measures(self) -> Column:
-        """Struct with the statistics and the bits per byte of each document."""
-        models = self.models
-        tables: dict[str, np.ndarray] = {}
-
-        @F.arrow_udf(returnType=MEASURES)
-        def measured(text: pa.Array, language: pa.Array) -> pa.Array:
-            names = language.to_pylist()
-            for name in set(names) - set(tables):
-                tables[name] = (models.value[name].all_scores() if name in models.value
-                                else np.zeros(CLASSES**3, np.float32))
-            parts = [measure(part, [tables[name] for name in names[part.first_row:part.first_row + len(part.offsets) - 1]])
-                     for part in texts.slices(text)]
-            return pa.StructArray.from_arrays([np.concatenate([part[name] for part in parts]) for name in parts[0]],
-                                              names=list(parts[0]))
-
-        return measured(F.col("text"), language_group(F.col("lang"), self.groups))
-
-    def kept(self, measures: Column) -> Column:
-        """Did the document pass the base rules, and does its perplexity lie in its language's band?"""
-        inside = F.lit(False)
-        for language, band in self.bands.items():
-            inside = F.when(language_group(F.col("lang"), self.groups) == language,
-                            measures["bits_per_byte"].between(*band)).otherwise(inside)
-        return ~measures["base_failed"] & inside
+def measure_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measure documents with the model whose counts come before them."""
+    model, language = KneserNey(np.zeros(0, np.int64), np.zeros(0, np.int64)), None
+    for batch in batches:
+        grams = batch.column("grams")
+        counted = np.flatnonzero(grams.is_valid().to_numpy(zero_copy_only=False))
+        for start, end in pairwise(np.unique([0, *counted, *(counted + 1), len(batch)]).tolist()):
+            rows = batch.slice(start, end - start)
+            if grams[start].is_valid:
+                if language != (language := rows.column("language")[0].as_py()):
+                    found = grams.slice(start, 1).flatten()
+                    model = KneserNey(pc.struct_field(found, "gram").to_numpy().astype(np.int64),
+                                      pc.struct_field(found, "n").to_numpy())
+                continue
+            parts = [measure(part, model) for part in texts.slices(pc.struct_field(rows.column("doc"), "text"))]
+            measures = pa.StructArray.from_arrays([np.concatenate([part[name] for part in parts]) for name in parts[0]],
+                                                  names=list(parts[0]))
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), rows.column("language"), measures],
+                                             ["doc", "language", "m"])
+
+
+def measured(docs: DataFrame) -> DataFrame:
+    """Each document in a struct ``doc`` with its ``language`` ('' for null) and its measures ``m``."""
+    common = common_languages(docs)
+    language = F.when(F.col("lang").isin(common), F.col("lang")).otherwise("") if common else F.lit("")
+    counts = docs.select(language.alias("language"), "text").mapInArrow(count_trigrams, "language string, gram int, n long")
+    models = keep(counts.groupBy("language", "gram").agg(F.sum("n").alias("n")).groupBy("language").agg(
+        F.ceil(F.sum("n") / PART_BYTES).alias("parts"), F.collect_list(F.struct("gram", "n")).alias("grams")), "trigrams")
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), language.alias("language"))
+    part = F.coalesce(F.pmod(F.xxhash64("doc.doc_id"), "parts"), F.lit(0))
+    dealt = rows.join(F.broadcast(models.select("language", "parts")), "language", "left").select(
+        "language", part.alias("part"), F.lit(None).cast(GRAMS).alias("grams"), "doc")
+    leading = models.select("language", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "grams",
+                            F.lit(None).cast(rows.schema["doc"].dataType).alias("doc"))
+    ordered = leading.union(dealt).repartition("language", "part").sortWithinPartitions(
+        "language", "part", F.col("doc").isNotNull())
+    return ordered.mapInArrow(measure_parts, f"doc {rows.schema['doc'].dataType.simpleString()}, language string, "
+                                             f"m struct<{MEASURES}>")
+
+
+def with_verdict(rows: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Add ``kept``: did the document pass the base rules, and does its perplexity lie in its language's band?
+
+    A band reaches ``spread`` times the distance between the quartiles beyond
+    them. Equal values count once, so that many copies of a text don't narrow it.
+    """
+    bits: Column = F.col("m.bits_per_byte")
+    quartiles = rows.where("NOT m.base_failed").select("language", bits.alias("bits")).distinct().groupBy("language").agg(
+        F.percentile_approx("bits", [0.25, 0.75], 10_000).alias("q"))
+    margin = spread * (F.col("q")[1] - F.col("q")[0])
+    bands = quartiles.select("language", (F.col("q")[0] - margin).alias("low"), (F.col("q")[1] + margin).alias("high"))
+    inside = F.coalesce(bits.between(F.col("low"), F.col("high")), F.lit(False))
+    return rows.join(F.broadcast(bands), "language", "left").withColumn("kept", ~F.col("m.base_failed") & inside)
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """One row per document: its statistics and whether it is kept.
 
-    A null or empty text has no words and is rejected. A null language shares a
-    model with rare ones. Repeated rows are judged alike; an empty table gives none.
+    A null or empty text has no words and is rejected. Documents of null language
+    share a model. Repeated rows are judged alike; an empty table gives none.
     """
-    rules = Rules(docs)
-    rows = docs.select("doc_id", "lang", rules.measures().alias("m"))
-    return rows.select("doc_id", "m.*", rules.kept(F.col("m")).alias("kept"))
+    rows = measured(docs.select("doc_id", "lang", "text")).select("doc.doc_id", "language", "m")
+    return with_verdict(keep(rows, "measures")).select("doc_id", "m.*", "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they are."""
-    rules = Rules(docs)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "lang", rules.measures().alias("m"))
-    return rows.where(rules.kept(F.col("m"))).select("doc.*")
+    return with_verdict(keep(measured(docs), "measures")).where("kept").select("doc.*")

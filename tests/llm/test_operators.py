@@ -61,6 +61,15 @@ def test_perplexity_bands_reject_noise(spark):
     assert [r.doc_id for r in quality.judge(docs).where("NOT kept").collect()] == [99]
 
 
+def test_bands_tell_junk_from_clean_texts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    judged = quality.judge(spark.read.parquet(os.path.join(folder, "documents.parquet"))).where("NOT base_failed")
+    share = {r.quality: r.share for r in judged.join(labels, "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert share[1] > 0.95 and share[0] < 0.7
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     grams = np.unique(np.random.default_rng(3).integers(0, quality.CLASSES**3, 5000))
     scores = quality.KneserNey(grams, np.arange(len(grams)) % 6 + 1).all_scores()
