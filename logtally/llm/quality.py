@@ -83,12 +83,6 @@ class KneserNey:
         return self.scores[trigrams(part, self.ranks, self.base)]
 
 
-def common_languages(docs: DataFrame, limit: int = 32) -> list[str]:
-    """The labels with most documents; further ones share a model."""
-    ranked = docs.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(limit)
-    return [row.lang for row in ranked.collect()]
-
-
 def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(language, gram, n), combined over a batch."""
     for batch in batches:
@@ -162,8 +156,7 @@ def measure_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def measured(docs: DataFrame) -> DataFrame:
     """Each document in a struct ``doc`` with its ``language`` ('' for null) and its measures ``m``."""
-    common = common_languages(docs)
-    language = F.when(F.col("lang").isin(common), F.col("lang")).otherwise("") if common else F.lit("")
+    language = F.coalesce("lang", F.lit(""))
     counts = docs.select(language.alias("language"), "text").mapInArrow(count_trigrams, "language string, gram int, n long")
     models = keep(counts.groupBy("language", "gram").agg(F.sum("n").alias("n")).groupBy("language").agg(
         F.ceil(F.sum("n") / PART_BYTES).alias("parts"), F.collect_list(F.struct("gram", "n")).alias("grams")), "trigrams")

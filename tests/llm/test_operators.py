@@ -70,6 +70,20 @@ def test_bands_tell_junk_from_clean_texts(spark):
     assert share[1] > 0.95 and share[0] < 0.7
 
 
+def test_every_language_has_its_own_model(spark):
+    from tests.llm.conftest import SCHEMA, prose
+    # Made-up languages: the same invented prose, each with its letters moved on by another distance.
+    rows = [(100 * k + i, "".join(chr(0x400 + 32 * k + ord(c) % 32) if c.isalpha() else c for c in prose(i, 60)),
+             f"l{k:02}", "a", 1) for k in range(40) for i in range(5 if k < 39 else 4)]
+    found = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    bits = defaultdict(dict)
+    for r in found:
+        bits[r.doc_id % 100][r.doc_id // 100] = r.bits_per_byte
+    alone = {r.doc_id % 100: r.bits_per_byte for r in quality.judge(
+        spark.createDataFrame([row for row in rows if row[2] == "l39"], SCHEMA)).collect()}
+    assert all(math.isclose(bits[i][39], value, rel_tol=1e-6) for i, value in alone.items())
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     grams = np.unique(np.random.default_rng(3).integers(0, quality.CLASSES**3, 5000))
     scores = quality.KneserNey(grams, np.arange(len(grams)) % 6 + 1).all_scores()
