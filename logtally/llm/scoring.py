@@ -2,9 +2,9 @@
 
 The filter holds no counts, only members: an n-gram of count c is entered once
 for every step of a logarithmic scale up to c. Probing step by step until one is
-missing gives the count to within a factor. The filter has a fixed size and is
-broadcast; if the n-grams of a large corpus don't fit, the rarest are left out
-and their texts fall back on single words. Probabilities interpolate those of
+missing gives the count to within a factor. The filter holds every n-gram and
+grows with their number. It is broadcast in parts of bounded size, which a task
+reads in turn if there are several. Probabilities interpolate those of
 word pairs and single words; words never seen share the mass that words seen
 once suggest.
 """
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +26,21 @@ from logtally.llm.storage import keep
 END = texts.mix(np.array([2], np.uint64))[0]
 STEP = 1.5
 PROBES = 6
-SEGMENTS = 256
+#: Bits of a segment, and how many of its bits an entry needs so that it stays about half empty.
+SEGMENT, ENTRY = 1 << 18, PROBES / 0.7
+#: Bytes of text for which each part of a filter is read once.
+PART_SLICE = 1 << 23
 
 
 class Filter(NamedTuple):
-    """Bits in segments; all bits of an n-gram lie in one, so that each segment is built by itself."""
+    """Bits in segments; all bits of an n-gram lie in one, so that each segment is built by itself.
 
-    bits: np.ndarray
+    ``parts`` are broadcast arrays with the bits of ``width`` segments each.
+    """
+
+    parts: list[Broadcast]
+    segments: int
+    width: int
 
     @staticmethod
     def places(grams: np.ndarray, step: int, size: int) -> np.ndarray:
@@ -42,14 +51,20 @@ class Filter(NamedTuple):
 
     def steps(self, grams: np.ndarray) -> np.ndarray:
         """How many steps of the scale each n-gram is entered for."""
-        size = len(self.bits) * 8 // SEGMENTS
-        base = (grams % np.uint64(SEGMENTS)).astype(np.int64) * size
-        found, alive, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
-        while len(alive):
-            bits = base[alive][:, None] + self.places(grams[alive], step, size)
-            alive = alive[(self.bits[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).all(1)]
-            found[alive] = step
-            step += 1
+        segment = (grams >> np.uint64(1)) % np.uint64(self.segments)
+        part, base = np.divmod(segment.astype(np.int64), self.width)
+        base *= SEGMENT
+        found = np.zeros(len(grams), np.int64)
+        for i, shared in enumerate(self.parts):
+            bits, alive, step = shared.value, np.flatnonzero(part == i), 1
+            while len(alive):
+                places = base[alive][:, None] + self.places(grams[alive], step, SEGMENT)
+                alive = alive[(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).all(1)]
+                found[alive] = step
+                step += 1
+            if len(self.parts) > 1:
+                # A broadcast remembers its value; a task holds one part at a time.
+                vars(shared).pop("_value", None)
         return found
 
 
@@ -86,29 +101,30 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(number)], ["gram", "pair", "n"])
 
 
-def build_filter(counts: DataFrame, size: int) -> Filter:
-    """A filter of ``size`` bits with as many of the most frequent n-grams as keep it half empty."""
+def build_filter(counts: DataFrame, part_bits: int) -> Filter:
+    """A filter of all n-grams, in parts of at most ``part_bits`` bits (one segment at least)."""
+    context = counts.sparkSession.sparkContext
     step = F.floor(F.log("n") / F.log(F.lit(STEP)) + 1e-9) + 1
-    entries, least = 0, 1
-    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
-        entries += row.step * row.n
-        if entries * PROBES > 0.7 * size:
-            least = row.step + 1
-            break
-    part_size = size // SEGMENTS
+    entries = counts.agg(F.coalesce(F.sum(step), F.lit(0))).first()[0]
+    segments, width = int(entries * ENTRY) // SEGMENT + 1, max(1, part_bits // SEGMENT)
 
     def segment(rows: pa.Table) -> pa.Table:
         grams, steps = rows["gram"].to_numpy().view(np.uint64), steps_of(rows["n"].to_numpy())
-        bits = np.zeros(part_size, bool)
+        bits = np.zeros(SEGMENT, bool)
         for s in range(1, steps.max() + 1):
-            bits[Filter.places(grams[steps >= s], s, part_size).ravel()] = True
+            bits[Filter.places(grams[steps >= s], s, SEGMENT).ravel()] = True
         return pa.table({"segment": rows["segment"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    entered = counts.where(step >= least).select("gram", "n", (F.col("gram").bitwiseAND(SEGMENTS - 1)).alias("segment"))
-    built = {row.segment: row.bits for row in
-             entered.groupBy("segment").applyInArrow(segment, "segment long, bits binary").collect()}
-    empty = bytes(part_size // 8)
-    return Filter(np.frombuffer(b"".join(built.get(i, empty) for i in range(SEGMENTS)), np.uint8))
+    home = F.pmod(F.shiftrightunsigned("gram", 1), F.lit(segments)).cast("long")
+    built = keep(counts.select("gram", "n", home.alias("segment")).groupBy("segment").applyInArrow(
+        segment, "segment long, bits binary"), "filter")
+    parts = []
+    for first in range(0, segments, width):
+        bits = np.zeros((min(width, segments - first), SEGMENT // 8), np.uint8)
+        for row in built.where(F.col("segment").between(first, first + width - 1)).toLocalIterator():
+            bits[row.segment - first] = np.frombuffer(row.bits, np.uint8)
+        parts.append(context.broadcast(bits.reshape(-1)))
+    return Filter(parts, segments, width)
 
 
 class Model(NamedTuple):
@@ -120,40 +136,41 @@ class Model(NamedTuple):
     def score(self, found: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the one before it."""
         own, where = np.unique(found, return_inverse=True)
-        number = counts_of(self.filter.steps(own))
-        single = np.where(number > 0, number / self.total * (1 - self.unseen), self.unseen)[where]
         together, at = np.unique(pairs(found), return_inverse=True)
-        joint = counts_of(self.filter.steps(texts.mix(together)))[at]
+        steps = self.filter.steps(np.concatenate([own, texts.mix(together)]))
+        number, joint = counts_of(steps[:len(own)]), counts_of(steps[len(own):])[at]
+        single = np.where(number > 0, number / self.total * (1 - self.unseen), self.unseen)[where]
         before = np.concatenate([[0.0], number[where][:-1]])
         before[0] = number[np.searchsorted(own, END)]
         follows = np.minimum(joint / np.maximum(before, 1), 1)
         return np.log10(np.where(before > 0, self.weight * follows + (1 - self.weight) * single, single))
 
 
-def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filter_bits: int = 1 << 28) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filter_bits: int = 1 << 29) -> DataFrame:
     """One row per document with the model's score and that of single-word counts plus one.
 
     ``held_out`` is an SQL condition; the model learns from all other documents.
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score (both log10). Null and empty texts are the end token alone. The counts
     of the ``common`` most frequent words are broadcast; others, which are rare
-    by then, are joined. Repeated rows give equal rows.
+    by then, are joined. ``filter_bits`` bounds what is broadcast of the filter at
+    a time, not the filter. Repeated rows give equal rows.
     """
     spark = docs.sparkSession
     out = F.coalesce(F.expr(held_out), F.lit(False))
     learnt = docs.where(~out).select("text").mapInArrow(count_grams, "gram long, pair boolean, n long")
-    counts = keep(learnt.groupBy("gram", "pair").agg(F.sum("n").alias("n")).where("n > 1 OR NOT pair"), "ngram-counts")
+    counts = keep(learnt.groupBy("gram", "pair").agg(F.sum("n").alias("n")), "ngram-counts")
     words = counts.where("NOT pair").select("gram", "n")
     total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     frequent = words.where(F.col("n") * common > total).toPandas().astype("int64").sort_values("gram")
     known = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), frequent["n"].to_numpy()))
-    model = spark.sparkContext.broadcast(Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits),
-                                               max(total, 1), max(once, 1) / (total + 1)))
+    model = Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits), max(total, 1), max(once, 1) / (total + 1))
+    slice_bytes = texts.SLICE_BYTES if len(model.filter.parts) == 1 else PART_SLICE
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, numbers = known.value
         for batch in batches:
-            for part in texts.slices(batch.column("text")):
+            for part in texts.slices(batch.column("text"), slice_bytes):
                 found, first = tokens(part)
                 signed = found.view(np.int64)
                 place = np.minimum(np.searchsorted(grams, signed), max(len(grams) - 1, 0))
@@ -166,7 +183,7 @@ def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filte
                     [batch.column("doc_id").slice(part.first_row, size),
                      batch.column("held_out").slice(part.first_row, size), pa.array(np.diff(first)),
                      pa.array(texts.count_marked(common_word, first)), pa.array(np.add.reduceat(base, first[:-1])),
-                     pa.array(np.add.reduceat(model.value.score(found), first[:-1])),
+                     pa.array(np.add.reduceat(model.score(found), first[:-1])),
                      pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(signed[~common_word]))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 

@@ -10,6 +10,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -190,6 +191,27 @@ def test_model_scores(spark, odd_docs, rows):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_filter_holds_every_ngram_in_any_number_of_parts(spark):
+    grams = np.random.default_rng(8).integers(-1 << 63, 1 << 63, 150_000)
+    number = np.arange(len(grams)) % 3 + 1
+    counts = spark.createDataFrame(pa.table({"gram": grams, "n": number}))
+    whole, cut = scoring.build_filter(counts, 1 << 29), scoring.build_filter(counts, 1 << 20)
+    assert len(whole.parts) == 1 and len(cut.parts) > 1
+    steps = whole.steps(grams.view(np.uint64))
+    assert (steps >= scoring.steps_of(number)).all() and (steps == cut.steps(grams.view(np.uint64))).all()
+    others = np.random.default_rng(9).integers(0, 1 << 63, 100_000).astype(np.uint64)
+    assert (whole.steps(others) > 0).mean() < 0.05
+
+
+def test_pairs_seen_once_raise_the_score(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "seven eight nine ten"),
+                                  (3, "one two three four five six"), (4, "six one five two four three")],
+                                 "doc_id long, text string")
+    for bits in (1 << 18, 1 << 29):
+        found = {r.doc_id: r.score for r in scoring.score_documents(docs, "doc_id > 2", filter_bits=bits).collect()}
+        assert found[3] > found[4] + 1
+
+
 def brute_fingerprint(text):
     words = lower(text).encode().split()
     if not words:
