@@ -4,87 +4,96 @@ Every source is cut into blocks of about equal size. A source of weight w must
 have its j-th block (from 0) in the output between slots floor(j / w) and
 ceil((j + 1) / w): a proportionate-fair schedule. Taking the released block with
 the earliest deadline at each slot meets all deadlines, so after any number of
-slots each source is less than one block from its share. The schedule repeats
-after ``period`` slots, which makes a document's place a formula of its block
-number, not a running count. A source that is too small for its weight starts
-again; every document is in the output at least once.
+slots each source is less than one block from its share. The schedule covers
+the whole output, so no rounding adds up. A source that is too small for its
+weight starts again; every document is in the output at least once.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from heapq import heapify, heappop, heappush
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-POOLS = 256
-PLACED = "source string, blocks long, share long, turns long, slots array<long>"
+#: Up to so many blocks, their slots are broadcast to the documents.
+BROADCAST_BLOCKS = 1 << 22
 
 
 def integer_shares(weights: list[float], period: int) -> list[int]:
     """Slots per period for each weight: at least one each, ``period`` in all, by largest remainder."""
     if len(weights) > period:
         raise ValueError(f"{len(weights)} sources don't fit into a period of {period} slots")
-    free, total = period - len(weights), sum(weights)
-    exact = [free * weight / total for weight in weights]
+    free, total = period - len(weights), sum(map(Fraction, weights))
+    exact = [free * Fraction(weight) / total for weight in weights]
     shares = [1 + int(x) for x in exact]
     for i in sorted(range(len(exact)), key=lambda i: int(exact[i]) - exact[i])[:period - sum(shares)]:
         shares[i] += 1
     return shares
 
 
-def schedule(shares: list[int]) -> list[list[int]]:
-    """For each source the slots of its blocks in one period, by earliest deadline first."""
+def schedule(shares: list[int], length: int | None = None) -> list[list[int]]:
+    """For each source the slots of its blocks among ``length`` (one period if None), by earliest deadline first."""
     period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
     released = [(0, i) for i in range(len(shares))]
     heapify(released)
     due: list[tuple[int, int]] = []
-    for slot in range(period):
+    for slot in range(period if length is None else length):
         while released and released[0][0] <= slot:
             i = heappop(released)[1]
             heappush(due, (-(-(len(slots[i]) + 1) * period // shares[i]), i))
         i = heappop(due)[1]
         slots[i].append(slot)
-        if len(slots[i]) < shares[i]:
-            heappush(released, (len(slots[i]) * period // shares[i], i))
+        heappush(released, (len(slots[i]) * period // shares[i], i))
     return slots
 
 
 def place(docs: DataFrame, weights: dict[str, float] | None = None, tempering: float = 0.8, block: int = 16,
-          period: int = 4096) -> DataFrame:
+          period: int = 1 << 50) -> DataFrame:
     """The documents' columns in a struct ``doc`` with ``slot``, ``epoch`` and ``tie``, in no order.
 
-    ``weights`` gives each source's target; without it a source of n documents
-    gets n ** ``tempering``. The 255 largest sources count singly; all others,
-    null among them, are one pool, as are sources without a weight. ``block`` is
-    the mean number of documents in a block.
+    ``weights`` gives each source's target share of the documents; without it a
+    source of n documents gets n ** ``tempering``. Every source counts singly,
+    null among them; sources that ``weights`` doesn't name are one pool with the
+    least weight. ``block`` is the largest mean number of documents in a block,
+    ``period`` the number of steps to which shares are exact.
     """
-    sizes = docs.where(F.col("source").isNotNull()).groupBy("source").agg(F.count("*").alias("n"))
-    if weights is not None:
-        sizes = sizes.where(F.col("source").isin(list(weights)))
-    own = {row.source: row.n for row in sizes.orderBy(F.desc("n"), "source").limit(POOLS - 1).collect()}
-    pool = F.when(F.col("source").isin(list(own)), F.col("source")) if own else F.lit(None).cast("string")
-    if rest := docs.where(pool.isNull()).count():
-        own[None] = rest
-    wanted = [n ** tempering if weights is None else weights.get(source, min(weights.values()))
-              for source, n in own.items()]
-    shares = integer_shares(wanted, period) if own else []
-    slots = schedule(shares)
+    spark = docs.sparkSession
+    pool = F.col("source") if weights is None else F.when(F.col("source").isin(list(weights)), F.col("source"))
+    sizes = docs.groupBy(pool.alias("pool")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "pool").collect()
+    own = {row.pool: row.n for row in sizes}
     blocks = [-(-n // block) for n in own.values()]
-    last = max(((b - 1) // share * period + slot[(b - 1) % share]
-                for b, share, slot in zip(blocks, shares, slots, strict=True)), default=0)
-    rows = [(source, b, share, (last // period + 1) * share // b + 1, slot)
-            for source, b, share, slot in zip(own, blocks, shares, slots, strict=True)]
-    plan = docs.sparkSession.createDataFrame(rows, PLACED).withColumnRenamed("source", "pool")
-
-    tie = F.xxhash64("doc_id")
-    taken = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), pool.alias("pool"), tie.alias("tie"))
+    wanted = [n ** tempering if weights is None else weights.get(source, min(weights.values(), default=1))
+              for source, n in own.items()]
+    shares = integer_shares([w * b / n for w, b, n in zip(wanted, blocks, own.values(), strict=True)], period) if own else []
+    length = max((-(-b * period // share) for b, share in zip(blocks, shares, strict=True)), default=0)
+    slots = schedule(shares, length)
+    last = max((slot[b - 1] for b, slot in zip(blocks, slots, strict=True)), default=-1)
+    used = [np.array(slot, np.int64) for slot in slots]
+    used = [slot[slot <= last] for slot in used]
+    turns = [(len(slot) - 1) // b for b, slot in zip(blocks, used, strict=True)]
+
+    source_ids = range(len(own))
+    plan = spark.createDataFrame(pa.table({
+        "pool": pa.array(list(own), pa.string()), "pool_id": pa.array(source_ids, pa.int64()),
+        "blocks": pa.array(blocks, pa.int64()), "turns": pa.array(turns, pa.int64())}))
+    none = [np.zeros(0, np.int64)]
+    placed = spark.createDataFrame(pa.table({
+        "pool_id": np.repeat(np.arange(len(used)), [len(slot) for slot in used]).astype(np.int64),
+        "number": np.concatenate(none + [np.arange(len(slot)) for slot in used]),
+        "slot": np.concatenate(none + used)}))
+
+    taken = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), pool.alias("pool"),
+                        F.xxhash64("doc_id").alias("tie"))
     turned = taken.join(F.broadcast(plan), taken.pool.eqNullSafe(plan.pool)).select(
-        "doc", "tie", "blocks", "share", "slots", F.explode(F.sequence(F.lit(0), F.col("turns"))).alias("epoch"))
-    number: Column = F.pmod("tie", "blocks") + F.col("epoch") * F.col("blocks")
-    slot = F.floor(number / F.col("share")) * period + F.get("slots", (number % F.col("share")).cast("int"))
-    return turned.select("doc", "tie", "epoch", slot.alias("slot")).where(F.col("slot") <= last)
+        "doc", "tie", "blocks", "pool_id", F.explode(F.sequence(F.lit(0), F.col("turns"))).alias("epoch"))
+    numbered = turned.withColumn("number", F.pmod("tie", "blocks") + F.col("epoch") * F.col("blocks"))
+    return numbered.join(F.broadcast(placed) if last < BROADCAST_BLOCKS else placed, ["pool_id", "number"]).select(
+        "doc", "tie", "epoch", "slot")
 
 
 def in_order(placed: DataFrame) -> DataFrame:

@@ -167,6 +167,14 @@ def test_schedule_stays_within_a_block():
             assert abs(sum(s < t for s in own) - t * share / 97) < 1
 
 
+def test_schedule_keeps_to_the_given_weights():
+    weights = np.array([1 / 3, *[2 / 57] * 19])
+    slots = mixing.schedule(mixing.integer_shares(weights.tolist(), 1 << 50), 20_000)
+    for weight, own in zip(weights / weights.sum(), slots):
+        before = np.searchsorted(own, np.arange(20_001))
+        assert np.abs(before - np.arange(20_001) * weight).max() < 1.001
+
+
 def test_mix_keeps_every_document(spark, odd_docs):
     placed = mixing.positions(odd_docs, block=2, period=64).collect()
     assert {(r.doc_id, r.source) for r in placed} == {(r.doc_id, r.source) for r in odd_docs.collect()}
