@@ -175,6 +175,14 @@ def test_schedule_keeps_to_the_given_weights():
         assert np.abs(before - np.arange(20_001) * weight).max() < 1.001
 
 
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "CONCAT('s', id % 300) AS source")
+    weights = {f"s{i}": 1 + i % 3 for i in range(300)}
+    number = Counter(r.source for r in mixing.positions(docs, weights=weights, block=1).collect())
+    for source, weight in weights.items():
+        assert number[source] >= 30 and abs(number[source] / sum(number.values()) * 600 / weight - 1) < 0.1
+
+
 def test_mix_keeps_every_document(spark, odd_docs):
     placed = mixing.positions(odd_docs, block=2, period=64).collect()
     assert {(r.doc_id, r.source) for r in placed} == {(r.doc_id, r.source) for r in odd_docs.collect()}
