@@ -8,9 +8,15 @@ licence notices stand on a line of their own.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: One file for each further licence, named by its id: a title, a blank line and the terms.
+TEXTS = Path(__file__).with_name("license_texts")
+
 # Licence id and text: short notices, and full texts without their copyright lines.
 KNOWN_LICENSES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -51,6 +57,23 @@ software.
 3. This notice may not be removed or altered from any source distribution."""),
 ]
 
+# Titles under which the same terms are found, besides the one in their text.
+OTHER_TITLES = {
+    "MIT": ["The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "Zlib": ["The zlib License", "zlib/libpng License"],
+    "BSD-3-Clause": ["The 3-Clause BSD License", "New BSD License", "The BSD License", "BSD License"],
+    "BSD-2-Clause": ["The 2-Clause BSD License", "Simplified BSD License", "The BSD License", "BSD License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+# What follows the terms and is often left out.
+APPENDIX = re.compile(r"\n\s*(END OF TERMS AND CONDITIONS|Exhibit A - |EXHIBIT A )")
+
+# A copyright line names a holder or a year; terms that are wrapped before "copyright" go on with other words.
+COPYRIGHT_LINE = (r"(?m)^\W*((copyright|\(c\))[^\n]*\d{4}|©|copyright[ \t]*(\(c\)|©)|copyright[ \t]+(?!(holders?|owners?|notices?|"
+                  r"laws?|licen[sc]es?|statements?|interests?|permission|disclaimer|protection|treaty|rights?|and|or|on|in|"
+                  r"is|of|to|for|as|with|under|that|status|doctrines|line)\b)\w)[^\n]*$")
+
 # Spellings that licence texts use for the same word; the right-hand one counts.
 EQUIVALENT_SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization",
@@ -61,7 +84,7 @@ EQUIVALENT_SPELLINGS = {
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the text in canonical form; null if nothing is left of it."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     words = "|".join(EQUIVALENT_SPELLINGS)
     spelled = text
@@ -71,8 +94,28 @@ def canonical_digest(text: Column) -> Column:
     return F.when(text != "", F.sha2(text, 256))
 
 
-def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = KNOWN_LICENSES) -> DataFrame:
+def all_licenses() -> list[tuple[str, str]]:
+    """Id and text of every known licence: under each title and none, with and without what follows the terms."""
+    found = [(name, text) for name, text in KNOWN_LICENSES if "\n" not in text]
+    full = [(name, *text.split("\n", 1)) for name, text in KNOWN_LICENSES if "\n" in text]
+    for file in sorted(TEXTS.glob("*.txt")):
+        text = file.read_text(encoding="utf-8").strip()
+        title, terms = re.split(r"\n\s*\n", text, maxsplit=1)
+        full.append((file.stem, "" if file.stem == "Unlicense" else title, text if file.stem == "Unlicense" else terms))
+    for name, title, terms in full:
+        bodies = {terms, terms.replace("http://", "https://")}
+        for body in list(bodies):
+            if end := APPENDIX.search(body):
+                bodies |= {body[:end.start()], body[:end.end()] if "END" in end[1] else body[:end.start()]}
+        for heading in {title, title.replace("http://", "https://"), "", *OTHER_TITLES.get(name, [])}:
+            for reserved in ("", "All rights reserved.\n"):
+                found += [(name, f"{heading}\n{reserved}{body}") for body in sorted(bodies)]
+    return found
+
+
+def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
     """The digest of each known licence; of licences with equal texts the first id in order counts."""
+    licenses = all_licenses() if licenses is None else licenses
     known = spark.createDataFrame(licenses, "license string, text string")
     return (known.select(canonical_digest(F.col("text")).alias("digest"), "license").where("digest IS NOT NULL")
             .groupBy("digest").agg(F.min("license").alias("license")))

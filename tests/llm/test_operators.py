@@ -101,6 +101,21 @@ def test_licenses_ignore_case_spelling_and_copyright_lines(spark, odd_docs):
     assert found == {r.doc_id: "MIT" if r.doc_id == 13 else None for r in odd_docs.collect()}
 
 
+def test_full_texts_of_common_licenses_are_known(spark):
+    files = sorted(licenses.TEXTS.glob("*.txt"))
+    rows = [(file.stem, file.read_text(encoding="utf-8")) for file in files]
+    mit = next(text for name, text in licenses.KNOWN_LICENSES if name == "MIT" and "\n" in text).split("\n", 1)[1]
+    bsd = dict(rows)["BSD-3-Clause"].split("\n\n", 1)[1]
+    rows += [("MIT", f"The MIT License (MIT)\n\n{holder}\n\n{mit.replace(' COPYRIGHT', chr(10) + 'COPYRIGHT')}")
+             for holder in ("Copyright (c) The Authors", "Copyright The Authors", "Copyright 2020 The Authors")]
+    rows += [("BSD-3-Clause", "Copyright (c) The Authors\nAll rights reserved.\n\n" + bsd),
+             ("Apache-2.0", dict(rows)["Apache-2.0"].split("END OF TERMS")[0])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+    assert {"Apache-2.0", "BSD-2-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Unlicense"} <= set(found.values())
+
+
 @pytest.mark.parametrize("counters", [1, 3, 10_000])
 def test_exact_copies(odd_docs, rows, counters):
     groups = defaultdict(list)
