@@ -1,8 +1,8 @@
 """Identify languages word by word with a linear-chain conditional random field.
 
-Words have features: their first and last letters, the letter triples after
-their start, and the word itself if the training texts hold it often enough (the
-lexicon). Learned transitions between neighbouring words let a text switch
+Words have features: their first and last letters, all letter triples and
+letters beyond ASCII inside them, and the word itself if the training texts hold
+it often enough (the lexicon). So a clause without spaces counts as a whole. Learned transitions between neighbouring words let a text switch
 languages. The forward-backward algorithm gives each word's probability for each
 language; a document's language is the one with most words.
 """
@@ -24,20 +24,45 @@ SLICE_BYTES = 1 << 22
 SEQUENCE, RUN = 60, 20
 
 
-def features(part: texts.Texts, words: texts.Words, lexicon: np.ndarray) -> np.ndarray:
-    """For each word the buckets of its affixes, letter triples and lexicon entry (bucket 0 for none)."""
+class Features(NamedTuple):
+    """Buckets of features: a row of ``fixed`` for each word (0 for none), and any number of ``inner`` ones.
+
+    ``word`` is the word of each inner feature.
+    """
+
+    fixed: np.ndarray
+    inner: np.ndarray
+    word: np.ndarray
+
+    def reorder(self, order: np.ndarray) -> Features:
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return Features(self.fixed[order], self.inner, place[self.word])
+
+
+def features(part: texts.Texts, words: texts.Words, lexicon: np.ndarray) -> Features:
+    """Each word's affixes and lexicon entry, and the letter triples and letters beyond ASCII inside it."""
     start, end, hash_spans = words.start, words.end, texts.span_hasher(part.data, fold_case=True)
-    affixes = [(start, np.minimum(start + n, end)) for n in (1, 2, 3)]
-    affixes += [(np.maximum(end - n, start), end) for n in (1, 2, 3)]
-    triples = [(np.minimum(start + i, end), np.minimum(start + i + 3, end)) for i in (1, 2, 3, 4)]
-    found = np.empty((len(start), len(affixes) + len(triples) + 1), np.int32)
-    for column, (first, last) in enumerate(affixes + triples):
-        kind = np.uint64(min(column, len(affixes)) + 1)
-        hashes = texts.mix(hash_spans(first, last) + kind)
-        found[:, column] = np.where(last > first, hashes % np.uint64(BUCKETS - 1) + np.uint64(1), 0)
+    letters = np.append(np.flatnonzero((part.data & 0xC0) != 0x80), len(part.data))
+    first, last = np.searchsorted(letters, start), np.searchsorted(letters, end)
+
+    def buckets(begin: np.ndarray, stop: np.ndarray, kind: int) -> np.ndarray:
+        hashes = texts.mix(hash_spans(letters[begin], letters[stop]) + np.uint64(kind))
+        return np.where(stop > begin, hashes % np.uint64(BUCKETS - 1) + np.uint64(1), 0).astype(np.int32)
+
+    columns = [buckets(first, np.minimum(first + n, last), n) for n in (1, 2, 3)]
+    columns += [buckets(np.maximum(last - n, first), last, n + 3) for n in (1, 2, 3)]
     own = hash_spans(start, end)
-    found[:, -1] = np.where(np.isin(own, lexicon), own % np.uint64(BUCKETS - 1) + np.uint64(1), 0)
-    return found
+    columns.append(np.where(np.isin(own, lexicon), own % np.uint64(BUCKETS - 1) + np.uint64(1), 0).astype(np.int32))
+
+    size = last - first
+    word = np.repeat(np.arange(len(start)), size)
+    at = np.arange(len(word)) + np.repeat(first - np.cumsum(size) + size, size)
+    triple = (at > first[word]) & (at + 3 <= last[word])
+    wide = part.data[letters[at]] >= 0x80
+    return Features(np.stack(columns, 1), np.concatenate([buckets(at[triple], at[triple] + 3, 7),
+                                                          buckets(at[wide], at[wide] + 1, 8)]),
+                    np.concatenate([word[triple], word[wide]]))
 
 
 def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,9 +107,9 @@ class Field(NamedTuple):
     weights: np.ndarray
     moves: np.ndarray
 
-    def word_scores(self, found: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(found), len(self.languages)))
-        for column in found.T:
+    def word_scores(self, found: Features) -> np.ndarray:
+        total = np.stack([np.bincount(found.word, own[found.inner], len(found.fixed)) for own in self.weights.T], 1)
+        for column in found.fixed.T:
             total += self.weights[column]
         return total
 
@@ -115,10 +140,10 @@ def train(sample: list[str], labels: list[str], rounds: int = 40) -> Field:
     lexicon = own[number >= 5]
     found = features(part, words, lexicon)
     truth = np.searchsorted(languages, labels)[words.rows()]
-    runs = np.array_split(np.arange(len(found)), np.arange(RUN, len(found), RUN))
+    runs = np.array_split(np.arange(len(truth)), np.arange(RUN, len(truth), RUN))
     mixed = np.concatenate([runs[i] for i in np.random.default_rng(1).permutation(len(runs))])
-    found, truth = found[mixed], truth[mixed]
-    first = np.append(np.arange(0, len(found), SEQUENCE), len(found))
+    found, truth = found.reorder(mixed), truth[mixed]
+    first = np.append(np.arange(0, len(truth), SEQUENCE), len(truth))
     n = len(languages)
     field = Field(languages, lexicon, np.zeros((BUCKETS, n)), np.zeros((n, n)))
     seen = np.zeros((n, n))
@@ -129,7 +154,8 @@ def train(sample: list[str], labels: list[str], rounds: int = 40) -> Field:
         likely, moved = forward_backward(field.word_scores(found), first, field.moves)
         miss = -likely
         miss[np.arange(len(truth)), truth] += 1
-        slope = np.stack([sum(np.bincount(column, miss[:, k], BUCKETS) for column in found.T) for k in range(n)], 1)
+        slope = np.stack([sum((np.bincount(column, own, BUCKETS) for column in found.fixed.T),
+                              np.bincount(found.inner, own[found.word], BUCKETS)) for own in miss.T], 1)
         slope -= 0.5 * field.weights
         weight_size += slope ** 2
         field.weights[:] += 0.2 * slope / np.sqrt(weight_size)

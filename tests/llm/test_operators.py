@@ -290,6 +290,16 @@ def test_languages_of_held_out_texts(spark, odd_docs):
     assert odd[5] == odd[6] == odd[7] == "und" and odd[9] in ("en", "de")
 
 
+def test_languages_without_spaces_are_told_by_whole_clauses():
+    # Made-up clauses of two invented languages; only the letters inside them differ.
+    rng = np.random.default_rng(4)
+    inside = {"x": "山川田日月火水木金土", "y": "春夏秋冬東西南北上下"}
+    clauses = [("一二" + "".join(rng.choice(list(inside[k]), 12)) + "三四五。", k) for _ in range(150) for k in inside]
+    field = language.train([text for text, _ in clauses[:200]], [k for _, k in clauses[:200]])
+    shares = field.shares(next(language.texts.slices(pa.array([text for text, _ in clauses[200:]]))))
+    assert [field.languages[i] for i in shares.argmax(1)] == [k for _, k in clauses[200:]]
+
+
 OPERATORS = {
     "quality": quality.judge, "licenses": licenses.scan, "exact": exact.copy_groups, "passages": passages.remove_repeated,
     "mixing": mixing.positions, "near copies": simhash.group_near_copies,
