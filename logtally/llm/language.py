@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import texts
@@ -165,19 +165,27 @@ def train(sample: list[str], labels: list[str], rounds: int = 40) -> Field:
     return field
 
 
-def identify(docs: DataFrame, held_out: str, sample: int = 800, longest: int = 20_000) -> DataFrame:
+def training_texts(docs: DataFrame, sample: int, longest: int) -> DataFrame:
+    """Up to ``sample`` different texts of each language, chosen by a hash, with their first ``longest`` characters."""
+    labelled = docs.select("lang", F.substring("text", 1, longest).alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("h", F.xxhash64("text"))
+    by_hash = Window.partitionBy("lang").orderBy("h")
+    chosen = labelled.select("lang", "h").distinct().withColumn("place", F.row_number().over(by_hash)).where(
+        F.col("place") <= sample).drop("place")
+    return labelled.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
+
+
+def identify(docs: DataFrame, held_out: str, sample: int = 200, longest: int = 20_000) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred and score, the language's share of the words.
 
-    ``held_out`` is an SQL condition. The field is trained on ``sample`` of the
-    other documents that have a language, chosen by a hash of their doc_id among
-    those of at most ``longest`` characters. Texts that are null or have no
+    ``held_out`` is an SQL condition. The field is trained on up to ``sample``
+    different texts of every language among the other documents, however rare it
+    is; of each text the first ``longest`` characters count. Texts that are null or have no
     letter are ``und`` with score 0, as are all if there is nothing to learn
     from. Repeated rows give equal rows.
     """
     out = F.coalesce(F.expr(held_out), F.lit(False))
-    labelled = docs.where(~out & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                          & (F.length("text") <= longest)).select("text", "lang", F.xxhash64("doc_id").alias("h"))
-    rows = labelled.orderBy("h", "text", "lang").limit(sample).collect()
+    rows = training_texts(docs.where(~out), sample, longest).orderBy("h", "lang").collect()
     base = docs.select("doc_id", out.alias("held_out"), "text")
     if not rows:
         return base.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -290,6 +290,15 @@ def test_languages_of_held_out_texts(spark, odd_docs):
     assert odd[5] == odd[6] == odd[7] == "und" and odd[9] in ("en", "de")
 
 
+def test_rare_languages_are_learned_among_many_copies(spark):
+    from tests.llm.conftest import prose
+    rows = [(i, prose(i % 300 if i % 3 else 0, 30), "en") for i in range(3000)] + [(5000, "ωμέγα άλφα βήτα " * 9, "el")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = language.training_texts(docs, 50, 100).collect()
+    assert Counter(r.lang for r in texts) == {"en": 50, "el": 1}
+    assert len({r.text for r in texts}) == 51
+
+
 def test_languages_without_spaces_are_told_by_whole_clauses():
     # Made-up clauses of two invented languages; only the letters inside them differ.
     rng = np.random.default_rng(4)
