@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from conftest import LINES_SCHEMA, delivered
+from tests.helpers import LINES_SCHEMA, delivered
 from logtally.operators.parse import parse_logs
 from logtally.plans import jobs, tasks
 from logtally.sinks.text import read_text_lines, write_csv, write_report

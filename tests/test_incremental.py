@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from conftest import LINES_SCHEMA, SMALL_LOG, delivered, rows
+from tests.helpers import LINES_SCHEMA, SMALL_LOG, delivered, rows
 from logtally.operators.parse import parse_logs
 from logtally.plans import incremental, tasks
 

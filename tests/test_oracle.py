@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck
+from tests.helpers import data_dir, duck
 from logtally import suite
 from logtally.plans import approx, breakdowns, incremental, jobs, quality, runs, stored, tasks, text
 from logtally.sources import lines as source_lines

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tests.helpers import data_dir
 from logtally.operators.parse import parse_logs
 from logtally.plans import params, quality, tasks
 from logtally.sources.tables import read_log_lines, read_table

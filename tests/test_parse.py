@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import LINES_SCHEMA, delivered, rows
+from tests.helpers import LINES_SCHEMA, delivered, rows
 from logtally.operators.parse import parse_logs, parse_logs_layout, quarantine_lines
 
 # Invented edge-case lines for the parser.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from tests.helpers import data_dir
 from logtally import suite
 from logtally.plans import tasks
 

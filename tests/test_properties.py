@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tests.helpers import data_dir
 from logtally import suite
 from logtally.operators.parse import parse_logs, quarantine_lines
 from logtally.plans import breakdowns, runs, tasks

@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import LINES_SCHEMA, SMALL_LOG, delivered, rows
+from tests.helpers import LINES_SCHEMA, SMALL_LOG, delivered, rows
 from logtally.operators.parse import parse_logs, quarantine_lines
 from logtally.plans import tasks
 from logtally.streaming import queries as sq

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows
+from tests.helpers import rows
 from logtally.operators.parse import parse_logs_layout
 from logtally.plans import tasks
 

@@ -12,7 +12,7 @@ from logtally.plans import jobs
 from logtally.sources.counts import parse_counts
 from logtally.streaming.epochs import read_epochs, write_epoch
 from pyspark.sql import functions as F
-from tests.conftest import LINES_SCHEMA, SMALL_LOG
+from tests.helpers import LINES_SCHEMA, SMALL_LOG
 
 
 @pytest.fixture()

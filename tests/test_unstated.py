@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tests.helpers import data_dir
 from logtally import suite
 from logtally.functions.columns import ntz_literal
 from logtally.operators.parse import parse_logs
