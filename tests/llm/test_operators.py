@@ -21,6 +21,7 @@ from logtally.llm import (bpe, components, exact, language, licenses, mixing, pa
                           token_files)
 from logtally.llm.jobs import id_remainder, tokenizer_file
 from logtally.session import new_work_folder
+from tests.llm.helpers import SCHEMA, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,7 +57,6 @@ def test_quality_measures(odd_docs, rows):
 
 
 def test_perplexity_bands_reject_noise(spark):
-    from tests.llm.conftest import SCHEMA, prose
     noise = " ".join(digest(str(i)) for i in range(120))
     docs = spark.createDataFrame([(i, prose(i, 100), "en", "a", 1) for i in range(60)] + [(99, noise, "en", "a", 1)], SCHEMA)
     assert [r.doc_id for r in quality.judge(docs).where("NOT kept").collect()] == [99]
@@ -72,7 +72,6 @@ def test_bands_tell_junk_from_clean_texts(spark):
 
 
 def test_every_language_has_its_own_model(spark):
-    from tests.llm.conftest import SCHEMA, prose
     # Made-up languages: the same invented prose, each with its letters moved on by another distance.
     rows = [(100 * k + i, "".join(chr(0x400 + 32 * k + ord(c) % 32) if c.isalpha() else c for c in prose(i, 60)),
              f"l{k:02}", "a", 1) for k in range(40) for i in range(5 if k < 39 else 4)]
