@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.llm import (bpe, exact, language, licenses, mixing, passages, quality, scoring, simhash,
-                          token_files)
+from logtally.llm import (bpe, byte_ranks, exact, infill, language, licenses, mixing, passages, phrases, quality,
+                          scoring, simhash, token_files)
 from logtally.session import new_work_folder
 from logtally.sources.tables import read_table
 
@@ -61,3 +61,16 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    return infill.digests(infill.output_pieces(read_table(spark, folder, "documents"), seed=7, rate=100, spm_rate=50))
+
+
+def rank_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    ranks = byte_ranks.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return byte_ranks.round_trip(read_table(spark, folder, "documents"), ranks)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.find_phrases(read_table(spark, folder, "documents"), least=100, top=2000)

@@ -290,7 +290,6 @@ def test_languages_of_held_out_texts(spark, odd_docs):
 
 
 def test_rare_languages_are_learned_among_many_copies(spark):
-    from tests.llm.conftest import prose
     rows = [(i, prose(i % 300 if i % 3 else 0, 30), "en") for i in range(3000)] + [(5000, "ωμέγα άλφα βήτα " * 9, "el")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     texts = language.training_texts(docs, 50, 100).collect()
