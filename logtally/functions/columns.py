@@ -100,6 +100,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_name(path: Column) -> Column:
+    """The part of a path before its last slash, empty when it has none."""
+    return F.regexp_extract(path, DOTALL + "^(.*)/", 1)
+
+
 def is_data_file(path: Column) -> Column:
     """True for files whose name starts with neither ``_`` nor a dot (not markers or checksums)."""
     name = file_name(path)

@@ -32,6 +32,9 @@ from logtally.functions.columns import (
 
 LINE_KEY = ("path", "offset")
 
+# Offsets are split into chunks of this many bytes for work in file order.
+OFFSET_CHUNK_BITS = 20
+
 # Reasons for which a line is not a well-formed log event, in the order tested.
 MALFORMED_REASONS = ("empty", "too_few_tokens", "bad_time")
 
@@ -202,3 +205,16 @@ def parse_logs_layout(lines: DataFrame, dedup_key: Sequence[str] | None = LINE_K
 def distinct_lines(lines: DataFrame, dedup_key: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per delivered line, whatever its content: ``(path, offset, host, value)``."""
     return _dedup(lines.select(*_present(lines, [*dedup_key, "host"]), "value"), dedup_key)
+
+
+def first_deliveries(lines: DataFrame, *columns: str | Column, by: Sequence[str] = ("path",)) -> DataFrame:
+    """One row per line as first delivered: ``(*by, chunk, offset, *columns)``.
+
+    ``chunk`` is the line's megabyte of its file. All lines of a chunk lie in one
+    partition, so that windows and aggregates over a chunk need no further shuffle.
+    """
+    keys = [*by, "chunk", "offset"]
+    named = lines.select(*by, F.shiftright("offset", OFFSET_CHUNK_BITS).alias("chunk"), "offset",
+                         F.struct(*columns).alias("_line"), "ingested_at")
+    return (named.repartition(*keys[:-1]).groupBy(*keys).agg(F.min_by("_line", "ingested_at").alias("_line"))
+            .select(*keys, "_line.*"))

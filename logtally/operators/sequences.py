@@ -76,3 +76,29 @@ def running_count(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return (local.join(before, [*by, *kcols])
             .withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
             .drop("_flag", "_local", "_before", *kcols))
+
+
+def greatest_before(df: DataFrame, by: Sequence[str], chunk: Sequence[str], order: Sequence[str], value: Column,
+                    name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among the group's earlier rows, NULL if none has one.
+
+    ``chunk`` names columns that don't decrease along the order. Rows stay in the
+    partitions of ``by`` and ``chunk`` if they are dealt by these columns already.
+    """
+    d = df.withColumn("_value", value)
+    w = Window.partitionBy(*by, *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = _before_chunks(d.groupBy(*by, *chunk).agg(F.max("_value").alias("_value")), by, chunk)
+    return (d.withColumn("_local", F.max("_value").over(w)).join(before, [*by, *chunk])
+            .withColumn(name, F.greatest("_local", "_before")).drop("_value", "_local", "_before"))
+
+
+def _before_chunks(chunks: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """For each chunk the greatest value of the chunks before it, one level of chunks at a time."""
+    *outer, last = keys
+    w = Window.partitionBy(*by, *outer).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
+    within = chunks.select(*by, *keys, F.max("_value").over(w).alias("_before"))
+    if not outer:
+        return within
+    wider = _before_chunks(chunks.groupBy(*by, *outer).agg(F.max("_value").alias("_value")), by, outer)
+    return (within.join(wider.withColumnRenamed("_before", "_wider"), [*by, *outer])
+            .withColumn("_before", F.greatest("_before", "_wider")).drop("_wider"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import STANDARD_LEVELS, TIME_PATTERN, is_data_file
-from logtally.operators.aggregates import count_rows
+from logtally.functions.columns import STANDARD_LEVELS, TIME_PATTERN, is_data_file, utf8_bytes
+from logtally.operators.aggregates import count_if, count_rows
 from logtally.operators.filters import regex_is_valid
-from logtally.operators.parse import malformed_counts, quarantine_lines
+from logtally.operators.parse import first_deliveries, malformed_counts, quarantine_lines
+from logtally.operators.sequences import greatest_before
 from logtally.plans.sql import CLASSIFIED_CTE, LINES_CTE, LOGS_WITH
 
 TASKS = ("task1", "task2", "task3", "task4")
@@ -83,6 +84,20 @@ def _bad_time(c: Column) -> Column:
     return ~c.rlike(TIME_PATTERN)
 
 
+def shard_completeness_check(lines: DataFrame) -> DataFrame:
+    """Per file, the bytes that no delivered line covers: ``(path, lines, end_offset, missing_bytes, gaps)``.
+
+    A line covers its bytes as delivered and its line feed; bytes covered twice count once.
+    """
+    end = F.col("offset") + utf8_bytes(F.col("value")) + 1
+    known = first_deliveries(lines, end.alias("end"))
+    placed = greatest_before(known, ["path"], ["chunk"], ["offset"], F.col("end"), "covered")
+    missing = F.greatest(F.col("offset") - F.coalesce("covered", F.lit(0)), F.lit(0))
+    return (placed.groupBy("path").agg(count_rows().alias("lines"), F.max("end").alias("end_offset"),
+                                       F.sum(missing).alias("missing_bytes"), count_if(missing > 0).alias("gaps"))
+            .orderBy("path"))
+
+
 def task_params_validation(params: DataFrame) -> DataFrame:
     """Each parameter set with ``valid`` and the first reason it is rejected.
 
@@ -140,3 +155,13 @@ SELECT path, host, 'no_lines' AS status FROM shard_files
 WHERE NOT (starts_with(regexp_extract(path, '[^/]*$'), '_') OR starts_with(regexp_extract(path, '[^/]*$'), '.'))
   AND path NOT IN (SELECT path FROM delivered)
 ORDER BY path"""
+
+SHARD_COMPLETENESS_CHECK_SQL = """WITH l AS (
+  SELECT path, "offset" AS s, "offset" + strlen(arg_min(value, ingested_at)) + 1 AS e
+  FROM log_lines GROUP BY path, "offset"),
+g AS (
+  SELECT *, greatest(s - coalesce(max(e) OVER (PARTITION BY path ORDER BY s
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS missing FROM l)
+SELECT path, count(*) AS lines, max(e) AS end_offset, CAST(sum(missing) AS BIGINT) AS missing_bytes,
+  count(*) FILTER (WHERE missing > 0) AS gaps
+FROM g GROUP BY path ORDER BY path"""

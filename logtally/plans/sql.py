@@ -41,6 +41,12 @@ LINES_CTE = """lines AS (
          min(ingested_at) AS ingested_at
   FROM log_lines GROUP BY path, "offset")"""
 
+# The same with host and value of the earliest delivery, should deliveries differ.
+FIRST_LINES_CTE = """lines AS (
+  SELECT path, "offset", arg_min(host, ingested_at) AS host, arg_min(value, ingested_at) AS value,
+         min(ingested_at) AS ingested_at
+  FROM log_lines GROUP BY path, "offset")"""
+
 CLASSIFIED_CTE = f"""tokens AS (
   SELECT *, rtrim(value, ' ') AS t, string_split(rtrim(value, ' '), ' ') AS toks FROM lines),
 classified AS (

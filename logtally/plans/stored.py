@@ -7,10 +7,12 @@ path and line number) are read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.aggregates import count_rows
+from logtally.operators.runs import with_run_id
+from logtally.plans.sql import CLASSIFIED_CTE, LINES_CTE, LOGS_CTE
 from logtally.sources.counts import parse_counts, rejected_counts
 
 SECOND_KEY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -41,18 +43,42 @@ def resort_stored_counts(stored: DataFrame) -> DataFrame:
             .orderBy("path", "position"))
 
 
+def _kind() -> Column:
+    return F.element_at(F.split(F.col("path"), "/"), -2)
+
+
 def stored_counts_merge(stored: DataFrame) -> DataFrame:
     """Counts of many result files combined per kind and key: ``(kind, key, files, n)``.
 
     ``kind`` is the folder holding the file (timeline, ranking or levels).
     """
     rows = parse_counts(_lines(stored))
-    kind = F.element_at(F.split(F.col("path"), "/"), -2).alias("kind")
-    return (rows.groupBy(kind, "key").agg(F.count_distinct("path").alias("files"),
+    return (rows.groupBy(_kind().alias("kind"), "key").agg(F.count_distinct("path").alias("files"),
                                           F.sum("n").cast("long").alias("n"))
             .orderBy("kind", "key"))
 
 
+def stale_level_reports(logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Levels whose kept count no longer agrees with the run's log: ``(path, run_id, level, stored, current)``.
+
+    A level report is a file in a folder named levels below its run's folder.
+    ``stored`` is NULL where the report has no readable count for the level, and
+    ``current`` is 0 where the log has no such line. The log is counted once for all
+    reports.
+    """
+    kept = with_run_id(stored).where((_kind() == "levels") & F.col("run_id").isNotNull())
+    reports = kept.select("path", "run_id").distinct()
+    counted = parse_counts(_lines(kept.select("path", "line_no", "value"))).groupBy(
+        "path", F.col("key").alias("level")).agg(F.sum("n").alias("stored"))
+    current = (with_run_id(logs.select("path", "level")).groupBy("run_id", "level")
+               .agg(count_rows().alias("current")))
+    expected = reports.join(current, "run_id").select("path", "level", "current")
+    return (expected.join(counted, ["path", "level"], "full")
+            .withColumn("current", F.coalesce("current", F.lit(0).cast("long")))
+            .where(~F.col("stored").eqNullSafe(F.col("current"))).join(reports, "path")
+            .select("path", "run_id", "level", "stored", "current").orderBy("path", "level"))
+
+
 # Reference SQL (DuckDB) of the analyses above.
 _PARSED_SQL = r"""WITH f AS (SELECT path, line_no, any_value(value) AS value FROM count_files GROUP BY path, line_no),
 t AS (SELECT path, line_no, regexp_replace(value, '^[ \t]+|[ \t]+$', '', 'g') AS v FROM f),
@@ -71,3 +97,20 @@ FROM parsed WHERE regexp_full_match(key, '[0-9]{2}:[0-9]{2}:[0-9]{2}') ORDER BY
 STORED_COUNTS_MERGE_SQL = _PARSED_SQL + """SELECT string_split(path, '/')[-2] AS kind, key,
   count(DISTINCT path) AS files, CAST(sum(n) AS BIGINT) AS n
 FROM parsed GROUP BY kind, key ORDER BY kind, key"""
+
+STALE_LEVEL_REPORTS_SQL = _PARSED_SQL + f""", {LINES_CTE},
+{CLASSIFIED_CTE},
+{LOGS_CTE},
+reports AS (
+  SELECT DISTINCT path, TRY_CAST(regexp_extract(path, '(?:^|/)run-([0-9]+)(?:/|$)', 1) AS BIGINT) AS run_id
+  FROM count_files WHERE string_split(path, '/')[-2] = 'levels'),
+counted AS (SELECT path, key AS level, CAST(sum(n) AS BIGINT) AS stored FROM parsed GROUP BY path, key),
+current AS (
+  SELECT TRY_CAST(regexp_extract(path, '(?:^|/)run-([0-9]+)(?:/|$)', 1) AS BIGINT) AS run_id, level, count(*) AS n
+  FROM logs GROUP BY 1, 2),
+levels AS (
+  SELECT r.path, r.run_id, c.level FROM reports r JOIN current c USING (run_id)
+  UNION SELECT r.path, r.run_id, c.level FROM reports r JOIN counted c USING (path))
+SELECT l.path, l.run_id, l.level, s.stored, coalesce(c.n, 0) AS current
+FROM levels l LEFT JOIN counted s USING (path, level) LEFT JOIN current c ON c.run_id = l.run_id AND c.level = l.level
+WHERE l.run_id IS NOT NULL AND s.stored IS DISTINCT FROM coalesce(c.n, 0) ORDER BY l.path, l.level"""

@@ -19,6 +19,7 @@ from logtally.plans import (
     approx,
     breakdowns,
     classify,
+    events,
     incremental,
     jobs,
     params,
@@ -240,6 +241,24 @@ def shard_listing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
                                            read_table(spark, folder, "shard_files"))
 
 
+def shard_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.shard_completeness_check(read_log_lines(spark, folder))
+
+
+def multiline_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with the lines that continue them; lines that belong to no event are written aside."""
+    parts = f"{new_work_folder(spark, 'multiline-events')}/parts"
+    events.write_event_parts(read_log_lines(spark, folder), parts)
+    return events.read_multiline_events(spark, parts)
+
+
+def dated_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The event table parted by day, written with its side tables and read back."""
+    out = f"{new_work_folder(spark, 'dated-events')}/events"
+    events.write_dated_events(read_log_lines(spark, folder), _runs(spark, folder), out)
+    return events.read_dated_events(spark, out)
+
+
 def task_params_validation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.task_params_validation(read_table(spark, folder, "task_params"))
 
@@ -335,6 +354,10 @@ def resort_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stored.resort_stored_counts(read_table(spark, folder, "count_files"))
 
 
+def stale_level_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.stale_level_reports(logs(spark, folder), read_table(spark, folder, "count_files"))
+
+
 def stored_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     return stored.stored_counts_merge(read_table(spark, folder, "count_files"))
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import data_dir, duck
 from logtally import suite
-from logtally.plans import approx, breakdowns, incremental, jobs, quality, runs, stored, tasks, text
+from logtally.plans import approx, breakdowns, events, incremental, jobs, quality, runs, stored, tasks, text
 from logtally.sources import lines as source_lines
 from logtally.streaming import queries as streaming
 
@@ -46,6 +46,10 @@ CASES = {
     "unknown_level_counts": (suite.unknown_level_counts, quality.UNKNOWN_LEVEL_COUNTS_SQL),
     "redelivered_lines": (suite.redelivered_lines, quality.REDELIVERED_LINES_SQL),
     "shard_listing_reconcile": (suite.shard_listing_reconcile, quality.SHARD_LISTING_RECONCILE_SQL),
+    "shard_completeness_check": (suite.shard_completeness_check, quality.SHARD_COMPLETENESS_CHECK_SQL),
+    "stale_level_reports": (suite.stale_level_reports, stored.STALE_LEVEL_REPORTS_SQL),
+    "multiline_events": (suite.multiline_events, events.MULTILINE_EVENTS_SQL),
+    "dated_event_log": (suite.dated_event_log, events.DATED_EVENT_LOG_SQL),
     "level_counts_by_host": (suite.level_counts_by_host, breakdowns.LEVEL_COUNTS_BY_HOST_SQL),
     "longest_message_by_host": (suite.longest_message_by_host, breakdowns.LONGEST_MESSAGE_BY_HOST_SQL),
     "error_share_by_second": (suite.error_share_by_second, breakdowns.ERROR_SHARE_BY_SECOND_SQL),
