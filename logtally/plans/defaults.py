@@ -32,6 +32,10 @@ TOP_WORDS = 20
 GAP_MS = 1000
 MIN_BURST = 20
 
+# Error incidents: how long a host stays in trouble after a burst, and how many hosts make an incident.
+LINGER_SECONDS = 60
+INCIDENT_HOSTS = 2
+
 # Lateness threshold of the delivery reports.
 LATE_SECONDS = 600
 

@@ -14,6 +14,9 @@ tasks instead of one.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +130,36 @@ def cumulative_errors_by_run(logs: DataFrame, runs: DataFrame, level: str = D.LE
             .orderBy("run_id", "second"))
 
 
+def error_share_changes(logs: DataFrame, runs: DataFrame, level: str = D.LEVEL) -> DataFrame:
+    """Per run, the second at which its share of ``level`` lines changes most.
+
+    Returns ``(run_id, change_second, share_before, share_after)``. Between two seconds
+    with lines all cuts are alike, so each second with lines gives one cut, just after
+    it. Strengths are compared as whole fractions; a run has at most 86,400 seconds.
+    """
+    rows = attach_runs(logs.select("path", "time_ms", "level"), runs)
+    second = F.floor(run_ms(F.col("time_ms"), F.col("started_at")) / 1000).cast("long").alias("second")
+    per_second = rows.groupBy("run_id", second).agg(count_rows().alias("lines"),
+                                                    count_if(F.col("level") == F.lit(level)).alias("errors"))
+
+    def strongest(seconds: pd.DataFrame) -> pd.DataFrame:
+        seconds = seconds.sort_values("second")
+        lines, errors = int(seconds["lines"].sum()), int(seconds["errors"].sum())
+        before = errors_before = 0
+        best = None
+        for at, n, e in zip(*(seconds[c].tolist()[:-1] for c in ("second", "lines", "errors"))):
+            before, errors_before = before + n, errors_before + e
+            strength = Fraction((errors * before - errors_before * lines) ** 2, before * (lines - before))
+            if best is None or strength > best[0]:
+                best = strength, at + 1, errors_before / before, (errors - errors_before) / (lines - before)
+        found = [(seconds["run_id"].iloc[0], *best[1:])] if best else []
+        return pd.DataFrame(found, columns=["run_id", "change_second", "share_before", "share_after"])
+
+    return (per_second.groupBy("run_id")
+            .applyInPandas(strongest, "run_id long, change_second long, share_before double, share_after double")
+            .orderBy("run_id"))
+
+
 def injected_pattern_share(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run with a pattern: lines, lines whose message matches the run's own pattern, and the share."""
     settings = runs.where(F.col("pattern").isNotNull()).select("run_id", "pattern", "frequency")
@@ -300,6 +333,20 @@ SELECT run_id, second, errors,
   CAST(sum(errors) OVER (PARTITION BY run_id ORDER BY second) AS BIGINT) AS cumulative
 FROM s ORDER BY run_id, second"""
 
+ERROR_SHARE_CHANGES_SQL = _RUNS_WITH + f""", s AS (
+  SELECT run_id, {_RUN_MS} // 1000 AS second, count(*) AS n, count(*) FILTER (WHERE level = {sql_str(D.LEVEL)}) AS e
+  FROM runlogs GROUP BY run_id, second),
+c AS (
+  SELECT run_id, second + 1 AS change_second, sum(n) OVER w AS nb, sum(e) OVER w AS eb,
+    sum(n) OVER (PARTITION BY run_id) AS n, sum(e) OVER (PARTITION BY run_id) AS e
+  FROM s WINDOW w AS (PARTITION BY run_id ORDER BY second)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY
+    ((e * nb - eb * n) * (e * nb - eb * n)) / (nb * (n - nb)) DESC, change_second) AS place
+  FROM c WHERE nb < n)
+SELECT run_id, change_second, eb / nb AS share_before, (e - eb) / (n - nb) AS share_after
+FROM r WHERE place = 1 ORDER BY run_id"""
+
 LEVEL_TRANSITIONS_SQL = _RUNS_WITH + """, p AS (
   SELECT level, lead(level) OVER (PARTITION BY run_id ORDER BY path, "offset") AS next_level FROM runlogs)
 SELECT level, next_level, count(*) AS n FROM p WHERE next_level IS NOT NULL

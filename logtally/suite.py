@@ -20,6 +20,7 @@ from logtally.plans import (
     breakdowns,
     classify,
     events,
+    hosts,
     incremental,
     jobs,
     params,
@@ -199,6 +200,21 @@ def error_bursts(spark: SparkSession, folder: str, gap_ms: int = D.GAP_MS,
                              min_size)
 
 
+def error_share_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.error_share_changes(logs(spark, folder), _runs(spark, folder))
+
+
+def error_incidents(spark: SparkSession, folder: str, linger_seconds: int = D.LINGER_SECONDS,
+                    min_hosts: int = D.INCIDENT_HOSTS, min_size: int = D.MIN_BURST) -> DataFrame:
+    bursts = error_bursts(spark, folder, min_size=min_size)
+    return hosts.error_incidents(hosts.host_troubles(bursts, _runs(spark, folder), linger_seconds), min_hosts)
+
+
+def host_clock_drift(spark: SparkSession, folder: str) -> DataFrame:
+    typed = parse_logs(read_log_lines(spark, folder), first_ingested=True)
+    return hosts.host_clock_drift(hosts.delivery_lags(typed, _runs(spark, folder)))
+
+
 def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return runs.level_transitions(logs(spark, folder), _runs(spark, folder))
 
@@ -339,6 +355,13 @@ def top_message_words(spark: SparkSession, folder: str, k: int = D.TOP_WORDS) ->
     return text.top_message_words(layout(spark, folder), k)
 
 
+def message_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index from words to lines, written as a table and read back."""
+    out = f"{new_work_folder(spark, 'word-index')}/index"
+    text.write_word_index(layout(spark, folder), out)
+    return text.read_word_index(spark, out)
+
+
 def unicode_message_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return text.unicode_message_lengths(layout(spark, folder))
 

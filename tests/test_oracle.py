@@ -50,6 +50,8 @@ CASES = {
     "stale_level_reports": (suite.stale_level_reports, stored.STALE_LEVEL_REPORTS_SQL),
     "multiline_events": (suite.multiline_events, events.MULTILINE_EVENTS_SQL),
     "dated_event_log": (suite.dated_event_log, events.DATED_EVENT_LOG_SQL),
+    "error_share_changes": (suite.error_share_changes, runs.ERROR_SHARE_CHANGES_SQL),
+    "message_word_index": (suite.message_word_index, text.MESSAGE_WORD_INDEX_SQL),
     "level_counts_by_host": (suite.level_counts_by_host, breakdowns.LEVEL_COUNTS_BY_HOST_SQL),
     "longest_message_by_host": (suite.longest_message_by_host, breakdowns.LONGEST_MESSAGE_BY_HOST_SQL),
     "error_share_by_second": (suite.error_share_by_second, breakdowns.ERROR_SHARE_BY_SECOND_SQL),
