@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.aggregates import count_rows
 from logtally.operators.filters import interval_condition, pattern_condition
 from logtally.operators.ordering import count_order, rank_by_count
-from logtally.functions.columns import code_points, time_to_ms
+from logtally.functions.columns import code_points, second_label, time_to_ms
 from logtally.operators.parse import (
     LAYOUT_COLUMNS,
     QUARANTINE_COLUMNS,
@@ -31,7 +31,6 @@ from logtally.operators.parse import (
     token_message,
     token_time,
 )
-from logtally.operators.sequences import running_count
 from logtally.functions.columns import parse_time_param
 from logtally.plans import defaults as D
 from logtally.plans import tasks
@@ -39,9 +38,6 @@ from logtally.plans.sql import LOGS_WITH, sql_str
 from logtally.sinks.text import read_text_lines, refuse_existing, write_csv, write_report
 from logtally.sources.counts import read_counts
 
-# Lines of a source file are numbered in chunks of this many offset bytes.
-OFFSET_CHUNK_BITS = 20
-
 LOG_TABLE_SCHEMA = ("path string, offset long, host string, time string, time_ms long, level string, message string, "
                     "message_length long, value string, reason string, kind string")
 LAYOUT_SCHEMA = ("path string, offset long, host string, time string, time_ms long, thread string, level string, "
@@ -182,22 +178,50 @@ def report_busiest_error_intervals(logs: DataFrame, timeline_output: str, output
     return rank_by_count(stored, "bucket").orderBy("position")
 
 
+def task_summary(lines: DataFrame, start: str, end: str, pattern: str, length_pattern: str,
+                 level: str = D.LEVEL) -> DataFrame:
+    """One aggregate that answers all four tasks, made in one scan.
+
+    Counts lines per malformed reason and host, or per level, whether the line is a hit
+    of task 1, and the second if it is a hit of task 2; with task 4's longest message. So
+    it has at most a day's seconds more rows than there are levels and malformed hosts.
+    """
+    value, ok = F.col("value"), F.col("reason").isNull()
+    key = [c for c in ("path", "offset") if "offset" in lines.columns]
+    host = F.col("host") if "host" in lines.columns else F.lit(None).cast("string")
+    parsed = lines.select(*key, host.alias("host"), malformed_reason(value).alias("reason"), token_time(value).alias("time"),
+                          token_level(value).alias("level"), token_message(value).alias("message"))
+    parsed = parsed.withColumn("time_ms", F.when(ok, time_to_ms(F.col("time"))))
+    hit = ok & interval_condition(start, end) & pattern_condition(pattern)
+    rows = parsed.select(*key, "reason", F.when(~ok, F.col("host")).alias("host"), F.when(ok, F.col("level")).alias("level"),
+                         hit.alias("hit"), F.when(hit & (F.col("level") == level), second_label(F.col("time"))).alias("bucket"),
+                         F.when(ok & pattern_condition(length_pattern), code_points(F.col("message"))).alias("length"))
+    return ((rows.dropDuplicates(key) if key else rows).groupBy("reason", "host", "level", "hit", "bucket")
+            .agg(count_rows().alias("n"), F.max("length").alias("max_length")))
+
+
 def write_task_reports(lines: DataFrame, output: str, start: str, end: str, pattern: str,
                        length_pattern: str) -> DataFrame:
     """Run all four tasks on raw lines, for instance those of a text folder, and write their reports.
 
     Below ``output``, which must not exist, each report is one text file in the
     folder task1 to task4; task2-timeline keeps the counts per second, and
-    malformed the malformed lines per reason. Returns ``(task, line_no, line)``.
+    malformed the malformed lines per reason. The lines are read once. Returns
+    ``(task, line_no, line)``.
     """
     spark = lines.sparkSession
     refuse_existing(spark, output)
-    report_matched_level_counts(lines, f"{output}/task1", f"{output}/malformed-task1", start, end, pattern)
-    hits = interval_condition(start, end) & pattern_condition(pattern)
-    logs = parse_logs(lines, dedup_key=["path", "offset"] if "offset" in lines.columns else None, where=hits)
-    report_busiest_error_intervals(logs, f"{output}/task2-timeline", f"{output}/task2", start, end, pattern)
-    report_level_counts(lines, f"{output}/task3", f"{output}/malformed")
-    report_longest_matched_message(lines, f"{output}/task4", f"{output}/malformed-task4", length_pattern)
+    summary = task_summary(lines, start, end, pattern, length_pattern).checkpoint()
+    typed = summary.where(F.col("reason").isNull())
+    n = F.sum("n").cast("long").alias("n")
+    write_report(typed.where("hit").groupBy("level").agg(n), f"{output}/task1", order_by=["level"])
+    write_report(typed.where("bucket IS NOT NULL").groupBy("bucket").agg(n), f"{output}/task2-timeline", sep="\t",
+                 order_by=["bucket"])
+    write_report(read_counts(spark, f"{output}/task2-timeline", "bucket"), f"{output}/task2", order_by=count_order("bucket"))
+    write_report(typed.groupBy("level").agg(n), f"{output}/task3", order_by=["level"])
+    write_report(typed.groupBy("level").agg(F.max("max_length").alias("max_length")).where("max_length IS NOT NULL"),
+                 f"{output}/task4", order_by=["level"])
+    write_report(_malformed(summary), f"{output}/malformed", order_by=["host", "reason"])
     reports = [report_lines(spark, f"{output}/{task}").select(F.lit(task).alias("task"), "line_no", "line")
                for task in ("task1", "task2", "task3", "task4")]
     return reduce(DataFrame.unionByName, reports).orderBy("task", "line_no")
@@ -252,25 +276,26 @@ def report_lines(spark: SparkSession, output: str) -> DataFrame:
 def reshard(lines: DataFrame, output: str, max_lines: int = 1000) -> DataFrame:
     """Rewrite lines as text shards of at most ``max_lines`` lines; returns ``(path, offset, value, file)``.
 
-    Lines are numbered within their source file (in offset order, in chunks
-    so that one large file is numbered by many tasks) and shard ``k`` of a
-    file takes lines ``k * max_lines`` to ``(k + 1) * max_lines - 1``. Each
-    shard is written by one task into its own folder; the file holding each
-    line is read back from the written files.
+    Lines are dealt to tasks by path and offset, and each task writes its lines in
+    this order to one folder, opening a new shard whenever one is full. The file
+    holding each line is found from the folder's listing and the line's place.
     """
     if max_lines < 1:
         raise ValueError(f"max_lines must be at least 1, got {max_lines}")
-    numbered = running_count(lines.select("path", "offset", "value"), ["path"], ["offset"],
-                             [F.shiftright(F.col("offset"), OFFSET_CHUNK_BITS)], F.lit(True), "line_no")
-    # A digest of the path: the path itself may be too long for a folder name.
-    shard = F.concat(F.md5("path"), F.lit("-"), F.floor((F.col("line_no") - 1) / max_lines).cast("string"))
-    keyed = numbered.withColumn("shard", shard).checkpoint()
-    (keyed.select("value", "shard").repartition("shard")
-     .write.mode("errorifexists").partitionBy("shard").text(output))
+    # The lower 33 bits of the generated ids number the rows of a partition from 0.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = (lines.select("path", "offset", "value").repartitionByRange("path", "offset")
+              .sortWithinPartitions("path", "offset")
+              .select("*", F.spark_partition_id().alias("part"), place.alias("place")).checkpoint())
+    (placed.select("value", "part", "place").sortWithinPartitions("part", "place").select("value", "part")
+     .write.mode("errorifexists").option("maxRecordsPerFile", max_lines).partitionBy("part").text(output))
     # The listing is read without file contents: the binary source skips them when unselected.
     files = (lines.sparkSession.read.format("binaryFile").load(output)
-             .select("shard", F.col("path").alias("file")))
-    return keyed.join(files, "shard").select("path", "offset", "value", "file")
+             .select(F.regexp_extract("path", "/part=([0-9]+)/[^/]*$", 1).cast("int").alias("part"), F.col("path").alias("file")))
+    order = Window.partitionBy("part").orderBy(F.length("file"), "file")
+    numbered = files.select("part", "file", (F.row_number().over(order) - 1).cast("long").alias("shard"))
+    return (placed.withColumn("shard", F.floor(F.col("place") / max_lines)).join(numbered, ["part", "shard"])
+            .select("path", "offset", "value", "file"))
 
 
 # Reference SQL (DuckDB) of the delivered files, as numbered lines.

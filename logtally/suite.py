@@ -412,11 +412,11 @@ def level_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_tsv_lines(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,
-                       pattern: str = D.PATTERN, level: str = D.LEVEL) -> DataFrame:
-    work = new_work_folder(spark, "timeline")
-    jobs.timeline_tsv(logs_where(spark, folder, _hits(start, end, pattern, level)), f"{work}/timeline",
-                      start, end, pattern, level)
-    return jobs.report_lines(spark, f"{work}/timeline")
+                       pattern: str = D.PATTERN, level: str = D.LEVEL, output: str | None = None) -> DataFrame:
+    """The per-second counts kept as tab-separated text at ``output``, which must not exist; returns its lines."""
+    output = output or f"{new_work_folder(spark, 'timeline')}/timeline"
+    jobs.timeline_tsv(logs_where(spark, folder, _hits(start, end, pattern, level)), output, start, end, pattern, level)
+    return jobs.report_lines(spark, output)
 
 
 def export_csv(spark: SparkSession, folder: str, start: str = D.START, end: str = D.END,

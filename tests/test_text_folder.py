@@ -68,3 +68,32 @@ def test_empty_table_and_long_paths(spark, scratch):
     assert jobs.read_typed_logs(spark, f"{scratch}/typed").count() == 0
     long = spark.createDataFrame([("h", "/logs/" + "x" * 300, 0, "line", None)], LINES_SCHEMA)
     assert jobs.reshard(long, f"{scratch}/shards").count() == 1
+    assert jobs.reshard(empty, f"{scratch}/none").count() == 0
+
+
+def test_all_tasks_read_the_text_once(small_lines):
+    summary = jobs.task_summary(small_lines, "00:00:00.000", "23:59:59.999", "[a-c]", "i")
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+
+
+def test_many_shards_share_a_folder(spark, scratch):
+    lines = spark.range(5000).selectExpr("concat('/l/x', id % 7) AS path", "id AS offset", "concat('line ', id) AS value")
+    found = jobs.reshard(lines.repartition(5), f"{scratch}/shards", max_lines=3)
+    files = {row.file.removeprefix("file:"): row.values for row in found.groupBy("file").agg(
+        F.collect_set("value").alias("values")).collect()}
+    assert found.count() == 5000 and len({os.path.dirname(file) for file in files}) <= 8 < len(files) / 100
+    for path, values in list(files.items())[:200]:
+        with open(path) as file:
+            written = file.read().splitlines()
+        assert set(written) == set(values) and 0 < len(written) <= 3
+
+
+def test_timeline_goes_to_the_chosen_path(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = suite.timeline_tsv_lines(spark, folder, output=f"{scratch}/timeline").collect()
+    part, = [f for f in os.listdir(f"{scratch}/timeline") if f.startswith("part-")]
+    with open(f"{scratch}/timeline/{part}") as file:
+        assert file.read() == "".join(f"{row.line}\n" for row in lines)
+    with pytest.raises(Exception, match="(?i)exist"):
+        suite.timeline_tsv_lines(spark, folder, output=f"{scratch}/timeline")
