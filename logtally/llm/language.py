@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import texts
@@ -22,6 +22,8 @@ BUCKETS = 1 << 16
 SLICE_BYTES = 1 << 22
 #: Words in a training sequence, made of runs from different documents.
 SEQUENCE, RUN = 60, 20
+#: Runs taken from a long text; parts in which the training texts of a language are chosen.
+RUNS, PARTS = 20, 64
 
 
 class Features(NamedTuple):
@@ -165,14 +167,25 @@ def train(sample: list[str], labels: list[str], rounds: int = 40) -> Field:
     return field
 
 
+def spread_runs(text: Column, longest: int) -> Column:
+    """The text, or of a longer one evenly spaced runs from its beginning to its end, ``longest`` characters together."""
+    size = longest // RUNS
+    step = (F.length(text) - size) / (RUNS - 1)
+    runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.substr(text, (1 + i * step).cast("int"), F.lit(size)))
+    return F.when(F.length(text) <= longest, text).otherwise(F.array_join(runs, " "))
+
+
 def training_texts(docs: DataFrame, sample: int, longest: int) -> DataFrame:
-    """Up to ``sample`` different texts of each language, chosen by a hash, with their first ``longest`` characters."""
-    labelled = docs.select("lang", F.substring("text", 1, longest).alias("text")).where(
+    """Up to ``sample`` different texts of each language, chosen by a hash; see :func:`spread_runs` for long ones."""
+    labelled = docs.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("h", F.xxhash64("text"))
-    by_hash = Window.partitionBy("lang").orderBy("h")
-    chosen = labelled.select("lang", "h").distinct().withColumn("place", F.row_number().over(by_hash)).where(
-        F.col("place") <= sample).drop("place")
-    return labelled.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
+    # The first of each part are found before those of all, so that one language is not left to one task.
+    chosen = labelled.select("lang", "h", F.pmod("h", F.lit(PARTS)).alias("part")).distinct()
+    for by in (["lang", "part"], ["lang"]):
+        chosen = (chosen.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy("h")))
+                  .where(F.col("place") <= sample).drop("place"))
+    return (labelled.join(F.broadcast(chosen.drop("part")), ["lang", "h"]).groupBy("lang", "h")
+            .agg(F.min(spread_runs(F.col("text"), longest)).alias("text")))
 
 
 def identify(docs: DataFrame, held_out: str, sample: int = 200, longest: int = 20_000) -> DataFrame:
@@ -180,7 +193,7 @@ def identify(docs: DataFrame, held_out: str, sample: int = 200, longest: int = 2
 
     ``held_out`` is an SQL condition. The field is trained on up to ``sample``
     different texts of every language among the other documents, however rare it
-    is; of each text the first ``longest`` characters count. Texts that are null or have no
+    is; of a text beyond ``longest`` characters, runs from all over it count. Texts that are null or have no
     letter are ``und`` with score 0, as are all if there is nothing to learn
     from. Repeated rows give equal rows.
     """

@@ -70,7 +70,7 @@ OTHER_TITLES = {
 APPENDIX = re.compile(r"\n\s*(END OF TERMS AND CONDITIONS|Exhibit A - |EXHIBIT A )")
 
 # A copyright line names a holder or a year; terms that are wrapped before "copyright" go on with other words.
-COPYRIGHT_LINE = (r"(?m)^\W*((copyright|\(c\))[^\n]*\d{4}|©|copyright[ \t]*(\(c\)|©)|copyright[ \t]+(?!(holders?|owners?|notices?|"
+COPYRIGHT_LINE = (r"(?m)^[^\w\r\n]*((copyright|\(c\))[^\n]*\d{4}|©|copyright[ \t]*(\(c\)|©)|copyright[ \t]+(?!(holders?|owners?|notices?|"
                   r"laws?|licen[sc]es?|statements?|interests?|permission|disclaimer|protection|treaty|rights?|and|or|on|in|"
                   r"is|of|to|for|as|with|under|that|status|doctrines|line)\b)\w)[^\n]*$")
 

@@ -19,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.sequences import running_count
+
 #: Up to so many blocks, their slots are broadcast to the documents.
 BROADCAST_BLOCKS = 1 << 22
+#: Documents that one task numbers at a time.
+RANGE_ROWS = 20_000
 
 
 def integer_shares(weights: list[float], period: int) -> list[int]:
@@ -53,14 +57,16 @@ def schedule(shares: list[int], length: int | None = None) -> list[list[int]]:
 
 
 def place(docs: DataFrame, weights: dict[str, float] | None = None, tempering: float = 0.8, block: int = 16,
-          period: int = 1 << 50) -> DataFrame:
+          period: int = 1 << 50, most_turns: int = 100) -> DataFrame:
     """The documents' columns in a struct ``doc`` with ``slot``, ``epoch`` and ``tie``, in no order.
 
     ``weights`` gives each source's target share of the documents; without it a
     source of n documents gets n ** ``tempering``. Every source counts singly,
     null among them; sources that ``weights`` doesn't name are one pool with the
     least weight. ``block`` is the largest mean number of documents in a block,
-    ``period`` the number of steps to which shares are exact.
+    ``period`` the number of steps to which shares are exact. Blocks of a source differ
+    by one document at most. A source with far less weight than documents makes the
+    others repeat; beyond ``most_turns`` times the input this is an error.
     """
     spark = docs.sparkSession
     pool = F.col("source") if weights is None else F.when(F.col("source").isin(list(weights)), F.col("source"))
@@ -71,6 +77,9 @@ def place(docs: DataFrame, weights: dict[str, float] | None = None, tempering: f
               for source, n in own.items()]
     shares = integer_shares([w * b / n for w, b, n in zip(wanted, blocks, own.values(), strict=True)], period) if own else []
     length = max((-(-b * period // share) for b, share in zip(blocks, shares, strict=True)), default=0)
+    if length > most_turns * max(sum(blocks), 1):
+        raise ValueError(f"to use every document once at these weights, the output needs {length} blocks for the "
+                         f"{sum(blocks)} that there are; raise the least weights or most_turns")
     slots = schedule(shares, length)
     last = max((slot[b - 1] for b, slot in zip(blocks, slots, strict=True)), default=-1)
     used = [np.array(slot, np.int64) for slot in slots]
@@ -80,7 +89,8 @@ def place(docs: DataFrame, weights: dict[str, float] | None = None, tempering: f
     source_ids = range(len(own))
     plan = spark.createDataFrame(pa.table({
         "pool": pa.array(list(own), pa.string()), "pool_id": pa.array(source_ids, pa.int64()),
-        "blocks": pa.array(blocks, pa.int64()), "turns": pa.array(turns, pa.int64())}))
+        "blocks": pa.array(blocks, pa.int64()), "turns": pa.array(turns, pa.int64()),
+        "documents": pa.array(list(own.values()), pa.int64())}))
     none = [np.zeros(0, np.int64)]
     placed = spark.createDataFrame(pa.table({
         "pool_id": np.repeat(np.arange(len(used)), [len(slot) for slot in used]).astype(np.int64),
@@ -89,9 +99,15 @@ def place(docs: DataFrame, weights: dict[str, float] | None = None, tempering: f
 
     taken = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), pool.alias("pool"),
                         F.xxhash64("doc_id").alias("tie"))
-    turned = taken.join(F.broadcast(plan), taken.pool.eqNullSafe(plan.pool)).select(
-        "doc", "tie", "blocks", "pool_id", F.explode(F.sequence(F.lit(0), F.col("turns"))).alias("epoch"))
-    numbered = turned.withColumn("number", F.pmod("tie", "blocks") + F.col("epoch") * F.col("blocks"))
+    known = taken.join(F.broadcast(plan), taken.pool.eqNullSafe(plan.pool)).drop("pool")
+    # Documents are numbered in the order of their hash, a small range of hashes at a time.
+    ranges = max(1, sum(own.values()) // RANGE_ROWS)
+    chunk = F.floor((F.col("tie") / 2.0 ** 64 + 0.5) * ranges)
+    ordered = running_count(known, ["pool_id"], ["tie"], [chunk], F.lit(True), "place")
+    block_number = F.floor((F.col("place") - 1) * F.col("blocks") / F.col("documents"))
+    numbered = ordered.select("doc", "tie", "blocks", "pool_id", block_number.alias("block"),
+                              F.explode(F.sequence(F.lit(0), F.col("turns"))).alias("epoch")).withColumn(
+        "number", F.col("block") + F.col("epoch") * F.col("blocks"))
     return numbered.join(F.broadcast(placed) if last < BROADCAST_BLOCKS else placed, ["pool_id", "number"]).select(
         "doc", "tie", "epoch", "slot")
 

@@ -5,8 +5,8 @@ for every step of a logarithmic scale up to c. Probing step by step until one is
 missing gives the count to within a factor. The filter holds every n-gram and
 grows with their number. It is broadcast in parts of bounded size, which a task
 reads in turn if there are several. Probabilities interpolate those of
-word pairs and single words; words never seen share the mass that words seen
-once suggest.
+word pairs and single words. The words seen once tell how likely an unseen word is
+(Good and Turing), and with those seen twice how many such words there are (Chao).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import texts
@@ -72,6 +72,10 @@ def steps_of(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
 
 
+def scale_step(n: str) -> Column:
+    return F.floor(F.log(n) / F.log(F.lit(STEP)) + 1e-9) + 1
+
+
 def counts_of(steps: np.ndarray) -> np.ndarray:
     """The middle of the counts that end at a step; 0 for none."""
     low, high = np.ceil(STEP ** (steps - 1.0) - 1e-9), np.ceil(STEP ** steps.astype(float) - 1e-9) - 1
@@ -104,8 +108,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_filter(counts: DataFrame, part_bits: int) -> Filter:
     """A filter of all n-grams, in parts of at most ``part_bits`` bits (one segment at least)."""
     context = counts.sparkSession.sparkContext
-    step = F.floor(F.log("n") / F.log(F.lit(STEP)) + 1e-9) + 1
-    entries = counts.agg(F.coalesce(F.sum(step), F.lit(0))).first()[0]
+    entries = counts.agg(F.coalesce(F.sum(scale_step("n")), F.lit(0))).first()[0]
     segments, width = int(entries * ENTRY) // SEGMENT + 1, max(1, part_bits // SEGMENT)
 
     def segment(rows: pa.Table) -> pa.Table:
@@ -128,9 +131,15 @@ def build_filter(counts: DataFrame, part_bits: int) -> Filter:
 
 
 class Model(NamedTuple):
+    """``total`` is the sum of the filter's counts of single words; ``unseen`` the share of all words never seen.
+
+    That share is divided among ``unseen_words``, the number of words that may still turn up.
+    """
+
     filter: Filter
-    total: int
+    total: float
     unseen: float
+    unseen_words: float
     weight: float = 0.25
 
     def score(self, found: np.ndarray) -> np.ndarray:
@@ -139,13 +148,27 @@ class Model(NamedTuple):
         together, at = np.unique(pairs(found), return_inverse=True)
         steps = self.filter.steps(np.concatenate([own, texts.mix(together)]))
         number, joint = counts_of(steps[:len(own)]), counts_of(steps[len(own):])[at]
-        single = np.where(number > 0, number / self.total * (1 - self.unseen), self.unseen)[where]
+        single = np.where(number > 0, number / self.total * (1 - self.unseen),
+                          self.unseen / self.unseen_words)[where]
         before = np.concatenate([[0.0], number[where][:-1]])
         before[0] = number[np.searchsorted(own, END)]
         follows = np.minimum(joint / np.maximum(before, 1), 1)
         return np.log10(np.where(before > 0, self.weight * follows + (1 - self.weight) * single, single))
 
 
+def fit(counts: DataFrame, filter_bits: int) -> tuple[Model, int, int]:
+    """The model of the counts (gram, pair, n), the number of all tokens and that of different ones."""
+    words = counts.where("NOT pair")
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Steps 1 and 2 of the scale hold the words seen once and twice; a count of 64 bits has 108 steps at most.
+    by_step = dict(words.groupBy(scale_step("n").cast("int")).count().collect())
+    distinct, once, twice = sum(by_step.values()), by_step.get(1, 0), by_step.get(2, 0)
+    held = sum(size * counts_of(np.array([step]))[0] for step, size in by_step.items())
+    model = Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits), max(held, 1.0), max(once, 1) / (total + 1),
+                  max(1.0, once * (once - 1) / (2 * (twice + 1))))
+    return model, total, distinct
+
+
 def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filter_bits: int = 1 << 29) -> DataFrame:
     """One row per document with the model's score and that of single-word counts plus one.
 
@@ -161,10 +184,9 @@ def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filte
     learnt = docs.where(~out).select("text").mapInArrow(count_grams, "gram long, pair boolean, n long")
     counts = keep(learnt.groupBy("gram", "pair").agg(F.sum("n").alias("n")), "ngram-counts")
     words = counts.where("NOT pair").select("gram", "n")
-    total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    model, total, distinct = fit(counts, filter_bits)
     frequent = words.where(F.col("n") * common > total).toPandas().astype("int64").sort_values("gram")
     known = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), frequent["n"].to_numpy()))
-    model = Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits), max(total, 1), max(once, 1) / (total + 1))
     slice_bytes = texts.SLICE_BYTES if len(model.filter.parts) == 1 else PART_SLICE
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -307,12 +307,18 @@ def test_languages_without_spaces_are_told_by_whole_clauses():
     assert [field.languages[i] for i in shares.argmax(1)] == [k for _, k in clauses[200:]]
 
 
+def stored_checksums(docs):
+    path = new_work_folder(docs.sparkSession, "tokens")
+    token_files.write_tokens(docs, tokenizer_file(), path)
+    return token_files.read_checksums(docs.sparkSession, path)
+
+
 OPERATORS = {
     "quality": quality.judge, "licenses": licenses.scan, "exact": exact.copy_groups, "passages": passages.remove_repeated,
     "mixing": mixing.positions, "near copies": simhash.group_near_copies,
     "scores": lambda docs: scoring.score_documents(docs, "doc_id = 1", filter_bits=1 << 20),
     "languages": lambda docs: language.identify(docs, "doc_id = 1", sample=10),
-    "bpe": lambda docs: bpe.round_trip(docs, tokenizer_file()),
+    "bpe": lambda docs: bpe.round_trip(docs, tokenizer_file()), "stored tokens": stored_checksums,
 }
 
 
