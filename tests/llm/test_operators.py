@@ -78,16 +78,38 @@ def test_every_language_has_its_own_model(spark):
     found = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
     bits = defaultdict(dict)
     for r in found:
-        bits[r.doc_id % 100][r.doc_id // 100] = r.bits_per_byte
-    alone = {r.doc_id % 100: r.bits_per_byte for r in quality.judge(
+        bits[r.doc_id % 100][r.doc_id // 100] = r.bits_per_character
+    alone = {r.doc_id % 100: r.bits_per_character for r in quality.judge(
         spark.createDataFrame([row for row in rows if row[2] == "l39"], SCHEMA)).collect()}
     assert all(math.isclose(bits[i][39], value, rel_tol=1e-6) for i, value in alone.items())
 
 
 def test_kneser_ney_probabilities_sum_to_one():
-    grams = np.unique(np.random.default_rng(3).integers(0, quality.CLASSES**3, 5000))
-    scores = quality.KneserNey(grams, np.arange(len(grams)) % 6 + 1).all_scores()
-    assert np.allclose(np.exp2(scores).reshape(-1, quality.CLASSES).sum(1), 1, atol=0.02)
+    rng, bits = np.random.default_rng(3), quality.BITS
+    signs = np.array([97, 98, 0x4E2D, 0x6587, 0x1F600, 0xE9])
+    grams = np.unique(rng.choice(signs, (80, 3)) @ np.array([1 << 2 * bits, 1 << bits, 1]))
+    model = quality.KneserNey(grams, np.arange(len(grams)) % 6 + 1)
+    for before in [*(grams >> bits), 5 << bits | 97, 5 << bits | 6]:
+        own = np.unique(grams & quality.LAST)
+        assert math.isclose(np.exp2(model.score(before << bits | own)).sum(), 1, abs_tol=1e-3)
+
+
+def test_characters_of_every_width():
+    words = ["", "aé漢😀", "\x7f\x80߿ࠀ￿\U00010000\U0010ffff", "x"]
+    points, first = quality.characters(next(quality.texts.slices(pa.array(words))))
+    assert points.tolist() == [ord(c) for word in words for c in word]
+    assert np.diff(first).tolist() == [len(word) for word in words]
+
+
+def test_chinese_junk_is_told_from_clean_texts(spark):
+    # Made-up sentences of common two-character words; the junk has the same characters in random order.
+    rng = np.random.default_rng(5)
+    words = ["我们", "今天", "学习", "中文", "老师", "学生", "喜欢", "看书", "北京", "天气", "很好", "朋友", "一起", "吃饭"]
+    clean = [" ".join("".join(rng.choice(words, 4)) for _ in range(60)) for _ in range(60)]
+    junk = ["".join(rng.permutation(list(text))) for text in clean[:3]]
+    junk = [" ".join(text.replace(" ", "")[i:i + 8] for i in range(0, 480, 8)) for text in junk]
+    docs = spark.createDataFrame([(i, text, "zh", "a", 1) for i, text in enumerate(clean + junk)], SCHEMA)
+    assert sorted(r.doc_id for r in quality.judge(docs).where("NOT kept").collect()) == [60, 61, 62]
 
 
 def test_licenses_ignore_case_spelling_and_copyright_lines(spark, odd_docs):
