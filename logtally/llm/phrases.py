@@ -27,8 +27,10 @@ LONGEST = 5
 COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 # 16 MB: room for the frequent pairs of some 100 GB of text; beyond it, windows are cut less often.
 FILTER_BITS = 1 << 27
-# Hashes gathered before they are counted in a task.
-GATHERED = 1 << 22
+# Hashes gathered before they are counted in a task, and the bits of a hash that are counted.
+GATHERED, COUNTED_BITS = 1 << 22, np.uint64((1 << 40) - 1)
+# Parts over which the phrases of one language are dealt to meet its number of words.
+PARTS = 64
 
 # A-Z in lower case; signs that end a piece of text as line feeds.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -63,7 +65,7 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     gathered, size = [], 0
 
     def counted() -> pa.RecordBatch:
-        hashes, n = np.unique(np.concatenate([np.empty(0, np.uint64), *gathered]), return_counts=True)
+        hashes, n = np.unique(np.concatenate([np.empty(0, np.uint64), *gathered]) & COUNTED_BITS, return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     for batch in batches:
@@ -79,9 +81,9 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def frequent_bits(docs: DataFrame, least: int, bits: int) -> np.ndarray:
     """A table with a bit set for every word and pair that occurs at least so often; its size is fixed."""
-    words = (docs.select("text").mapInArrow(_count_hashes, "hash long, n long")
-             .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-             .select(F.pmod("hash", F.lit(bits)).alias("bit")).groupBy(F.shiftright("bit", 5).alias("place"))
+    frequent = keep(docs.select("text").mapInArrow(_count_hashes, "hash long, n long")
+                    .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent")
+    words = (frequent.select(F.pmod("hash", F.lit(bits)).alias("bit")).groupBy(F.shiftright("bit", 5).alias("place"))
              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 31 AS INT))")).alias("bits"))).toArrow()
     table = np.zeros(bits // 32, np.uint32)
     table[words["place"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
@@ -96,7 +98,7 @@ def windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def frequent(hashes: np.ndarray) -> np.ndarray:
-        place = hashes.view(np.int64) % (32 * len(shared.value))
+        place = (hashes & COUNTED_BITS).view(np.int64) % (32 * len(shared.value))
         return (shared.value[place >> 5] >> (place & 31).astype(np.uint32)) & np.uint32(1) != 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +144,16 @@ def association(a: Column, n: Column, l: Column, r: Column) -> Column:
 
 def score(counts: DataFrame) -> DataFrame:
     """Phrases of two words and more with their weakest cut: lang, phrase, words, a, l, r, n, score."""
-    totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
+    totals = counts.where("words = 0").select("lang", F.col("n").alias("total"),
+                                              F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     known = counts.where("words > 0")
     first = known.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
     rest = known.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
     cuts = (known.where("words > 1").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
             .withColumns({"first": F.expr("substring_index(phrase, ' ', k)"),
-                          "rest": F.expr("substring_index(phrase, ' ', k - words)")}))
-    scored = (cuts.join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(totals, "lang")
+                          "rest": F.expr("substring_index(phrase, ' ', k - words)"),
+                          "part": F.pmod(F.hash("phrase"), F.lit(PARTS))}))
+    scored = (cuts.join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(totals, ["lang", "part"])
               .withColumn("score", association(F.col("n"), F.col("total"), F.col("l"), F.col("r"))))
     weakest = F.min(F.struct("score", "k", "l", "r")).alias("cut")
     return (scored.groupBy("lang", "phrase", "words", F.col("n").alias("a"), F.col("total").alias("n")).agg(weakest)
@@ -176,7 +180,8 @@ def find_phrases(docs: DataFrame, least: int = 100, top: int = 2000, share: int
     empty table gives no rows. Columns other than lang and text are not read.
     """
     docs = docs.select("lang", "text")
-    counts = keep(phrase_counts(windows(docs, frequent_bits(docs, least, filter_bits)), least), "phrases")
+    counted = keep(windows(docs, frequent_bits(docs, least, filter_bits)), "windows")
+    counts = keep(phrase_counts(counted, least), "phrases")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (score(counts).join(inside_longer(counts), ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < share * F.col("a")))
