@@ -4,8 +4,9 @@ A long window can only be repeated if the shorter windows in it are. The first
 level looks at short windows, and of those only at one in each long window: the
 one with the least hash, which is the same in every copy. Each level then
 extends what was repeated to twice the length (less an overlap, where the wanted
-length is no power of two), until the wanted length is reached or nothing is
-left. Windows are compared by 64-bit hashes.
+length is no power of two), until the wanted length is reached; documents
+without repeated windows are not read again. Short windows are compared by a
+64-bit hash, those of the wanted length by two.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from logtally.llm.texts import Texts, Words
 
 SHORTEST = 8
 NO_ID = -(1 << 63)
+#: Gives windows of the wanted length their second hash.
+SECOND_FACTOR = 0xD6E8FEB86659FD93
 
 
 def lengths(wanted: int) -> list[int]:
@@ -45,8 +48,8 @@ def chosen(hashes: np.ndarray, words: Words, short: int, long: int) -> tuple[np.
     return starts, least, windows
 
 
-def per_slice(find: Callable[[Texts, Words, np.ndarray, list], tuple[np.ndarray, np.ndarray]], marked: bool):
-    """A function for ``mapInArrow`` that emits (hash, key) for what ``find`` finds: rows and hashes."""
+def per_slice(find: Callable[[Texts, Words, np.ndarray, list], tuple[np.ndarray, ...]], marked: bool):
+    """A function for ``mapInArrow`` that emits (key, hash) for what ``find`` finds: rows and hashes, one or two each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,9 +59,10 @@ def per_slice(find: Callable[[Texts, Words, np.ndarray, list], tuple[np.ndarray,
                 hashes = texts.hash_words(part, words)
                 size = len(part.offsets) - 1
                 marks = batch.column("marks").slice(part.first_row, size) if marked else None
-                rows, found = find(part, words, hashes, marks)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(keys[part.first_row + rows])],
-                                                 ["hash", "key"])
+                rows, *found = find(part, words, hashes, marks)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[part.first_row + rows]), *[pa.array(own.view(np.int64)) for own in found]],
+                    ["key", "hash", "second_hash"][:1 + len(found)])
 
     return run
 
@@ -89,8 +93,11 @@ def first_windows(short: int, long: int):
     return per_slice(find, marked=False)
 
 
-def longer_windows(short: int, long: int, first: bool):
-    """Windows of ``long`` words whose short windows are marked: the chosen one after the first level, else both ends."""
+def longer_windows(short: int, long: int, first: bool, last: bool):
+    """Windows of ``long`` words whose short windows are marked: the chosen one after the first level, else both ends.
+
+    At the last level they get a second hash.
+    """
 
     def find(part, words, hashes, marks):
         starts, least, windows = chosen(hashes, words, short, long)
@@ -101,15 +108,21 @@ def longer_windows(short: int, long: int, first: bool):
             ends = starts + long - short
             starts = starts[is_in(keyed(rows[starts], windows[starts]), known)
                             & is_in(keyed(rows[ends], windows[ends]), known)]
-        return rows[starts], texts.hash_windows(hashes, long)[starts]
+        factors = [texts.FACTOR, SECOND_FACTOR][:1 + last]
+        return rows[starts], *[texts.hash_windows(hashes, long, factor)[starts] for factor in factors]
 
     return per_slice(find, marked=True)
 
 
 def marks_of(windows: DataFrame, last: bool) -> DataFrame:
-    """For each document its windows that another document has too; at the last level, an earlier one."""
-    owners = windows.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    shared = windows.join(owners.select("hash", "low"), "hash")
+    """For each document its windows that another document has too; at the last level, an earlier one.
+
+    The windows' owners are written before they are joined, so that Spark can
+    split the join where very many documents share a window.
+    """
+    same = windows.drop("key").columns
+    owners = windows.groupBy(*same).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    shared = windows.join(keep(owners.drop("high"), "shared-windows"), same)
     marks = (shared.where("low < key") if last else shared).groupBy("key").agg(F.collect_set("hash").alias("marks"))
     return keep(marks, "repeated-windows")
 
@@ -119,7 +132,8 @@ def remove_repeated(docs: DataFrame, window: int = 13) -> DataFrame:
 
     A word is removed if a window of ``window`` words over it also occurs in a
     document with a smaller doc_id. Windows are judged on the input. Null and
-    empty texts have no words. Rows that share a doc_id count as one document,
+    empty texts have no words; a long text is read whole, at once. Other columns
+    are ignored, whatever their names, and an empty table gives an empty result. Rows that share a doc_id count as one document,
     and a null doc_id as the smallest.
     """
     return cleaned(docs, window).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
@@ -131,10 +145,12 @@ def cleaned(docs: DataFrame, window: int) -> DataFrame:
     ladder = lengths(window)
     if len(ladder) == 1:
         ladder = [window, window]
-    found = rows.mapInArrow(first_windows(*ladder[:2]), "hash long, key long")
+    found = rows.mapInArrow(first_windows(*ladder[:2]), "key long, hash long")
     for level, (short, long) in enumerate(zip(ladder, ladder[1:])):
         candidates = rows.join(marks_of(found, last=False), "key", "left").where(F.size("marks") > 0)
-        found = candidates.mapInArrow(longer_windows(short, long, level == 0), "hash long, key long")
+        last = level == len(ladder) - 2
+        found = candidates.mapInArrow(longer_windows(short, long, level == 0, last),
+                                      "key long, hash long" + ", second_hash long" * last)
     repeated = rows.join(marks_of(found, last=True), "key", "left")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

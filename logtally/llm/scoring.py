@@ -4,9 +4,11 @@ The filter holds no counts, only members: an n-gram of count c is entered once
 for every step of a logarithmic scale up to c. Probing step by step until one is
 missing gives the count to within a factor. The filter holds every n-gram and
 grows with their number. It is broadcast in parts of bounded size, which a task
-reads in turn if there are several. Probabilities interpolate those of
-word pairs and single words. The words seen once tell how likely an unseen word is
-(Good and Turing), and with those seen twice how many such words there are (Chao).
+reads in turn if there are several. Probabilities of word pairs are smoothed with
+those of single words (a Dirichlet prior): the more often the first word was seen,
+the more the pair counts. The words seen once tell how likely an unseen word is
+(Good and Turing), and with those seen twice how many such words there are (Chao);
+the pairs seen once tell how strong the prior has to be.
 """
 
 from __future__ import annotations
@@ -134,13 +136,14 @@ class Model(NamedTuple):
     """``total`` is the sum of the filter's counts of single words; ``unseen`` the share of all words never seen.
 
     That share is divided among ``unseen_words``, the number of words that may still turn up.
+    Single words weigh as much as ``prior`` occurrences of the word before.
     """
 
     filter: Filter
     total: float
     unseen: float
     unseen_words: float
-    weight: float = 0.25
+    prior: float
 
     def score(self, found: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the one before it."""
@@ -152,20 +155,39 @@ class Model(NamedTuple):
                           self.unseen / self.unseen_words)[where]
         before = np.concatenate([[0.0], number[where][:-1]])
         before[0] = number[np.searchsorted(own, END)]
-        follows = np.minimum(joint / np.maximum(before, 1), 1)
-        return np.log10(np.where(before > 0, self.weight * follows + (1 - self.weight) * single, single))
+        return np.log10((np.minimum(joint, before) + self.prior * single) / (before + self.prior))
+
+
+def prior_strength(numbers: np.ndarray, held: np.ndarray, new_pairs: float) -> float:
+    """The prior with which the share ``new_pairs`` of all tokens is left to single words.
+
+    ``held`` tokens are of words seen ``numbers`` times.
+    """
+    low, high = 1e-3, 1e12
+    while high / low > 1.001:
+        middle = (low * high) ** 0.5
+        if (held * middle / (numbers + middle)).sum() < new_pairs * held.sum():
+            low = middle
+        else:
+            high = middle
+    return low
 
 
 def fit(counts: DataFrame, filter_bits: int) -> tuple[Model, int, int]:
     """The model of the counts (gram, pair, n), the number of all tokens and that of different ones."""
-    words = counts.where("NOT pair")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Steps 1 and 2 of the scale hold the words seen once and twice; a count of 64 bits has 108 steps at most.
-    by_step = dict(words.groupBy(scale_step("n").cast("int")).count().collect())
+    # Steps 1 and 2 of the scale hold what was seen once and twice; a count of 64 bits has 108 steps at most.
+    steps = counts.groupBy("pair", scale_step("n").cast("int").alias("step")).agg(
+        F.count("*").alias("size"), F.sum("n").alias("n")).collect()
+    by_step = {row.step: row.size for row in steps if not row.pair}
     distinct, once, twice = sum(by_step.values()), by_step.get(1, 0), by_step.get(2, 0)
-    held = sum(size * counts_of(np.array([step]))[0] for step, size in by_step.items())
-    model = Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits), max(held, 1.0), max(once, 1) / (total + 1),
-                  max(1.0, once * (once - 1) / (2 * (twice + 1))))
+    total = sum(row.n for row in steps if not row.pair)
+    numbers = counts_of(np.array(list(by_step), np.int64))
+    held = numbers * np.array(list(by_step.values()), np.int64)
+    pairs_once = sum(row.size for row in steps if row.pair and row.step == 1)
+    # In a small corpus nearly all pairs are new; a quarter of the weight stays with them even so.
+    prior = prior_strength(numbers, held, min(pairs_once / max(total, 1), 0.75))
+    model = Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits), max(held.sum(), 1.0),
+                  max(once, 1) / (total + 1), max(1.0, once * (once - 1) / (2 * (twice + 1))), prior)
     return model, total, distinct
 
 
@@ -174,7 +196,8 @@ def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filte
 
     ``held_out`` is an SQL condition; the model learns from all other documents.
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
-    score (both log10). Null and empty texts are the end token alone. The counts
+    score (both log10). Null and empty texts are the end token alone; long texts
+    are scored whole. The counts
     of the ``common`` most frequent words are broadcast; others, which are rare
     by then, are joined. ``filter_bits`` bounds what is broadcast of the filter at
     a time, not the filter. Repeated rows give equal rows.

@@ -5,7 +5,8 @@ most ``distance`` bits differ in at most a third of that in one of the parts.
 The anchors of a part are the code words of a Hamming code on its first 15 bits,
 with the other bits free: every value has one anchor within one bit. Fingerprints
 go to every anchor within that radius plus the threshold, and at each anchor the
-fingerprints that are at home there are compared with all that came.
+fingerprints that are at home there are compared with all that came. An anchor
+that very many reach is cut into tiles, which are compared in different tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from logtally.llm.storage import keep
 PARTS = ((0, 21), (21, 21), (42, 22))
 CODED = 15
 SEED = 42
+ANCHOR_BITS = 34
 
 
 def fingerprint(text: str, shingle: int = 4) -> int:
@@ -103,8 +105,33 @@ def link_anchor(prints: np.ndarray, at_home: np.ndarray, distance: int) -> tuple
     return prints[linked], prints[group[linked]]
 
 
-def link(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that connect all pairs within ``distance`` bits."""
+def tile(placed: DataFrame, crowd: int) -> DataFrame:
+    """Cut each anchor with more than ``crowd`` fingerprints into tiles, numbered in the upper bits of ``anchor``.
+
+    The fingerprints of such an anchor are dealt into blocks. Tile (a, b) holds
+    those at home in block a and all of block b, so every pair meets in one.
+    """
+    # There are half a million anchors at most, so their sizes can be broadcast.
+    sizes = placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    blocks = keep(sizes.select("anchor", F.ceil(F.col("n") / crowd).alias("blocks")), "crowded-anchors")
+    own, number = F.pmod(F.xxhash64("print"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+
+    def member(a: Column, b: Column, home: Column) -> Column:
+        return F.struct((a * F.col("blocks") + b).alias("tile"), home.alias("home"))
+
+    as_other = F.transform(number, lambda a: member(a, own, F.col("home") & (a == own)))
+    as_home = F.transform(F.filter(number, lambda b: F.col("home") & (b != own)), lambda b: member(own, b, F.lit(True)))
+    alone = F.array(F.struct(F.lit(0).cast("long").alias("tile"), F.col("home")))
+    tiles = F.when(F.col("blocks").isNull(), alone).otherwise(F.concat(as_other, as_home))
+    return placed.join(F.broadcast(blocks), "anchor", "left").select("anchor", "print", F.explode(tiles).alias("at")).select(
+        (F.col("anchor") + F.shiftleft("at.tile", ANCHOR_BITS)).alias("anchor"), "print", "at.home")
+
+
+def link(prints: DataFrame, distance: int, crowd: int = 1 << 16) -> DataFrame:
+    """Links (a, b) between distinct fingerprints that connect all pairs within ``distance`` bits.
+
+    No task compares more than about twice ``crowd`` fingerprints at a time.
+    """
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +163,7 @@ def link(prints: DataFrame, distance: int) -> DataFrame:
             rest = [column[last:] for column in columns]
         yield compared(rest)
 
-    placed = prints.mapInArrow(replicate, "anchor long, print long, home boolean")
+    placed = tile(prints.mapInArrow(replicate, "anchor long, print long, home boolean"), crowd)
     return placed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -145,8 +172,9 @@ def group_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> D
 
     Fingerprints are over ``shingle`` consecutive words, A-Z in lower case;
     two are linked if they differ in at most ``distance`` bits. Null and empty
-    texts have fingerprint 0. Repeated rows give equal rows. A null doc_id is
-    passed over when the least is sought.
+    texts have fingerprint 0; long texts are read whole. Repeated rows give equal
+    rows. A null doc_id is passed over when the least is sought. Other columns are
+    ignored, whatever their names, and an empty table gives an empty result.
     """
     prints = keep(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
     distinct = keep(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")

@@ -18,7 +18,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_FACTOR = 0x9E3779B97F4A7C15
+FACTOR = 0x9E3779B97F4A7C15
 
 
 class Texts(NamedTuple):
@@ -82,8 +82,8 @@ def span_hasher(data: np.ndarray, fold_case: bool = False) -> Callable[[np.ndarr
     size = SLICE_BYTES if len(data) < SLICE_BYTES else len(data) + 1
     powers = _powers if size == SLICE_BYTES else _powers.__wrapped__
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * powers(_FACTOR, size)[:len(data)], out=total[1:])
-    inverse = powers(pow(_FACTOR, -1, 1 << 64), size)
+    np.cumsum(_byte_values(fold_case)[data] * powers(FACTOR, size)[:len(data)], out=total[1:])
+    inverse = powers(pow(FACTOR, -1, 1 << 64), size)
     return lambda start, end: mix((total[end] - total[start]) * inverse[start])
 
 
@@ -110,12 +110,15 @@ def split_words(texts: Texts) -> Words:
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(start, texts.offsets))
 
 
-def hash_windows(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive words; windows across two rows are the caller's to leave out."""
+def hash_windows(hashes: np.ndarray, length: int, factor: int = FACTOR) -> np.ndarray:
+    """A hash of every ``length`` consecutive words; windows across two rows are the caller's to leave out.
+
+    Hashes with different odd factors are independent of each other.
+    """
     count = max(0, len(hashes) - length + 1)
     total = np.zeros(count, np.uint64)
     for i in range(length):
-        total = total * np.uint64(_FACTOR) + hashes[i:i + count]
+        total = total * np.uint64(factor) + hashes[i:i + count]
     return mix(total)
 
 

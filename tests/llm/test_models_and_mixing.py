@@ -89,6 +89,20 @@ def test_random_letters_score_below_prose(spark):
     assert max(found[i] for i in range(100, 105)) < min(found[i] for i in range(70, 80)) - 0.5
 
 
+def test_texts_learned_twice_score_apart(spark):
+    rows = [(i, prose(i, 100), "en", "a", 1) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(1000 + i, text, *rest) for i, text, *rest in rows[:30]], SCHEMA)
+    found = {r.doc_id: r.score / r.n_tokens for r in scoring.score_documents(docs, "false").collect()}
+    once = np.array([found[i] for i in range(30, 300)])
+    assert np.mean([found[i] > np.quantile(once, 0.9) for i in range(30)]) > 0.8
+
+
+def test_the_prior_leaves_new_pairs_their_share():
+    numbers, held = np.array([1.0, 10.0, 1000.0]), np.array([50.0, 200.0, 5000.0])
+    prior = scoring.prior_strength(numbers, held, 0.3)
+    assert abs((held * prior / (numbers + prior)).sum() / held.sum() - 0.3) < 0.001
+
+
 def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 3 = 1 THEN 'b' "
                                                           "ELSE CONCAT('s', id % 7) END AS source")

@@ -295,6 +295,26 @@ def test_anchors_meet_all_pairs_within_the_distance():
             assert homes & {int(x) for anchor, _, _ in simhash.anchors(np.array([b]), distance) for x in anchor}
 
 
+def test_crowded_anchors_lose_no_link(spark):
+    # Made-up fingerprints: chains of near copies, all close together in two of the three parts.
+    rng = np.random.default_rng(6)
+    prints = [0]
+    for i in range(150):
+        prints.append(prints[-1] ^ sum(1 << int(bit) for bit in rng.choice(20, 2 + i % 4, replace=False)))
+    table = spark.createDataFrame([(p,) for p in set(prints)], "print long")
+    want = {frozenset((a, b)) for a in set(prints) for b in set(prints) if a != b and (a ^ b).bit_count() <= 4}
+    for crowd in (20, 1 << 16):
+        links = simhash.link(table, 4, crowd).collect()
+        assert {frozenset((r.a, r.b)) for r in links if (r.a ^ r.b).bit_count() <= 4} <= want
+        roots = {r.node: r.root for r in components.connect(spark.createDataFrame(links, "a long, b long")).collect()}
+        group = {p: p for p in set(prints)}
+        for pair in want:
+            a, b = pair
+            group = {p: group[b] if g == group[a] else g for p, g in group.items()}
+        least = {g: min(p for p, own in group.items() if own == g) for g in set(group.values())}
+        assert {p: roots.get(p, p) for p in group} == {p: least[g] for p, g in group.items()}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     found = {r.node: r.root for r in components.connect(links).collect()}
