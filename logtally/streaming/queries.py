@@ -147,7 +147,8 @@ def start_shard_file_ingest(listing: DataFrame, lines: Callable[[], DataFrame],
 
     ``listing`` is the folder listing as a stream; ``lines`` opens the table of
     delivered lines, afresh for each micro-batch, so that lines delivered since
-    the start are seen. A file listed again is not reloaded.
+    the start are seen. Of that table only row groups between the least and the
+    greatest new path are read. A file listed again is not reloaded.
     """
     files = (listing.where(is_data_file(F.col("path"))).select("path", "modified_at")
              .dropDuplicates(["path"]))
@@ -156,7 +157,9 @@ def start_shard_file_ingest(listing: DataFrame, lines: Callable[[], DataFrame],
         batch.persist()
         try:
             write_epoch(batch, f"{output}/loaded", epoch_id)
-            write_epoch(parse_logs(lines().join(batch.select("path"), "path", "left_semi")), f"{output}/typed", epoch_id)
+            first, last = batch.agg(F.min("path"), F.max("path")).first()
+            near = lines().where(F.col("path").between(F.lit(first), F.lit(last)))
+            write_epoch(parse_logs(near.join(batch.select("path"), "path", "left_semi")), f"{output}/typed", epoch_id)
         finally:
             batch.unpersist()
     return _start(files, "append", load, checkpoint, trigger)
