@@ -133,8 +133,8 @@ def remove_repeated(docs: DataFrame, window: int = 13) -> DataFrame:
     A word is removed if a window of ``window`` words over it also occurs in a
     document with a smaller doc_id. Windows are judged on the input. Null and
     empty texts have no words; a long text is read whole, at once. Other columns
-    are ignored, whatever their names, and an empty table gives an empty result. Rows that share a doc_id count as one document,
-    and a null doc_id as the smallest.
+    are ignored, whatever their names, and an empty table gives an empty result.
+    Rows that share a doc_id count as one document, and a null doc_id as the smallest.
     """
     return cleaned(docs, window).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 

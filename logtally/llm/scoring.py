@@ -197,10 +197,9 @@ def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filte
     ``held_out`` is an SQL condition; the model learns from all other documents.
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score (both log10). Null and empty texts are the end token alone; long texts
-    are scored whole. The counts
-    of the ``common`` most frequent words are broadcast; others, which are rare
-    by then, are joined. ``filter_bits`` bounds what is broadcast of the filter at
-    a time, not the filter. Repeated rows give equal rows.
+    are scored whole. The counts of the ``common`` most frequent words are broadcast;
+    others, which are rare by then, are joined. ``filter_bits`` bounds what is
+    broadcast of the filter at a time, not the filter. Repeated rows give equal rows.
     """
     spark = docs.sparkSession
     out = F.coalesce(F.expr(held_out), F.lit(False))
