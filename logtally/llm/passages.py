@@ -6,7 +6,7 @@ one with the least hash, which is the same in every copy. Each level then
 extends what was repeated to twice the length (less an overlap, where the wanted
 length is no power of two), until the wanted length is reached; documents
 without repeated windows are not read again. Short windows are compared by a
-64-bit hash, those of the wanted length by two.
+64-bit hash, those of the wanted length by another 32 bits too.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def per_slice(find: Callable[[Texts, Words, np.ndarray, list], tuple[np.ndarray,
                 marks = batch.column("marks").slice(part.first_row, size) if marked else None
                 rows, *found = find(part, words, hashes, marks)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[part.first_row + rows]), *[pa.array(own.view(np.int64)) for own in found]],
+                    [pa.array(keys[part.first_row + rows]), *[pa.array(own.view(f"i{own.itemsize}")) for own in found]],
                     ["key", "hash", "second_hash"][:1 + len(found)])
 
     return run
@@ -108,8 +108,10 @@ def longer_windows(short: int, long: int, first: bool, last: bool):
             ends = starts + long - short
             starts = starts[is_in(keyed(rows[starts], windows[starts]), known)
                             & is_in(keyed(rows[ends], windows[ends]), known)]
-        factors = [texts.FACTOR, SECOND_FACTOR][:1 + last]
-        return rows[starts], *[texts.hash_windows(hashes, long, factor)[starts] for factor in factors]
+        found = [texts.hash_windows(hashes, long)[starts]]
+        if last:
+            found.append((texts.hash_windows(hashes, long, SECOND_FACTOR)[starts] >> np.uint64(32)).astype(np.uint32))
+        return rows[starts], *found
 
     return per_slice(find, marked=True)
 
@@ -117,9 +119,11 @@ def longer_windows(short: int, long: int, first: bool, last: bool):
 def marks_of(windows: DataFrame, last: bool) -> DataFrame:
     """For each document its windows that another document has too; at the last level, an earlier one.
 
-    The windows' owners are written before they are joined, so that Spark can
+    The windows are written once, instead of being sought again for each side of
+    the join. Their owners are written before they are joined, so that Spark can
     split the join where very many documents share a window.
     """
+    windows = keep(windows, "windows")
     same = windows.drop("key").columns
     owners = windows.groupBy(*same).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     shared = windows.join(keep(owners.drop("high"), "shared-windows"), same)
@@ -150,7 +154,7 @@ def cleaned(docs: DataFrame, window: int) -> DataFrame:
         candidates = rows.join(marks_of(found, last=False), "key", "left").where(F.size("marks") > 0)
         last = level == len(ladder) - 2
         found = candidates.mapInArrow(longer_windows(short, long, level == 0, last),
-                                      "key long, hash long" + ", second_hash long" * last)
+                                      "key long, hash long" + ", second_hash int" * last)
     repeated = rows.join(marks_of(found, last=True), "key", "left")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
