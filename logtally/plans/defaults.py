@@ -11,6 +11,14 @@ END = "18:00:00.000"
 # Pattern searched in messages by the filtered counts and the error ranking.
 PATTERN = "[a-c]"
 
+# The whole day but its first and last millisecond, and the pattern for reports on text folders and for lines in context.
+DAY_START = "00:00:00.000"
+DAY_END = "23:59:59.999"
+LINE_PATTERN = ".*[a-c].*"
+
+# Lines shown before and after each hit.
+CONTEXT_LINES = 5
+
 # Pattern of the longest-matching-message report.
 LENGTH_PATTERN = "i"
 

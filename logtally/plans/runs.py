@@ -50,6 +50,20 @@ def daily_level_counts(logs: DataFrame, runs: DataFrame) -> DataFrame:
     return (rows.groupBy(day, "level").agg(count_rows().alias("n")).orderBy("day", "level"))
 
 
+def daily_count_revisions(logs: DataFrame, runs: DataFrame) -> DataFrame:
+    """How each day's level counts grew with deliveries: ``(day, level, delivered_on, added, n)``.
+
+    ``logs`` carries each line's earliest delivery as ``ingested_at``. ``n`` is what a
+    count of the day would have found at the end of the date ``delivered_on``.
+    """
+    rows = attach_runs(logs.select("path", "time_ms", "level", "ingested_at"), runs)
+    day = line_day(F.col("time_ms"), F.col("started_at")).alias("day")
+    added = (rows.groupBy(day, "level", F.to_date("ingested_at").alias("delivered_on"))
+             .agg(count_rows().alias("added")))
+    until = Window.partitionBy("day", "level").orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("n", F.sum("added").over(until)).orderBy("day", "level", "delivered_on")
+
+
 def run_time_span(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: lines, first and last ``run_ms``, the span and the line rate."""
     rows = attach_runs(logs.select("path", "time_ms"), runs).select(
@@ -293,6 +307,12 @@ FROM runlogs GROUP BY run_id, run_host, level ORDER BY run_id, level"""
 DAILY_LEVEL_COUNTS_SQL = _RUNS_WITH + f"""SELECT {_DAY} AS day, level, count(*) AS n
 FROM runlogs GROUP BY day, level ORDER BY day, level"""
 
+DAILY_COUNT_REVISIONS_SQL = _RUNS_WITH + f""", a AS (
+  SELECT {_DAY} AS day, level, CAST(ingested_at AS DATE) AS delivered_on, count(*) AS added
+  FROM runlogs GROUP BY ALL)
+SELECT *, CAST(sum(added) OVER (PARTITION BY day, level ORDER BY delivered_on) AS BIGINT) AS n
+FROM a ORDER BY day, level, delivered_on"""
+
 RUN_TIME_SPAN_SQL = _RUNS_WITH + f""", s AS (
   SELECT run_id, count(*) AS lines, min({_RUN_MS}) AS first_ms, max({_RUN_MS}) AS last_ms
   FROM runlogs GROUP BY run_id)

@@ -7,12 +7,13 @@ path and line number) are read once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.aggregates import count_rows
 from logtally.operators.runs import with_run_id
 from logtally.plans.sql import CLASSIFIED_CTE, LINES_CTE, LOGS_CTE
+from logtally.sinks.text import numbered_lines
 from logtally.sources.counts import parse_counts, rejected_counts
 
 SECOND_KEY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -58,14 +59,8 @@ def stored_counts_merge(stored: DataFrame) -> DataFrame:
             .orderBy("kind", "key"))
 
 
-def stale_level_reports(logs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Levels whose kept count no longer agrees with the run's log: ``(path, run_id, level, stored, current)``.
-
-    A level report is a file in a folder named levels below its run's folder.
-    ``stored`` is NULL where the report has no readable count for the level, and
-    ``current`` is 0 where the log has no such line. The log is counted once for all
-    reports.
-    """
+def _compared_levels(logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every level of every kept level report, with its kept and its current count."""
     kept = with_run_id(stored).where((_kind() == "levels") & F.col("run_id").isNotNull())
     reports = kept.select("path", "run_id").distinct()
     counted = parse_counts(_lines(kept.select("path", "line_no", "value"))).groupBy(
@@ -75,8 +70,52 @@ def stale_level_reports(logs: DataFrame, stored: DataFrame) -> DataFrame:
     expected = reports.join(current, "run_id").select("path", "level", "current")
     return (expected.join(counted, ["path", "level"], "full")
             .withColumn("current", F.coalesce("current", F.lit(0).cast("long")))
-            .where(~F.col("stored").eqNullSafe(F.col("current"))).join(reports, "path")
-            .select("path", "run_id", "level", "stored", "current").orderBy("path", "level"))
+            .join(reports, "path").select("path", "run_id", "level", "stored", "current"))
+
+
+def _differs() -> Column:
+    return ~F.col("stored").eqNullSafe(F.col("current"))
+
+
+def stale_level_reports(logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Levels whose kept count no longer agrees with the run's log: ``(path, run_id, level, stored, current)``.
+
+    A level report is a file in a folder named levels below its run's folder.
+    ``stored`` is NULL where the report has no readable count for the level, and
+    ``current`` is 0 where the log has no such line. The log is counted once for all
+    reports.
+    """
+    return _compared_levels(logs, stored).where(_differs()).orderBy("path", "level")
+
+
+def refreshed_level_reports(logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """All lines of the kept files, stale level reports written anew: ``(path, line_no, value)``.
+
+    A report is stale if any of its levels is. Reports whose run has no lines in the
+    log stay as they are, since the log itself may have been removed.
+    """
+    report = Window.partitionBy("path")
+    anew = (_compared_levels(logs, stored).withColumn("stale", F.max(_differs()).over(report))
+            .where(F.col("stale") & (F.col("current") > 0))
+            .select("path", F.row_number().over(report.orderBy("level")).cast("long").alias("line_no"),
+                    F.concat_ws(", ", "level", "current").alias("value")).checkpoint())
+    kept = _lines(stored.select("path", "line_no", "value")).join(anew.select("path").distinct(), "path", "left_anti")
+    return kept.unionByName(anew)
+
+
+def write_result_files(files: DataFrame, output: str) -> None:
+    """Write lines ``(path, line_no, value)`` as one text file for each path, below ``output``, which must not exist.
+
+    The folder of a file is named after its whole path, with slashes escaped.
+    """
+    (files.repartition("path").sortWithinPartitions("path", "line_no").select("value", "path")
+     .write.mode("errorifexists").partitionBy("path").text(output))
+
+
+def read_result_files(spark: SparkSession, output: str) -> DataFrame:
+    """The lines written by :func:`write_result_files`, numbered from 1: ``(path, line_no, value)``."""
+    files = spark.read.schema("value string, path string").text(output, wholetext=True)
+    return numbered_lines(files, F.col("path")).withColumnRenamed("line", "value")
 
 
 # Reference SQL (DuckDB) of the analyses above.
@@ -98,7 +137,7 @@ STORED_COUNTS_MERGE_SQL = _PARSED_SQL + """SELECT string_split(path, '/')[-2] AS
   count(DISTINCT path) AS files, CAST(sum(n) AS BIGINT) AS n
 FROM parsed GROUP BY kind, key ORDER BY kind, key"""
 
-STALE_LEVEL_REPORTS_SQL = _PARSED_SQL + f""", {LINES_CTE},
+_COMPARED_SQL = _PARSED_SQL + f""", {LINES_CTE},
 {CLASSIFIED_CTE},
 {LOGS_CTE},
 reports AS (
@@ -110,7 +149,17 @@ current AS (
   FROM logs GROUP BY 1, 2),
 levels AS (
   SELECT r.path, r.run_id, c.level FROM reports r JOIN current c USING (run_id)
-  UNION SELECT r.path, r.run_id, c.level FROM reports r JOIN counted c USING (path))
-SELECT l.path, l.run_id, l.level, s.stored, coalesce(c.n, 0) AS current
-FROM levels l LEFT JOIN counted s USING (path, level) LEFT JOIN current c ON c.run_id = l.run_id AND c.level = l.level
-WHERE l.run_id IS NOT NULL AND s.stored IS DISTINCT FROM coalesce(c.n, 0) ORDER BY l.path, l.level"""
+  UNION SELECT r.path, r.run_id, c.level FROM reports r JOIN counted c USING (path)),
+compared AS (
+  SELECT l.path, l.run_id, l.level, s.stored, coalesce(c.n, 0) AS current
+  FROM levels l LEFT JOIN counted s USING (path, level) LEFT JOIN current c ON c.run_id = l.run_id AND c.level = l.level
+  WHERE l.run_id IS NOT NULL),
+stale AS (SELECT * FROM compared WHERE stored IS DISTINCT FROM current)
+"""
+
+STALE_LEVEL_REPORTS_SQL = _COMPARED_SQL + "SELECT * FROM stale ORDER BY path, level"
+
+REFRESHED_LEVEL_REPORTS_SQL = _COMPARED_SQL + """, anew AS (
+  SELECT path, row_number() OVER (PARTITION BY path ORDER BY level) AS line_no, level || ', ' || current AS value
+  FROM compared WHERE current > 0 AND path IN (SELECT path FROM stale))
+SELECT * FROM anew UNION ALL SELECT path, line_no, value FROM f WHERE path NOT IN (SELECT path FROM anew)"""

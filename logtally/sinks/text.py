@@ -65,14 +65,18 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] | None
      .write.mode("errorifexists").text(path))
 
 
+def numbered_lines(files: DataFrame, name: Column) -> DataFrame:
+    """The lines of whole texts in ``value``, numbered from 1, beside the column ``name``: ``(name, line_no, line)``."""
+    parts = F.split(F.col("value"), "\n", -1)
+    body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return files.select(name, F.posexplode(body).alias("pos", "line")).select(
+        files.select(name).columns[0], (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of small text files with their place: ``(file, line_no, line)``.
 
     Each file is read whole, so use it for reports (bounded results), not logs.
     Only ``\\n`` ends a line; a ``\\r`` stays in the line's text.
     """
-    files = spark.read.text(path, wholetext=True)
-    parts = F.split(F.col("value"), "\n", -1)
-    body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select(F.col("_metadata.file_path").alias("file"), F.posexplode(body).alias("pos", "line"))
-            .select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    return numbered_lines(spark.read.text(path, wholetext=True), F.col("_metadata.file_path").alias("file"))

@@ -32,6 +32,7 @@ from logtally.plans import (
 )
 from logtally.plans import defaults as D
 from logtally.session import new_work_folder
+from logtally.sinks.text import refuse_existing
 from logtally.streaming import queries as streaming
 from logtally.sources import lines as sources_lines
 from logtally.sources.lines import read_lines
@@ -62,8 +63,8 @@ def level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.report_level_counts(read_log_lines(spark, folder), f"{work}/report", f"{work}/malformed")
 
 
-def text_folder_task_reports(spark: SparkSession, folder: str, output: str, start: str = "00:00:00.000",
-                             end: str = "23:59:59.999", pattern: str = ".*[a-c].*",
+def text_folder_task_reports(spark: SparkSession, folder: str, output: str, start: str = D.DAY_START,
+                             end: str = D.DAY_END, pattern: str = D.LINE_PATTERN,
                              length_pattern: str = ".*[i].*") -> DataFrame:
     """All four tasks over a folder of text logs, their reports written below ``output``; returns the report lines."""
     return jobs.write_task_reports(read_lines(spark, folder), output, start, end, pattern, length_pattern)
@@ -151,6 +152,10 @@ def daily_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return runs.daily_level_counts(logs(spark, folder), _runs(spark, folder))
 
 
+def daily_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.daily_count_revisions(parse_logs(read_log_lines(spark, folder), first_ingested=True), _runs(spark, folder))
+
+
 def run_time_span(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_time_span(logs(spark, folder), _runs(spark, folder))
 
@@ -268,6 +273,19 @@ def multiline_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.read_multiline_events(spark, parts)
 
 
+def stack_trace_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack traces that recur, found in the events put together from their lines."""
+    parts = f"{new_work_folder(spark, 'stack-traces')}/parts"
+    events.write_event_parts(read_log_lines(spark, folder), parts)
+    return events.stack_trace_groups(spark, parts)
+
+
+def error_context_lines(spark: SparkSession, folder: str, start: str = D.DAY_START, end: str = D.DAY_END,
+                        pattern: str = D.LINE_PATTERN, level: str = D.LEVEL,
+                        context: int = D.CONTEXT_LINES) -> DataFrame:
+    return events.error_context_lines(read_log_lines(spark, folder), start, end, pattern, level, context)
+
+
 def dated_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """The event table parted by day, written with its side tables and read back."""
     out = f"{new_work_folder(spark, 'dated-events')}/events"
@@ -381,6 +399,18 @@ def stale_level_reports(spark: SparkSession, folder: str) -> DataFrame:
     return stored.stale_level_reports(logs(spark, folder), read_table(spark, folder, "count_files"))
 
 
+def refreshed_level_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The kept result files with stale level reports brought up to date, written below ``output`` and read back.
+
+    Without ``output`` they go to a new folder under ``spark.checkpoint.dir``.
+    """
+    output = output or f"{new_work_folder(spark, 'refreshed-reports')}/files"
+    refuse_existing(spark, output)
+    stored.write_result_files(stored.refreshed_level_reports(logs(spark, folder), read_table(spark, folder, "count_files")),
+                              output)
+    return stored.read_result_files(spark, output)
+
+
 def stored_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     return stored.stored_counts_merge(read_table(spark, folder, "count_files"))
 

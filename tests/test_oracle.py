@@ -51,6 +51,10 @@ CASES = {
     "multiline_events": (suite.multiline_events, events.MULTILINE_EVENTS_SQL),
     "dated_event_log": (suite.dated_event_log, events.DATED_EVENT_LOG_SQL),
     "error_share_changes": (suite.error_share_changes, runs.ERROR_SHARE_CHANGES_SQL),
+    "daily_count_revisions": (suite.daily_count_revisions, runs.DAILY_COUNT_REVISIONS_SQL),
+    "stack_trace_groups": (suite.stack_trace_groups, events.STACK_TRACE_GROUPS_SQL),
+    "error_context_lines": (suite.error_context_lines, events.ERROR_CONTEXT_LINES_SQL),
+    "refreshed_level_reports": (suite.refreshed_level_reports, stored.REFRESHED_LEVEL_REPORTS_SQL),
     "message_word_index": (suite.message_word_index, text.MESSAGE_WORD_INDEX_SQL),
     "level_counts_by_host": (suite.level_counts_by_host, breakdowns.LEVEL_COUNTS_BY_HOST_SQL),
     "longest_message_by_host": (suite.longest_message_by_host, breakdowns.LONGEST_MESSAGE_BY_HOST_SQL),
