@@ -70,16 +70,17 @@ def _next(spark: SparkSession, state: str) -> tuple[int, str, object]:
     return version, f"a{uuid.uuid4().hex}", None if last is None else last["cutoff"]
 
 
-def of_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rows of ``stored``, a table with one folder per ``run``, that belong to the given runs.
+def of_runs(stored: DataFrame, runs: DataFrame, folder: str = "run") -> DataFrame:
+    """Rows of ``stored``, a table with one folder per run or group of runs, that belong to the given ones.
 
-    Only those runs' folders are read, unless the runs are too many to broadcast.
+    ``folder`` is the column that names the folders. Only the given runs' folders are
+    read, unless they are too many to broadcast.
     """
     # Spark prunes folders at run time only by a side that has a comparison; this one holds for every run.
-    wanted = runs.where(F.col("run") >= NO_RUN).distinct()
+    wanted = runs.where(F.col(folder) >= NO_RUN).distinct()
     if wanted.count() <= BROADCAST_RUNS:
         wanted = F.broadcast(wanted)
-    return stored.join(wanted, "run", "left_semi")
+    return stored.join(wanted, folder, "left_semi")
 
 
 def _run() -> Column:

@@ -18,7 +18,7 @@ import datetime
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -285,7 +285,13 @@ def ingest_minute_counts_result(spark: SparkSession, state: str) -> DataFrame:
 
 # --- alerts once per run second ----------------------------------------------------------------
 
-ALERT_SCHEMA = "kind string, run long, run_id long, time_ms long, second long, n long"
+ALERT_SCHEMA = "kind string, run_group int, run_id long, time_ms long, second long, n long"
+# Runs are dealt to so many folders: an epoch writes few files, however many runs it has lines of.
+RUN_GROUPS = 128
+
+
+def _run_group() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_GROUPS)).cast("int").alias("run_group")
 
 
 def start_error_alerts(lines: DataFrame, runs: Callable[[], DataFrame], checkpoint: str, output: str,
@@ -295,9 +301,9 @@ def start_error_alerts(lines: DataFrame, runs: Callable[[], DataFrame], checkpoi
 
     ``runs`` opens the table of run settings, afresh for each micro-batch. An
     epoch stores, in one commit, its counts per run and millisecond, the runs
-    first listed since the epoch before, and its new alerts. Counts are kept in
-    one folder per run, and only those of runs with new lines or new settings
-    are read again; so lines that arrive before their run is listed count too.
+    first listed since the epoch before, and its new alerts. They are kept in one
+    folder per group of runs, and only counts of groups with new lines or new
+    settings are read again; so lines that arrive before their run is listed count too.
     """
     errors = with_run_id(parse_logs(lines, where=F.col("level") == F.lit(level)).select("path", "offset", "time_ms"))
 
@@ -309,17 +315,20 @@ def start_error_alerts(lines: DataFrame, runs: Callable[[], DataFrame], checkpoi
         batch.persist()
         try:
             counts = batch.groupBy("run_id", "time_ms").agg(count_rows().alias("n"))
-            touched = batch.select("run_id").union(listed).withColumnRenamed("run_id", "run")
-            past = of_runs(earlier.where("kind = 'count'"), touched).select("run_id", "time_ms", "n")
+            touched = counts.select("run_id").union(listed).distinct()
+            past = (of_runs(earlier.where("kind = 'count'"), touched.select(_run_group()), "run_group")
+                    .join(touched, "run_id", "left_semi").select("run_id", "time_ms", "n"))
             second = F.floor(run_ms(F.col("time_ms"), F.col("started_at")) / 1000).cast("long").alias("second")
             hot = (counts.unionByName(past).join(settings, "run_id").groupBy("run_id", second)
                    .agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(threshold)))
             alerts = hot.join(earlier.where("kind = 'alert'"), ["run_id", "second"], "left_anti")
-            parts = [counts.select(F.lit("count").alias("kind"), F.col("run_id").alias("run"), "*"),
+            parts = [counts.select(F.lit("count").alias("kind"), "*"),
                      listed.select(F.lit("run").alias("kind"), "run_id"),
                      alerts.select(F.lit("alert").alias("kind"), "run_id", "second", "n")]
-            rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
-            write_epoch(rows.hint("rebalance", "kind", "run"), output, epoch_id, partition_by=["kind", "run"])
+            rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).select("*", _run_group())
+            # Adaptive execution, and with it the rebalance hint, is off in a micro-batch with state.
+            folders = ["kind", "run_group"]
+            write_epoch(rows.repartition(*folders), output, epoch_id, partition_by=folders)
         finally:
             batch.unpersist()
     return _start(errors.where(F.col("run_id").isNotNull()), "append", alert, checkpoint, trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,17 @@ def test_alerts_come_when_a_run_is_listed_after_its_lines(spark, scratch):
         assert got == ([(7, 0)] if restart == 0 else [(7, 0), (8, 0)])
 
 
+def test_alert_files_do_not_multiply_with_runs(spark, scratch):
+    # Three hundred invented runs with one error each.
+    lines = [line for i in range(300) for line in delivered(["09:00:00.000 [w] ERROR a.b - e"], run=f"run-{i}")]
+    spark.createDataFrame(lines, LINES_SCHEMA).write.parquet(f"{scratch}/data/log_lines.parquet")
+    runs_table = spark.createDataFrame([], "run_id long, host string, started_at timestamp_ntz")
+    run(sq.start_error_alerts(sq.stream_table(spark, f"{scratch}/data", "log_lines"), lambda: runs_table,
+                              f"{scratch}/ck", f"{scratch}/out"))
+    assert len(list(Path(f"{scratch}/out/rows").rglob("*.parquet"))) <= sq.RUN_GROUPS
+    assert spark.read.parquet(f"{scratch}/out/rows").where("kind = 'count'").count() == 300
+
+
 def test_shard_file_ingest_loads_listed_files_once(spark, scratch, small_lines):
     listing = [("/data/logs/h1/run-1/xaa", "h1", 1, datetime.datetime(2024, 3, 1, 9, 10)),
                ("/data/logs/h1/run-1/_SUCCESS", "h1", 1, datetime.datetime(2024, 3, 1, 9, 11)),
