@@ -28,7 +28,10 @@ BLOCK_TOKENS = 500_000
 REMEMBERED = 800_000
 # Pieces encoded in one call, which bounds what the call holds.
 JOINED = 10_000
+# White space and the signs after it.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# The same, with the punctuation that ends a word of Latin letters apart: so far fewer pieces differ.
+SHORT_PIECE = re.compile(r"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{-~]*+\s)|" + PIECE.pattern)
 BLOCKS = ("part int, block int, start long, n long, doc_ids array<long>, lengths array<long>, "
           "ranked binary, control binary, data binary")
 
@@ -59,7 +62,7 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class Encoder:
-    """A byte-level tokenizer that remembers pieces (white space and the signs after it), across which nothing merges."""
+    """A byte-level tokenizer that remembers pieces, across whose borders nothing merges."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -72,10 +75,16 @@ class Encoder:
         self.sizes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
         for token, i in [*vocabulary.items(), *((content, i) for i, content in added.items())]:
             self.sizes[i] = len(token)
+        # An added token such as "User:" must stay in one piece.
+        whole = all(len(SHORT_PIECE.findall(content.decode() + " ")) <= 2 for content in added.values())
+        self.piece = SHORT_PIECE if whole else PIECE
         self.known: dict[str, bytes] = {}
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode pieces that begin with a blank and end with a sign as one text, and cut its ids at their borders."""
+        """Encode pieces that begin with a blank or line end as one text, and cut its ids at their borders.
+
+        They must end with a sign.
+        """
         found = self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u4")
         ends = np.cumsum([len(piece.encode()) for piece in pieces])
@@ -84,12 +93,12 @@ class Encoder:
         self.known.update(zip(pieces, [data[start:end] for start, end in pairwise(cuts)], strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [PIECE.findall(text) for text in texts]
+        pieces = [self.piece.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         joined, single = [], []
         for piece in set(chain.from_iterable(pieces)).difference(self.known):
-            (joined if piece[0] == " " and not piece[-1].isspace() else single).append(piece)
+            (joined if piece[0] in " \n" and not piece[-1].isspace() else single).append(piece)
         for start in range(0, len(joined), JOINED):
             self.learn(joined[start:start + JOINED])
         for piece, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):

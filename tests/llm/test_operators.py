@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -393,3 +394,16 @@ def test_remembered_pieces_give_the_librarys_ids():
     want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in range(2):
         assert [ids.tolist() for ids in encoder.encode(texts)] == want
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    # Made-up texts; "User:" is an added token of the second tokenizer only.
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = json.load(file)
+    texts = [f" one{marks} señor's\nÜber{marks} x<|endoftext|>. it's, User: me" for marks in (*".,!?;#'", "..", "?!")]
+    for added in ([], [definition["added_tokens"][0] | {"id": 60000, "content": "User:"}]):
+        own = json.dumps(definition | {"added_tokens": definition["added_tokens"] + added})
+        encoder, plain = token_files.Encoder(own), Tokenizer.from_str(own)
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [
+            plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert added or len([piece for piece in encoder.known if "one" in piece]) == 1
