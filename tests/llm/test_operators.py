@@ -407,3 +407,24 @@ def test_words_are_encoded_once_whatever_punctuation_follows():
         assert [ids.tolist() for ids in encoder.encode(texts)] == [
             plain.encode(text, add_special_tokens=False).ids for text in texts]
         assert added or len([piece for piece in encoder.known if "one" in piece]) == 1
+
+
+def test_words_are_merged_once_whatever_signs_follow(monkeypatch):
+    # Made-up texts: words before signs of all kinds, then random signs, encoded with little remembered.
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    texts = [f" one{marks} two's" for marks in [*".,!?;:)-", "...", "?!", ".\n"]]
+    rng = np.random.default_rng(5)
+    signs = [*"abcXYZéßñ×÷_'-.,!0١9 \n\t\r", "́", "\x1c", "\x85", "　", "—", "漢", "😀", "'s", "'ll", "ing", " the", "<|endoftext|>"]
+    odd = ["".join(rng.choice(signs, 60)) for _ in range(400)] + ["ab" * 3000]
+    for remembered in (1000, 3):
+        monkeypatch.setattr(bpe, "REMEMBERED", remembered)
+        coder = bpe.BytePairCoder(definition)
+        for text in texts:
+            assert list(coder.encode(text)) == library.encode(text, add_special_tokens=False).ids
+        assert remembered == 3 or [piece for piece in coder.known if "one" in piece] == [" one"]
+        for text in odd:
+            ids = library.encode(text, add_special_tokens=False).ids
+            assert list(coder.encode(text)) == ids
+            assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
