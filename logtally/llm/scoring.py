@@ -45,24 +45,37 @@ class Filter(NamedTuple):
     width: int
 
     @staticmethod
-    def places(grams: np.ndarray, step: int, size: int) -> np.ndarray:
-        """The bits, within its segment, that stand for each n-gram at a step of the scale."""
-        first = texts.mix(grams + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
-        second = texts.mix(first) | np.uint64(1)
-        return ((first[:, None] + second[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(size)).astype(np.int64)
+    def places(grams: np.ndarray, step: int) -> Iterator[np.ndarray]:
+        """The bits, within its segment, that stand for each n-gram at a step of the scale, one for all at a time.
+
+        Send back which n-grams are still of interest; the others are left out from then on.
+        """
+        place = texts.mix(grams + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
+        stride = texts.mix(place) | np.uint64(1)
+        for _ in range(PROBES):
+            kept = yield (place & np.uint64(SEGMENT - 1)).view(np.int64)
+            if kept is not None:
+                place, stride = place[kept], stride[kept]
+            place = place + stride
 
     def steps(self, grams: np.ndarray) -> np.ndarray:
         """How many steps of the scale each n-gram is entered for."""
-        segment = (grams >> np.uint64(1)) % np.uint64(self.segments)
-        part, base = np.divmod(segment.astype(np.int64), self.width)
+        segment = ((grams >> np.uint64(1)) % np.uint64(self.segments)).astype(np.int64)
+        # One segment after the other, which the processor's cache holds.
+        order = np.argsort(segment.astype(np.uint16) if self.segments <= 1 << 16 else segment, kind="stable")
+        grams, (part, base) = grams[order], np.divmod(segment[order], self.width)
         base *= SEGMENT
         found = np.zeros(len(grams), np.int64)
         for i, shared in enumerate(self.parts):
             bits, alive, step = shared.value, np.flatnonzero(part == i), 1
             while len(alive):
-                places = base[alive][:, None] + self.places(grams[alive], step, SEGMENT)
-                alive = alive[(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).all(1)]
-                found[alive] = step
+                # Most n-grams that are missing are out after a bit or two.
+                places, kept = self.places(grams[alive], step), None
+                for _ in range(PROBES):
+                    place = base[alive] + places.send(kept)
+                    kept = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                    alive = alive[kept]
+                found[order[alive]] = step
                 step += 1
             if len(self.parts) > 1:
                 # A broadcast remembers its value; a task holds one part at a time.
@@ -80,8 +93,9 @@ def scale_step(n: str) -> Column:
 
 def counts_of(steps: np.ndarray) -> np.ndarray:
     """The middle of the counts that end at a step; 0 for none."""
-    low, high = np.ceil(STEP ** (steps - 1.0) - 1e-9), np.ceil(STEP ** steps.astype(float) - 1e-9) - 1
-    return np.where(steps > 0, np.sqrt(low * np.maximum(high, low)), 0.0)
+    each = np.arange(steps.max(initial=0) + 1.0)
+    low, high = np.ceil(STEP ** (each - 1) - 1e-9), np.ceil(STEP ** each - 1e-9) - 1
+    return np.where(each > 0, np.sqrt(low * np.maximum(high, low)), 0.0)[steps]
 
 
 def tokens(part: texts.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -98,11 +112,15 @@ def pairs(found: np.ndarray) -> np.ndarray:
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, pair, n) of single words and word pairs, combined over a batch."""
+    """(gram, pair, n) of single words and word pairs, combined over a batch.
+
+    Pairs are hashed once more for the filter, so that they don't meet single words.
+    """
     for batch in batches:
         found = np.concatenate([np.zeros(0, np.uint64), *(tokens(part)[0] for part in texts.slices(batch.column("text")))])
         for is_pair, grams in ((False, found), (True, pairs(found))):
             own, number = np.unique(grams, return_counts=True)
+            own = texts.mix(own) if is_pair else own
             yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.full(len(own), is_pair)),
                                               pa.array(number)], ["gram", "pair", "n"])
 
@@ -117,7 +135,8 @@ def build_filter(counts: DataFrame, part_bits: int) -> Filter:
         grams, steps = rows["gram"].to_numpy().view(np.uint64), steps_of(rows["n"].to_numpy())
         bits = np.zeros(SEGMENT, bool)
         for s in range(1, steps.max() + 1):
-            bits[Filter.places(grams[steps >= s], s, SEGMENT).ravel()] = True
+            for place in Filter.places(grams[steps >= s], s):
+                bits[place] = True
         return pa.table({"segment": rows["segment"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     home = F.pmod(F.shiftrightunsigned("gram", 1), F.lit(segments)).cast("long")
@@ -186,7 +205,7 @@ def fit(counts: DataFrame, filter_bits: int) -> tuple[Model, int, int]:
     pairs_once = sum(row.size for row in steps if row.pair and row.step == 1)
     # In a small corpus nearly all pairs are new; a quarter of the weight stays with them even so.
     prior = prior_strength(numbers, held, min(pairs_once / max(total, 1), 0.75))
-    model = Model(build_filter(counts.select(mixed_gram(), "n"), filter_bits), max(held.sum(), 1.0),
+    model = Model(build_filter(counts.select("gram", "n"), filter_bits), max(held.sum(), 1.0),
                   max(once, 1) / (total + 1), max(1.0, once * (once - 1) / (2 * (twice + 1))), prior)
     return model, total, distinct
 
@@ -242,14 +261,3 @@ def score_documents(docs: DataFrame, held_out: str, common: int = 1 << 20, filte
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more", F.lit(0.0))
          - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
-
-
-def mixed_gram():
-    """Pairs are hashed once more in the filter, so that they don't meet single words."""
-
-    @F.arrow_udf("long")
-    def mixed(gram: pa.Array, pair: pa.Array) -> pa.Array:
-        grams = gram.to_numpy().view(np.uint64)
-        return pa.array(np.where(pair.to_numpy(zero_copy_only=False), texts.mix(grams), grams).view(np.int64))
-
-    return mixed("gram", "pair").alias("gram")

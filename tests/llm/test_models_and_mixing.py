@@ -6,6 +6,7 @@ import itertools
 import re
 from collections import Counter
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -124,3 +125,25 @@ def test_hopeless_weights_are_an_error(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', 'b') AS source")
     with pytest.raises(ValueError, match="blocks"):
         mixing.positions(docs, weights={"a": 1, "b": 0.0001})
+
+
+def test_missing_ngrams_cost_two_bits_each():
+    class Counted(np.ndarray):
+        read = 0
+
+        def __getitem__(self, places):
+            Counted.read += len(places)
+            return np.asarray(self)[places]
+
+    rng = np.random.default_rng(3)
+    bits = rng.integers(0, 256, 3 * scoring.SEGMENT // 8, np.uint8)
+    grams = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
+    found = scoring.Filter([SimpleNamespace(value=bits.view(Counted))], 3, 3).steps(grams)
+    assert Counted.read < 2.2 * len(grams)
+    for gram, steps in zip(grams[:2000], found):
+        for step in range(1, steps + 2):
+            first = texts.mix(np.array([gram]) + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
+            places = (first + (texts.mix(first) | np.uint64(1)) * np.arange(6, dtype=np.uint64)) % np.uint64(scoring.SEGMENT)
+            places += (gram >> np.uint64(1)) % np.uint64(3) * np.uint64(scoring.SEGMENT)
+            held = all(bits[p >> 3] >> (p & 7) & 1 for p in places.tolist())
+            assert held == (step <= steps)
