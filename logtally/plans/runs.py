@@ -116,7 +116,12 @@ def run_catalog(lines: DataFrame, runs: DataFrame, level: str = D.LEVEL) -> Data
     """
     wellformed = F.col("time").isNotNull()
     pos = F.when(wellformed, F.struct("path", "offset"))
-    counted = _known(parse_logs(lines, on_malformed="keep")).groupBy("run_id").agg(
+    # Lines are dealt out before they are sorted by run and place, so this one sort serves
+    # both to keep each line once and to add up the runs.
+    chunk = ["run_id", "path", "chunk"]
+    typed = _known(parse_logs(lines, on_malformed="keep", dedup_key=None)).withColumn(
+        "chunk", F.shiftright("offset", OFFSET_CHUNK_BITS))
+    counted = typed.repartition(*chunk).dropDuplicates([*chunk, "offset"]).groupBy("run_id").agg(
         count_rows().alias("lines"), count_if(wellformed).alias("wellformed"),
         count_if(F.col("level") == F.lit(level)).alias("errors"),
         F.min_by("time", pos).alias("first_time"), F.max_by("time", pos).alias("last_time"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from tests.helpers import data_dir
+from tests.helpers import BASE_TIME, data_dir, rows
 from logtally import suite
 from logtally.plans import tasks
+from logtally.plans.runs import run_catalog
 
 START, END = "06:00:00.000", "18:00:00.000"
 
@@ -72,3 +73,15 @@ def test_bursts_take_few_exchanges(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Exchange hashpartitioning") <= 4
     assert text.count("FileScan parquet") == 2
+
+
+def test_run_catalog_sorts_its_lines_once(spark, small_lines):
+    runs = spark.createDataFrame([(1, "h1", BASE_TIME)], "run_id long, host string, started_at timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        catalog = run_catalog(small_lines.union(small_lines), runs)
+        summing = plan(catalog).split("partial_min_by", 1)[1]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert summing.count(" Sort [") == 1
+    assert rows(catalog) == [(1, "h1", BASE_TIME, 12, 12, 6, "09:00:00.000", "09:00:03.000")]
